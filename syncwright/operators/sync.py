@@ -46,24 +46,28 @@ def key_diff(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataF
 
 @dataclass
 class SyncPlan:
-    """A sync's new target plus lazily computed counts of the rows it deletes and loads."""
+    """A sync's new target plus a one-row DataFrame ``(deleted, loaded)`` counting the target
+    rows it removes and the source rows it loads. Both are lazy and read the old target, so the
+    counts must be taken before the new version replaces it."""
     target: DataFrame
-    deleted: DataFrame  # one column of target rows leaving
-    loaded: DataFrame   # one column of source rows arriving
+    counts_df: DataFrame
 
     def counts(self) -> tuple[int, int]:
-        return self.deleted.count(), self.loaded.count()
+        row = self.counts_df.collect()[0]
+        return int(row["deleted"] or 0), int(row["loaded"] or 0)
 
 
 def sync_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> SyncPlan:
     """Keyed sync: for each key value compare row counts; equal counts keep the target's rows,
     different counts replace them with the source's (possibly none). Null matches null."""
     keys = list(keys)
-    changed = key_diff(source, target, keys).select(*[q(k) for k in keys])
+    diff = key_diff(source, target, keys)
+    changed = diff.select(*[q(k) for k in keys])
     kept = anti_join(target, changed, keys)
-    leaving = semi_join(target, changed, keys)
     loaded = semi_join(source, changed, keys)
-    return SyncPlan(kept.unionByName(loaded), leaving, loaded)
+    counts = diff.agg(F.coalesce(F.sum("target_count"), F.lit(0)).cast("bigint").alias("deleted"),
+                      F.coalesce(F.sum("source_count"), F.lit(0)).cast("bigint").alias("loaded"))
+    return SyncPlan(kept.unionByName(loaded), counts)
 
 
 def sync_by_changes(source: DataFrame, target: DataFrame, id_col: str, ids: DataFrame) -> SyncPlan:
@@ -72,9 +76,10 @@ def sync_by_changes(source: DataFrame, target: DataFrame, id_col: str, ids: Data
     id_frame = ids.select(q(ids.columns[0]).alias("__changed")).distinct()
     match = q(id_col) == q("__changed")
     kept = target.join(id_frame, match, "left_anti")
-    leaving = target.join(id_frame, match, "left_semi")
+    leaving = target.join(id_frame, match, "left_semi").agg(F.count(F.lit(1)).alias("deleted"))
     loaded = source.join(id_frame, match, "left_semi")
-    return SyncPlan(kept.unionByName(loaded), leaving, loaded)
+    counts = leaving.crossJoin(loaded.agg(F.count(F.lit(1)).alias("loaded")))
+    return SyncPlan(kept.unionByName(loaded), counts)
 
 
 def audit_window(audit: DataFrame, watermark: datetime, hours: int, cap: int | None,

@@ -10,9 +10,8 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-INDEX_SCHEMA = StructType.fromDDL("snapshot_date DATE, run STRING, rows BIGINT, seq BIGINT")
+INDEX_SCHEMA = "snapshot_date DATE, run STRING, rows BIGINT, seq BIGINT"
 
 
 def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], dest: str) -> DataFrame:
@@ -58,6 +57,27 @@ class SnapshotStore:
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/index")
         return rows
 
+    def write_many(self, df: DataFrame, dates: list[date]) -> None:
+        """Rewrite several dates at once from ``df`` (which has ``snapshot_date``): one job writes
+        every date's new folder, then one index append switches all of them together. A listed
+        date without rows becomes an empty snapshot."""
+        run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        data = f"{self.root}/data"
+        df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("snapshot_date", "run").parquet(data)
+        try:
+            written = (self.spark.read.parquet(data).filter(F.col("run") == run)
+                       .groupBy(F.col("snapshot_date").cast("date").alias("d")).count().collect())
+        except AnalysisException:
+            written = []
+        counts = {r["d"]: r["count"] for r in written}
+        empty = df.drop("snapshot_date").limit(0)
+        for d in dates:
+            if d not in counts:
+                empty.write.mode("errorifexists").parquet(f"{data}/snapshot_date={d.isoformat()}/run={run}")
+        seq = time.time_ns()
+        entries = [(d, run, int(counts.get(d, 0)), seq) for d in dates]
+        self.spark.createDataFrame(entries, INDEX_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/index")
+
     def _current_runs(self) -> list:
         index = self._index()
         if index is None:

@@ -10,39 +10,57 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampNTZType)
 
 # Declared columns and types of the twelve case-database tables, in file order.
-DECLARED_SCHEMAS: dict[str, str] = {
-    "cases": ("Id BIGINT, CaseNum STRING, CCaseNum STRING, CaseTypeId BIGINT, EnteredDate DATE, "
-              "EnteredTime INT, LastUpdatedDate DATE, MannerOfDeathId BIGINT, SubMannerOfDeathId BIGINT, "
-              "DeathCertificateId BIGINT, DecedentId BIGINT, IdentificationAttemptId BIGINT, "
-              "NarrativeId BIGINT, Reopened BOOLEAN, DrugsSuspected STRING"),
-    "decedents": ("Id BIGINT, BirthDate DATE, DeathDate DATE, AgeYears INT, GenderId BIGINT, "
-                  "EthnicityId BIGINT, HomelessId BIGINT, AddressId BIGINT, PlaceOfBirth STRING"),
-    "decedents_items": "Id BIGINT, Id2 BIGINT",
-    "names_data": ("Id BIGINT, `Type` INT, FirstName STRING, MiddleName STRING, LastName STRING, "
-                   "Suffix STRING, CompleteName STRING"),
-    "narratives": ("Id BIGINT, NarrEnteredDate DATE, Synopsis STRING, NarrativeDet STRING, "
-                   "NarrSceneDescription STRING"),
-    "death_certificates": ("Id BIGINT, HowInjury STRING, DateCompleted TIMESTAMP_NTZ, "
-                           "PreliminaryCauseOfDeath STRING, OtherCause STRING, SignedById BIGINT, "
-                           "CauseHeroinRelatedId BIGINT, CauseOfHoldId BIGINT, CauseHoldOther STRING, "
-                           "DrugRelated BOOLEAN, CauseCleared BOOLEAN"),
-    "death_certificate_causes": "Id BIGINT, DeathCertificateId BIGINT, DeathCause STRING, `Interval` STRING",
-    "tox_results": ("Id BIGINT, EnteredDate DATE, EnteredTime INT, Test STRING, Analyte STRING, "
-                    "UnitsOfMeasure STRING, Result STRING, Specimen STRING, Deleted BOOLEAN, Range STRING, "
-                    "CaseId BIGINT, QualitativeResult STRING, QuantResultRangeId BIGINT"),
-    "code_items": ("Id BIGINT, Description STRING, Code STRING, ListOfItems INT, `Order` INT, "
-                   "Deleted BOOLEAN, Active BOOLEAN"),
-    "audits": "TableName STRING, TableId BIGINT, CaseNumber STRING, dte TIMESTAMP_NTZ",
-    "table_registry": ("from_schema STRING, from_table STRING, from_rows BIGINT, to_schema STRING, "
-                       "to_table STRING, to_rows BIGINT, replace_table BOOLEAN, replace_keys BOOLEAN, "
-                       "replace_updated BOOLEAN, last_update_datetime TIMESTAMP_NTZ, id_column STRING, "
-                       "copy_start_datetime TIMESTAMP_NTZ"),
-    "copy_log": "table_name STRING, copy_rows BIGINT, copy_datetime TIMESTAMP_NTZ",
+DECLARED_COLUMNS: dict[str, list[tuple[str, str]]] = {
+    "cases": [("Id", "bigint"), ("CaseNum", "string"), ("CCaseNum", "string"), ("CaseTypeId", "bigint"),
+              ("EnteredDate", "date"), ("EnteredTime", "int"), ("LastUpdatedDate", "date"),
+              ("MannerOfDeathId", "bigint"), ("SubMannerOfDeathId", "bigint"), ("DeathCertificateId", "bigint"),
+              ("DecedentId", "bigint"), ("IdentificationAttemptId", "bigint"), ("NarrativeId", "bigint"),
+              ("Reopened", "boolean"), ("DrugsSuspected", "string")],
+    "decedents": [("Id", "bigint"), ("BirthDate", "date"), ("DeathDate", "date"), ("AgeYears", "int"),
+                  ("GenderId", "bigint"), ("EthnicityId", "bigint"), ("HomelessId", "bigint"),
+                  ("AddressId", "bigint"), ("PlaceOfBirth", "string")],
+    "decedents_items": [("Id", "bigint"), ("Id2", "bigint")],
+    "names_data": [("Id", "bigint"), ("Type", "int"), ("FirstName", "string"), ("MiddleName", "string"),
+                   ("LastName", "string"), ("Suffix", "string"), ("CompleteName", "string")],
+    "narratives": [("Id", "bigint"), ("NarrEnteredDate", "date"), ("Synopsis", "string"),
+                   ("NarrativeDet", "string"), ("NarrSceneDescription", "string")],
+    "death_certificates": [("Id", "bigint"), ("HowInjury", "string"), ("DateCompleted", "timestamp_ntz"),
+                           ("PreliminaryCauseOfDeath", "string"), ("OtherCause", "string"), ("SignedById", "bigint"),
+                           ("CauseHeroinRelatedId", "bigint"), ("CauseOfHoldId", "bigint"),
+                           ("CauseHoldOther", "string"), ("DrugRelated", "boolean"), ("CauseCleared", "boolean")],
+    "death_certificate_causes": [("Id", "bigint"), ("DeathCertificateId", "bigint"), ("DeathCause", "string"),
+                                 ("Interval", "string")],
+    "tox_results": [("Id", "bigint"), ("EnteredDate", "date"), ("EnteredTime", "int"), ("Test", "string"),
+                    ("Analyte", "string"), ("UnitsOfMeasure", "string"), ("Result", "string"),
+                    ("Specimen", "string"), ("Deleted", "boolean"), ("Range", "string"), ("CaseId", "bigint"),
+                    ("QualitativeResult", "string"), ("QuantResultRangeId", "bigint")],
+    "code_items": [("Id", "bigint"), ("Description", "string"), ("Code", "string"), ("ListOfItems", "int"),
+                   ("Order", "int"), ("Deleted", "boolean"), ("Active", "boolean")],
+    "audits": [("TableName", "string"), ("TableId", "bigint"), ("CaseNumber", "string"),
+               ("dte", "timestamp_ntz")],
+    "table_registry": [("from_schema", "string"), ("from_table", "string"), ("from_rows", "bigint"),
+                       ("to_schema", "string"), ("to_table", "string"), ("to_rows", "bigint"),
+                       ("replace_table", "boolean"), ("replace_keys", "boolean"), ("replace_updated", "boolean"),
+                       ("last_update_datetime", "timestamp_ntz"), ("id_column", "string"),
+                       ("copy_start_datetime", "timestamp_ntz")],
+    "copy_log": [("table_name", "string"), ("copy_rows", "bigint"), ("copy_datetime", "timestamp_ntz")],
 }
 
+_TYPES = {"bigint": LongType, "int": IntegerType, "string": StringType, "date": DateType,
+          "boolean": BooleanType, "timestamp_ntz": TimestampNTZType, "double": DoubleType}
+
+
+def ddl_schema(columns: list[tuple[str, str]]) -> StructType:
+    """A StructType of nullable columns from ``(name, type name)`` pairs; needs no session."""
+    return StructType([StructField(n, _TYPES[t]()) for n, t in columns])
+
+
+DECLARED_SCHEMAS = {name: ", ".join(f"`{c}` {t.upper()}" for c, t in cols) for name, cols in DECLARED_COLUMNS.items()}
+
 CASE_TABLES = tuple(DECLARED_SCHEMAS)
 
 # Tables that carry a unique integer key column `Id`.
@@ -66,7 +84,7 @@ SOURCE_TABLE_NAMES: dict[str, str] = {
 
 
 def declared_schema(name: str) -> StructType:
-    return StructType.fromDDL(DECLARED_SCHEMAS[name])
+    return ddl_schema(DECLARED_COLUMNS[name])
 
 
 def table_path(root: str, name: str) -> str:

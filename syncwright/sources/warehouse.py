@@ -17,7 +17,6 @@ Layout under the warehouse root::
 
 from __future__ import annotations
 
-import itertools
 import threading
 import time
 import uuid
@@ -29,18 +28,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = StructType.fromDDL(
-    "seq BIGINT, kind STRING, table_name STRING, folder STRING, copy_rows BIGINT, "
-    "copy_datetime TIMESTAMP_NTZ")
+COMMIT_SCHEMA = ("seq BIGINT, kind STRING, table_name STRING, folder STRING, copy_rows BIGINT, "
+                 "copy_datetime TIMESTAMP_NTZ")
 COPY_LOG_DDL = "table_name STRING, copy_rows BIGINT, copy_datetime TIMESTAMP_NTZ"
 
 _seq_lock = threading.Lock()
-_seq_counter = itertools.count()
+_last_seq = [0]
 
 
 def _next_seq() -> int:
+    """Strictly increasing commit sequence numbers (nanosecond clock) within this process."""
     with _seq_lock:
-        return time.time_ns() * 1000 + next(_seq_counter) % 1000
+        _last_seq[0] = max(_last_seq[0] + 1, time.time_ns())
+        return _last_seq[0]
 
 
 @dataclass(frozen=True)
@@ -76,6 +76,13 @@ class Warehouse:
                 .orderBy(F.desc("seq")).limit(1).select("folder").collect())
         return rows[0]["folder"] if rows else None
 
+    def has_marker(self, marker: str) -> bool:
+        """Whether a commit carried ``marker`` (e.g. a stream batch already applied)."""
+        commits = self._commits()
+        if commits is None:
+            return False
+        return commits.filter((F.col("kind") == "marker") & (F.col("table_name") == marker)).limit(1).count() > 0
+
     def exists(self, table: str) -> bool:
         return self.current_folder(table) is not None
 
@@ -86,8 +93,7 @@ class Warehouse:
             return self.spark.read.parquet(folder)
         if schema is None:
             return None
-        st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.createDataFrame([], st)
+        return self.spark.createDataFrame([], schema)
 
     def stage(self, table: str, df: DataFrame) -> StagedVersion:
         """Write ``df`` as a new, uncommitted version of ``table``."""
@@ -97,14 +103,16 @@ class Warehouse:
         return StagedVersion(table, folder, rows)
 
     def commit(self, staged: StagedVersion | None, copy_entries: list[tuple] = (),
-               copy_entries_df: DataFrame | None = None) -> None:
+               copy_entries_df: DataFrame | None = None, markers: tuple[str, ...] = ()) -> None:
         """Atomically switch ``staged`` in and append its copy-log entries
-        (``(table_name, copy_rows, copy_datetime)``), as one file of the commit log."""
+        (``(table_name, copy_rows, copy_datetime)``) and any progress ``markers``, as one file of
+        the commit log."""
         seq = _next_seq()
         rows = []
         if staged is not None:
             rows.append((seq, "version", staged.table, staged.folder, None, None))
         rows += [(seq, "copy", t, None, int(n), at) for t, n, at in copy_entries]
+        rows += [(seq, "marker", m, None, None, None) for m in markers]
         frame = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         if copy_entries_df is not None:
             frame = frame.unionByName(copy_entries_df.select(
