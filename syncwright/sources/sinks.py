@@ -44,7 +44,7 @@ class SnapshotStore:
 
     def _index(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.root}/index")
+            return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.root}/index/*")
         except AnalysisException:
             return None
 
@@ -53,8 +53,9 @@ class SnapshotStore:
         folder = f"{self.root}/data/snapshot_date={as_of.isoformat()}/run={run}"
         df.drop("snapshot_date").write.mode("errorifexists").parquet(folder)
         rows = self.spark.read.parquet(folder).count()
-        entry = self.spark.createDataFrame([(as_of, run, rows, time.time_ns())], INDEX_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/index")
+        seq = time.time_ns()
+        entry = self.spark.createDataFrame([(as_of, run, rows, seq)], INDEX_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/index/{seq:020d}")
         return rows
 
     def write_many(self, df: DataFrame, dates: list[date]) -> None:
@@ -76,7 +77,8 @@ class SnapshotStore:
                 empty.write.mode("errorifexists").parquet(f"{data}/snapshot_date={d.isoformat()}/run={run}")
         seq = time.time_ns()
         entries = [(d, run, int(counts.get(d, 0)), seq) for d in dates]
-        self.spark.createDataFrame(entries, INDEX_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/index")
+        (self.spark.createDataFrame(entries, INDEX_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self.root}/index/{seq:020d}"))
 
     def _current_runs(self) -> list:
         index = self._index()

@@ -12,7 +12,7 @@ write. Readers take, per table, the folder of its newest commit. So:
 Layout under the warehouse root::
 
     data/<table>/<stamp>-<id>/   one folder per written version
-    commits/                     append-only commit log, one file per commit
+    commits/<seq>/               append-only commit log, one folder per commit
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class Warehouse:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commits_path}/*")
         except AnalysisException:
             return None
 
@@ -118,7 +118,8 @@ class Warehouse:
             frame = frame.unionByName(copy_entries_df.select(
                 F.lit(seq).cast("bigint").alias("seq"), F.lit("copy").alias("kind"), "table_name",
                 F.lit(None).cast("string").alias("folder"), "copy_rows", "copy_datetime"))
-        frame.coalesce(1).write.mode("append").parquet(self.commits_path)
+        # Each commit is its own folder, so concurrent writers never share a temporary folder.
+        frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{seq:020d}")
 
     def replace(self, table: str, df: DataFrame, copy_entries: list[tuple] = ()) -> StagedVersion:
         """Write and commit a new version in one step."""

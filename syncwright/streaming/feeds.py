@@ -31,15 +31,17 @@ from syncwright.functions.text import contains_all
 from syncwright.operators.relational import q
 from syncwright.plans.replication import change_sync_table
 from syncwright.session import fresh_folder
-from syncwright.sources.tables import declared_schema, table_path
+from syncwright.sources.tables import declared_schema
 from syncwright.sources.warehouse import Warehouse
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The table's files as a stream. The path is written as a one-name glob (``{name}``) so it
+    works both for a table stored as one file and for a folder of part files."""
     reader = spark.readStream.schema(declared_schema(table))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(source_dir, table))
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{table}.parquet}}")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
