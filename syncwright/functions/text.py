@@ -29,7 +29,9 @@ def sanitize_text(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
 
 
 def contains_all(col: Column | str, terms: Iterable[str], ignore_case: bool = True) -> Column:
-    """True when the text holds every term as a substring, in any order; null never matches."""
+    """True when the text holds every term as a substring, in any order; null text gives null,
+    which a filter drops. Without ``ignore_case`` each term reaches the Parquet scan as a
+    string-contains filter."""
     c = F.col(col) if isinstance(col, str) else col
     subject = F.lower(c) if ignore_case else c
     cond = None
@@ -37,16 +39,15 @@ def contains_all(col: Column | str, terms: Iterable[str], ignore_case: bool = Tr
         t = term.lower() if ignore_case else term
         piece = subject.contains(F.lit(t))
         cond = piece if cond is None else (cond & piece)
-    if cond is None:
-        return c.isNotNull()
-    return F.coalesce(cond, F.lit(False))
+    return c.isNotNull() if cond is None else cond
 
 
 def starts_with_any(col: Column | str, prefixes: Iterable[str]) -> Column:
-    """Exact, case-sensitive prefix test; a null value fails."""
+    """Exact, case-sensitive prefix test; null gives null, which a filter drops. Left bare so it
+    reaches the Parquet scan as string-prefix filters."""
     c = F.col(col) if isinstance(col, str) else col
     cond = None
     for p in prefixes:
         piece = c.startswith(p)
         cond = piece if cond is None else (cond | piece)
-    return F.coalesce(cond, F.lit(False)) if cond is not None else F.lit(False)
+    return cond if cond is not None else F.lit(False)
