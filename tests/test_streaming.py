@@ -8,7 +8,7 @@ def test_change_capture_restart_neither_loses_nor_double_counts(spark, sf01, scr
     again = rows_of(feeds.change_capture(spark, sf01, scratch))
     assert sorted(first, key=str) == sorted(again, key=str)
     total = sum(r[2] for r in again)
-    want = duck_for(sf01).sql("SELECT count(*) FROM audits WHERE TableId IS NOT NULL").fetchone()[0]
+    want = duck_for(sf01).sql("SELECT count(*) FROM audits WHERE TableId IS NOT NULL").fetchall()[0][0]
     assert total == want
 
 
