@@ -8,9 +8,11 @@ except one-row counts. Writing the result as a new version is left to the wareho
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,20 @@ class SyncPlan:
     counts must be taken before the new version replaces it."""
     target: DataFrame
     counts_df: DataFrame
+    shared: DataFrame | None = None  # the key comparison both depend on
+
+    @contextmanager
+    def persisted(self):
+        """Keep the shared key comparison on the executors while counts and contents are
+        computed; released afterwards. Lost blocks are recomputed from lineage."""
+        if self.shared is None:
+            yield self
+            return
+        self.shared.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield self
+        finally:
+            self.shared.unpersist()
 
     def counts(self) -> tuple[int, int]:
         row = self.counts_df.collect()[0]
@@ -67,7 +83,7 @@ def sync_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> S
     loaded = semi_join(source, changed, keys)
     counts = diff.agg(F.coalesce(F.sum("target_count"), F.lit(0)).cast("bigint").alias("deleted"),
                       F.coalesce(F.sum("source_count"), F.lit(0)).cast("bigint").alias("loaded"))
-    return SyncPlan(kept.unionByName(loaded), counts)
+    return SyncPlan(kept.unionByName(loaded), counts, diff)
 
 
 def sync_by_changes(source: DataFrame, target: DataFrame, id_col: str, ids: DataFrame) -> SyncPlan:

@@ -70,8 +70,11 @@ def full_refresh_table(wh: Warehouse, table: str, source: DataFrame, as_of: date
 
 def _apply(wh: Warehouse, table: str, plan: SyncPlan, mode: str, as_of: datetime,
            markers: tuple[str, ...] = ()) -> TableOutcome:
-    deleted, loaded = plan.counts()  # read against the current version, before it is replaced
-    staged = wh.stage(table, plan.target)
+    # The counts and the new contents share the key comparison; keep it on the executors
+    # (memory, spilling to disk) for both instead of computing it twice.
+    with plan.persisted():
+        deleted, loaded = plan.counts()  # read against the current version, before it is replaced
+        staged = wh.stage(table, plan.target)
     wh.commit(staged, _log_entries(table, deleted, loaded, as_of), markers=markers)
     return TableOutcome(table, mode, deleted, loaded, staged.rows)
 
@@ -94,7 +97,7 @@ def change_sync_table(wh: Warehouse, table: str, source: DataFrame, id_col: str,
 
 
 def record_round(wh: Warehouse, outcomes: Sequence[TableOutcome], as_of: datetime,
-                 registry_keys: Mapping[str, tuple[str, str]]) -> DataFrame:
+                 registry_keys: Mapping[str, tuple[str, str]]) -> None:
     """Write the registry's next version: counts and start time for synced tables, and
     ``last_update_datetime = as_of`` for every row."""
     spark = wh.spark
@@ -104,7 +107,6 @@ def record_round(wh: Warehouse, outcomes: Sequence[TableOutcome], as_of: datetim
                                           "to_rows bigint, copy_start_datetime timestamp_ntz")
     registry = update_registry(wh.read(REGISTRY), updates, as_of)
     wh.replace(REGISTRY, registry)
-    return wh.read(REGISTRY)
 
 
 def _single_table_job(spark: SparkSession, source_dir: str, table: str, name: str, run, as_of: datetime,

@@ -30,21 +30,30 @@ SNOWFLAKE_LINKS = (
 
 def orphan_references(tables: dict[str, DataFrame], links=SNOWFLAKE_LINKS) -> DataFrame:
     """Per link: child rows whose non-null value matches no parent Id, the distinct such values,
-    and child rows with a null value. Child values are counted first (one row per value, combined
-    map-side), so a hot value never lands whole in one join task."""
-    parts = []
-    for child, column, parent in links:
-        values = tables[child].groupBy(q(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        parent_ids = tables[parent].select(q("Id").alias("v")).distinct()
-        orphans = values.filter(q("v").isNotNull()).join(parent_ids, "v", "left_anti")
-        orphan_stats = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                                   F.count(F.lit(1)).alias("orphan_values"))
-        null_stats = values.agg(F.coalesce(F.sum(F.when(q("v").isNull(), q("n"))), F.lit(0))
-                                .cast("bigint").alias("null_rows"))
-        parts.append(orphan_stats.crossJoin(null_stats).select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-            F.lit(parent).alias("parent_table"), "orphan_rows", "orphan_values", "null_rows"))
-    return union_all(parts)
+    and child rows with a null value.
+
+    Each child table is scanned once, its link columns unpivoted into ``(link, value)`` and
+    counted per value (combined map-side, so a hot value never lands whole in one task). All
+    links then meet one union of the parents' distinct ids in a single anti join."""
+    spark = next(iter(tables.values())).sparkSession
+    link_rows = [(i, child, column, parent) for i, (child, column, parent) in enumerate(links)]
+    link_df = spark.createDataFrame(link_rows, "link int, child_table string, child_column string, parent_table string")
+    counted = []
+    for child in dict.fromkeys(c for _, c, _, _ in link_rows):
+        mine = [(i, col) for i, c, col, _ in link_rows if c == child]
+        pairs = ", ".join(f"{i}, CAST(`{col}` AS BIGINT)" for i, col in mine)
+        values = tables[child].select(F.expr(f"stack({len(mine)}, {pairs}) AS (link, v)"))
+        counted.append(values.groupBy("link", "v").agg(F.count(F.lit(1)).alias("n")))
+    counts = union_all(counted).join(F.broadcast(link_df.select("link", "parent_table")), "link")
+    parent_ids = union_all([tables[p].select(F.lit(p).alias("parent_table"), q("Id").cast("bigint").alias("v"))
+                            for p in dict.fromkeys(p for *_, p in link_rows)]).distinct()
+    orphans = (counts.filter(q("v").isNotNull()).join(parent_ids, ["parent_table", "v"], "left_anti")
+               .groupBy("link").agg(F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")))
+    nulls = counts.filter(q("v").isNull()).groupBy("link").agg(F.sum("n").alias("null_rows"))
+    return (link_df.join(orphans, "link", "left").join(nulls, "link", "left")
+            .select("child_table", "child_column", "parent_table",
+                    *[F.coalesce(q(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("orphan_rows", "orphan_values", "null_rows")]))
 
 
 def orphan_references_job(spark: SparkSession, source_dir: str) -> DataFrame:

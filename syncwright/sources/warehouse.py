@@ -57,6 +57,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Folders this object committed itself, so reading back its own writes needs no scan of
+        # the commit log. Commits by other writers are seen through the log.
+        self._own: dict[str, str] = {}
 
     @property
     def commits_path(self) -> str:
@@ -69,6 +72,8 @@ class Warehouse:
             return None
 
     def current_folder(self, table: str) -> str | None:
+        if table in self._own:
+            return self._own[table]
         commits = self._commits()
         if commits is None:
             return None
@@ -120,6 +125,8 @@ class Warehouse:
                 F.lit(None).cast("string").alias("folder"), "copy_rows", "copy_datetime"))
         # Each commit is its own folder, so concurrent writers never share a temporary folder.
         frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{seq:020d}")
+        if staged is not None:
+            self._own[staged.table] = staged.folder
 
     def replace(self, table: str, df: DataFrame, copy_entries: list[tuple] = ()) -> StagedVersion:
         """Write and commit a new version in one step."""
