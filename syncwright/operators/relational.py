@@ -158,6 +158,21 @@ def expand_bridge(df: DataFrame, fk: str, bridge: DataFrame, bridge_key: str, br
     return out.drop("__bv")
 
 
+def enrich(base: DataFrame, joins: Sequence[tuple]) -> DataFrame:
+    """A chain of left joins. Each step is ``(dimension, left_keys, right_keys, {dim_column:
+    output_name})``: the dimension joins on the pairs of keys (single or composite) and only the
+    named columns are kept, renamed. Steps may join on columns an earlier step added."""
+    out = base
+    for n, (dim, left_keys, right_keys, take) in enumerate(joins):
+        left_keys = [left_keys] if isinstance(left_keys, str) else list(left_keys)
+        right_keys = [right_keys] if isinstance(right_keys, str) else list(right_keys)
+        tag = f"__e{n}_"
+        side = dim.select(*[q(k).alias(tag + k) for k in right_keys], *[q(c).alias(a) for c, a in take.items()])
+        cond = reduce(lambda x, y: x & y, [q(a) == q(tag + b) for a, b in zip(left_keys, right_keys)])
+        out = out.join(side, cond, "left").drop(*[tag + k for k in right_keys])
+    return out
+
+
 def flag_new(current: DataFrame, previous: DataFrame | None, key: str, flag: str = "New") -> DataFrame:
     """Add ``flag`` = 1 when the row's key is absent from ``previous`` (null matches null), else
     null. ``previous`` is reduced to distinct keys first, so no row is multiplied; with no

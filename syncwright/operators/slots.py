@@ -6,20 +6,39 @@ slot even when it is null and closes the row; any later value, null or not, open
 the same parent. So ``[a,b,c,d,e]`` packs into ``(a,b,c,d)`` and ``(e,-,-,-)``, and ``[a,null,b]``
 into ``(a,b,-,-)``.
 
-The walk depends on every earlier value, so it is a left fold over each parent's values, sorted
-by the order column. It runs as one JVM-side ``aggregate`` per parent after a single shuffle by
-parent key; only one parent's values are held at a time (a certificate's cause lines).
+The walk is a finite-state machine: the state is how many leading slots are filled (0 to n-1) or
+"closed" (no open row); each value maps every state to a next state, and opening a row counts
+one. ``pivot_slots`` computes every value's state as a segmented parallel prefix scan of these
+maps, so no parent's values are ever gathered in one place:
+
+1. values are cut into blocks of consecutive ids, ``(parent, id >> 16)``, hash-partitioned on
+   the block and sorted by id; a parent with very many values spreads over many tasks, and a
+   block holds at most 65,536 values because ids are unique;
+2. a vectorised numpy scan over each task's sorted rows (``mapInPandas``, streaming Arrow
+   batches and carrying the running map across batches) gives each block's composed map;
+3. the block maps are scanned per parent the same way, giving each block's entry state and the
+   number of rows opened before it;
+4. the values are scanned again with their block's entry state, emitting ``(parent, row, slot,
+   value)``, and a group-by of at most ``n`` values per output row builds the rows.
+
+``pivot_slots_in_groups`` is the same packing as one JVM-side fold per parent after a single
+shuffle; it holds one parent's values in one task, which suits parents known to be small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncwright.operators.relational import q
 
+# Values of one parent with ids in the same block of 2**BLOCK_BITS ids are scanned together.
+BLOCK_BITS = 16
+
 
 def _fold_sql(slots: int, value_type: str) -> str:
     names = [f"s{i}" for i in range(slots)]
@@ -52,12 +71,12 @@ def _fold_sql(slots: int, value_type: str) -> str:
     return f"aggregate(__vals, {init}, (acc, x) -> {step}, acc -> {finish})"
 
 
-def pivot_slots(df: DataFrame, key: str, order_by: Sequence[str] | str, value: str,
-                slot_names: Sequence[str] = ("CauseA", "CauseB", "CauseC", "CauseD"),
-                key_alias: str | None = None, row_col: str = "slot_row") -> DataFrame:
-    """Pack each ``key``'s values, ordered by ``order_by``, into ``slot_names``; one output row
-    per packed row with ``row_col`` = 1, 2, ... in walking order. Rows with a null key are left
-    out."""
+def pivot_slots_in_groups(df: DataFrame, key: str, order_by: Sequence[str] | str, value: str,
+                          slot_names: Sequence[str] = ("CauseA", "CauseB", "CauseC", "CauseD"),
+                          key_alias: str | None = None, row_col: str = "slot_row") -> DataFrame:
+    """Pack each ``key``'s values, ordered by ``order_by``, into ``slot_names`` with one fold per
+    key; one output row per packed row with ``row_col`` = 1, 2, ... Rows with a null key are
+    left out. Holds one key's values in one task."""
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     slots = len(slot_names)
     value_type = df.schema[value].dataType.simpleString()
@@ -70,3 +89,182 @@ def pivot_slots(df: DataFrame, key: str, order_by: Sequence[str] | str, value: s
         F.col("__key").alias(key_alias or key),
         (F.col("__pos") + 1).cast("int").alias(row_col),
         *[F.col(f"__row.s{i}").alias(name) for i, name in enumerate(slot_names)])
+
+
+# ---------------------------------------------------------------- transition-map scan
+
+def _maps(slots: int):
+    """Next state of each state (0..slots-1 filled, ``slots`` = closed) for a non-null and for a
+    null value, and the rows each opens."""
+    closed = slots
+    non_null = np.array([i + 1 for i in range(slots - 1)] + [closed, 1], dtype=np.int64)
+    null = np.array(list(range(slots - 1)) + [closed, 0], dtype=np.int64)
+    opens = np.zeros(slots + 1, dtype=np.int64)
+    opens[closed] = 1
+    return non_null, null, opens
+
+
+def _compose(a_exit, a_opens, b_exit, b_opens):
+    """Maps ``a`` then ``b``, row by row."""
+    return (np.take_along_axis(b_exit, a_exit, axis=1),
+            a_opens + np.take_along_axis(b_opens, a_exit, axis=1))
+
+
+def segmented_scan(exits: np.ndarray, opens: np.ndarray, starts: np.ndarray):
+    """Inclusive prefix compositions of row maps within segments (``starts`` marks each
+    segment's first row), by recursive doubling: O(n log n) vectorised work."""
+    n = len(exits)
+    idx = np.arange(n)
+    first = np.maximum.accumulate(np.where(starts, idx, 0))
+    e, o = exits.copy(), opens.copy()
+    d = 1
+    while d < n:
+        j = idx - d
+        ok = j >= first
+        rows, prev = idx[ok], j[ok]
+        ne, no = _compose(e[prev], o[prev], e[rows], o[rows])
+        e[rows], o[rows] = ne, no
+        d <<= 1
+    return e, o
+
+
+class _Carry:
+    """Running map of the segment still open at the end of a batch."""
+
+    def __init__(self):
+        self.key = None
+        self.exit = None
+        self.opens = None
+
+
+def _scan_batch(pdf: pd.DataFrame, key_cols, exits, opens, carry: _Carry):
+    """Prefix maps of one sorted batch: inclusive (P) and exclusive (X, the map before each row),
+    continuing the carried segment when the batch starts inside it. Updates ``carry``."""
+    n = len(pdf)
+    keys = [pdf[c].to_numpy() for c in key_cols]
+    starts = np.zeros(n, dtype=bool)
+    starts[0] = True
+    for k in keys:
+        starts[1:] |= k[1:] != k[:-1]
+    p_exit, p_opens = segmented_scan(exits, opens, starts)
+    width = exits.shape[1]
+    ident = np.broadcast_to(np.arange(width, dtype=np.int64), (n, width))
+    x_exit = np.where(starts[:, None], ident, np.roll(p_exit, 1, axis=0))
+    x_opens = np.where(starts[:, None], 0, np.roll(p_opens, 1, axis=0))
+    first_key = tuple(k[0] for k in keys)
+    continues = carry.key is not None and carry.key == first_key
+    if continues:
+        end = np.argmax(starts[1:]) + 1 if starts[1:].any() else n
+        c_exit = np.broadcast_to(carry.exit, (end, width))
+        c_opens = np.broadcast_to(carry.opens, (end, width))
+        p_exit[:end], p_opens[:end] = _compose(c_exit, c_opens, p_exit[:end], p_opens[:end])
+        x_exit[:end], x_opens[:end] = _compose(c_exit, c_opens, x_exit[:end], x_opens[:end])
+    return starts, continues, p_exit, p_opens, x_exit, x_opens
+
+
+def _value_maps(is_null: np.ndarray, slots: int):
+    non_null, null, opens = _maps(slots)
+    exits = np.where(is_null[:, None], null[None, :], non_null[None, :])
+    return exits, np.broadcast_to(opens, exits.shape).copy()
+
+
+def _block_summaries(slots: int):
+    width = slots + 1
+
+    def run(batches):
+        carry = _Carry()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            exits, opens = _value_maps(pdf["v"].isna().to_numpy(), slots)
+            starts, continues, p_exit, p_opens, _, _ = _scan_batch(pdf, ["k", "b"], exits, opens, carry)
+            ends = np.append(starts[1:], True)
+            out = []
+            if carry.key is not None and not continues:
+                out.append((*carry.key, *carry.exit, *carry.opens))
+            last = len(pdf) - 1
+            for i in np.nonzero(ends[:-1])[0]:
+                out.append((pdf["k"].iat[i], pdf["b"].iat[i], *p_exit[i], *p_opens[i]))
+            carry.key = (pdf["k"].iat[last], pdf["b"].iat[last])
+            carry.exit, carry.opens = p_exit[last].copy(), p_opens[last].copy()
+            if out:
+                yield pd.DataFrame(out, columns=["k", "b", *[f"e{i}" for i in range(width)],
+                                                 *[f"n{i}" for i in range(width)]])
+        if carry.key is not None:
+            yield pd.DataFrame([(*carry.key, *carry.exit, *carry.opens)],
+                               columns=["k", "b", *[f"e{i}" for i in range(width)], *[f"n{i}" for i in range(width)]])
+    return run
+
+
+def _block_entries(slots: int):
+    width = slots + 1
+    closed = slots
+
+    def run(batches):
+        carry = _Carry()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            exits = pdf[[f"e{i}" for i in range(width)]].to_numpy(dtype=np.int64)
+            opens = pdf[[f"n{i}" for i in range(width)]].to_numpy(dtype=np.int64)
+            _, _, p_exit, p_opens, x_exit, x_opens = _scan_batch(pdf, ["k"], exits, opens, carry)
+            last = len(pdf) - 1
+            carry.key = (pdf["k"].iat[last],)
+            carry.exit, carry.opens = p_exit[last].copy(), p_opens[last].copy()
+            yield pd.DataFrame({"k": pdf["k"], "b": pdf["b"], "entry": x_exit[:, closed],
+                                "base": x_opens[:, closed]})
+    return run
+
+
+def _place_values(slots: int):
+    closed = slots
+
+    def run(batches):
+        carry = _Carry()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            is_null = pdf["v"].isna().to_numpy()
+            exits, opens = _value_maps(is_null, slots)
+            _, _, p_exit, p_opens, x_exit, x_opens = _scan_batch(pdf, ["k", "b"], exits, opens, carry)
+            last = len(pdf) - 1
+            carry.key = (pdf["k"].iat[last], pdf["b"].iat[last])
+            carry.exit, carry.opens = p_exit[last].copy(), p_opens[last].copy()
+            entry = pdf["entry"].to_numpy(dtype=np.int64)[:, None]
+            before = np.take_along_axis(x_exit, entry, axis=1)[:, 0]
+            opened = pdf["base"].to_numpy(dtype=np.int64) + np.take_along_axis(x_opens, entry, axis=1)[:, 0]
+            row = opened + (before == closed)
+            slot = np.where(before == closed, 0, before)
+            keep = ~is_null | (before == closed)
+            slot = np.where(is_null, -1, slot)
+            yield pd.DataFrame({"k": pdf["k"][keep], "r": row[keep], "s": slot[keep], "v": pdf["v"][keep]})
+    return run
+
+
+def pivot_slots(df: DataFrame, key: str, order_by: str, value: str,
+                slot_names: Sequence[str] = ("CauseA", "CauseB", "CauseC", "CauseD"),
+                key_alias: str | None = None, row_col: str = "slot_row") -> DataFrame:
+    """Pack each ``key``'s values, ordered by the unique integer ``order_by``, into
+    ``slot_names``; one output row per packed row with ``row_col`` = 1, 2, ... in walking order.
+    Rows with a null key are left out. See the module notes for how the walk is split."""
+    slots = len(slot_names)
+    width = slots + 1
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value_type = df.schema[value].dataType.simpleString()
+    lines = (df.filter(q(key).isNotNull())
+             .select(q(key).cast("bigint").alias("k"), q(order_by).cast("bigint").alias("o"),
+                     q(value).alias("v"))
+             .withColumn("b", F.shiftright("o", BLOCK_BITS)))
+    blocks = lines.repartition(parts, "k", "b").sortWithinPartitions("k", "b", "o")
+    summary_schema = ("k bigint, b bigint, " + ", ".join(f"e{i} bigint" for i in range(width)) + ", "
+                      + ", ".join(f"n{i} bigint" for i in range(width)))
+    summaries = blocks.select("k", "b", "o", "v").mapInPandas(_block_summaries(slots), summary_schema)
+    entries = (summaries.repartition(parts, "k").sortWithinPartitions("k", "b")
+               .mapInPandas(_block_entries(slots), "k bigint, b bigint, entry bigint, base bigint"))
+    placed = (lines.join(entries, ["k", "b"]).repartition(parts, "k", "b").sortWithinPartitions("k", "b", "o")
+              .select("k", "b", "o", "v", "entry", "base")
+              .mapInPandas(_place_values(slots), f"k bigint, r bigint, s bigint, v {value_type}"))
+    rows = placed.groupBy("k", "r").agg(*[F.max(F.when(q("s") == i, q("v"))).alias(name)
+                                          for i, name in enumerate(slot_names)])
+    return rows.select(F.col("k").alias(key_alias or key), F.col("r").cast("int").alias(row_col), *slot_names)

@@ -73,6 +73,14 @@ class SyncPlan:
         return int(row["deleted"] or 0), int(row["loaded"] or 0)
 
 
+def delete_keys(target: DataFrame, keys: DataFrame, on: Sequence[str]) -> SyncPlan:
+    """Remove every target row whose key (null matching null) is listed in ``keys``; the plan
+    counts the rows removed."""
+    kept = anti_join(target, keys, on)
+    removed = semi_join(target, keys, on).agg(F.count(F.lit(1)).alias("deleted"))
+    return SyncPlan(kept, removed.withColumn("loaded", F.lit(0).cast("bigint")))
+
+
 def sync_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> SyncPlan:
     """Keyed sync: for each key value compare row counts; equal counts keep the target's rows,
     different counts replace them with the source's (possibly none). Null matches null."""

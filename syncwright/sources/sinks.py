@@ -14,6 +14,31 @@ from pyspark.sql import functions as F
 INDEX_SCHEMA = "snapshot_date DATE, run STRING, rows BIGINT, seq BIGINT"
 
 
+def append_rows(df: DataFrame, target: str, fmt: str = "parquet", batch_size: int = 10_000,
+                options: dict | None = None) -> None:
+    """Append ``df`` to a table, matching columns by name. ``target`` is a path for file formats,
+    or a table name for ``fmt="jdbc"`` (where ``batch_size`` rows go per insert round trip)."""
+    if fmt == "jdbc":
+        writer = df.write.mode("append").format("jdbc").option("dbtable", target).option("batchsize", batch_size)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    writer = df.write.mode("append").format(fmt)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save(target)
+
+
+def create_table(spark: SparkSession, target: str, spec: list[tuple[str, str]], fmt: str = "parquet") -> DataFrame:
+    """Make an empty typed table at ``target`` from an ordered ``(column, Spark type)`` spec and
+    return it. Fails if something already exists there."""
+    schema = ", ".join(f"`{name}` {dtype}" for name, dtype in spec)
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("errorifexists").format(fmt).save(target)
+    return spark.read.format(fmt).load(target)
+
+
 def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], dest: str) -> DataFrame:
     """Write each extract to ``dest/<name>`` as UTF-8 comma-separated text with one header row,
     replacing any earlier edition of that name. Nulls are empty fields; fields holding a comma,

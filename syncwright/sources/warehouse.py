@@ -60,6 +60,7 @@ class Warehouse:
         # Folders this object committed itself, so reading back its own writes needs no scan of
         # the commit log. Commits by other writers are seen through the log.
         self._own: dict[str, str] = {}
+        self._dropped: set[str] = set()
 
     @property
     def commits_path(self) -> str:
@@ -74,6 +75,8 @@ class Warehouse:
     def current_folder(self, table: str) -> str | None:
         if table in self._own:
             return self._own[table]
+        if table in self._dropped:
+            return None
         commits = self._commits()
         if commits is None:
             return None
@@ -127,6 +130,16 @@ class Warehouse:
         frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{seq:020d}")
         if staged is not None:
             self._own[staged.table] = staged.folder
+            self._dropped.discard(staged.table)
+
+    def drop(self, table: str) -> None:
+        """Retire a table: a commit with no folder makes readers see no table. Earlier versions'
+        files stay where they are."""
+        seq = _next_seq()
+        frame = self.spark.createDataFrame([(seq, "version", table, None, None, None)], COMMIT_SCHEMA)
+        frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{seq:020d}")
+        self._own.pop(table, None)
+        self._dropped.add(table)
 
     def replace(self, table: str, df: DataFrame, copy_entries: list[tuple] = ()) -> StagedVersion:
         """Write and commit a new version in one step."""

@@ -61,3 +61,36 @@ def test_matches_model_and_keeps_values_in_order(spark, groups):
         assert got[k] == model_pack(vals)
         flat = [v for row in got[k] for v in row if v is not None]
         assert flat == [v for v in vals if v is not None]
+
+
+def test_hot_parent_split_over_blocks_and_batches(spark):
+    import random
+    rng = random.Random(3)
+    values = [None if rng.random() < 0.3 else rng.choice("abc") for _ in range(30_000)]
+    # One parent whose ids spread over several id blocks, plus small parents interleaved.
+    rows = [(1, i * 7, v) for i, v in enumerate(values)] + [(2 + i % 5, 10 ** 9 + i, "z" if i % 3 else None)
+                                                            for i in range(40)]
+    df = spark.createDataFrame(rows, "k bigint, i bigint, v string")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "997")
+    try:
+        out = pivot_slots(df, "k", "i", "v", SLOTS).orderBy("k", "slot_row").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    got = {}
+    for r in out:
+        got.setdefault(r["k"], []).append(tuple(r[s] for s in SLOTS))
+    assert [r["slot_row"] for r in out if r["k"] == 1] == list(range(1, len(got[1]) + 1))
+    assert got[1] == model_pack(values)
+    for k in range(2, 7):
+        vals = [v for kk, _, v in sorted(rows[30_000:], key=lambda t: t[1]) if kk == k]
+        assert got[k] == model_pack(vals)
+
+
+def test_scan_and_grouped_fold_agree(spark, sf01):
+    from syncwright.operators.slots import pivot_slots_in_groups
+    from syncwright.sources.tables import read_table
+    causes = read_table(spark, sf01, "death_certificate_causes")
+    a = sorted(tuple(r) for r in pivot_slots(causes, "DeathCertificateId", "Id", "DeathCause").collect())
+    b = sorted(tuple(r) for r in pivot_slots_in_groups(causes, "DeathCertificateId", "Id", "DeathCause").collect())
+    assert a == b

@@ -49,3 +49,19 @@ def test_publish_extracts_round_trip(spark, scratch):
     assert rows.count(["x", "y", "n"]) == len([f for f in files if open(f).read()])
     body = [r for r in rows if r != ["x", "y", "n"]]
     assert sorted(body) == sorted([["a,b", 'say "hi"', "1"], ["line\nbreak", "", "2"]])
+
+
+def test_drop_retires_without_deleting(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    v = wh.replace("T", spark.createDataFrame([(1,)], "Id bigint"))
+    wh.drop("T")
+    assert wh.read("T") is None and Warehouse(spark, scratch).read("T") is None
+    assert spark.read.parquet(v.folder).count() == 1
+
+
+def test_create_table_and_append_rows(spark, scratch):
+    from syncwright.sources.sinks import append_rows, create_table
+    t = create_table(spark, f"{scratch}/t", [("Id", "bigint"), ("name", "string")])
+    assert t.count() == 0 and t.columns == ["Id", "name"]
+    append_rows(spark.createDataFrame([("x", 1)], "name string, Id bigint"), f"{scratch}/t")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("Id", "name").collect()] == [(1, "x")]

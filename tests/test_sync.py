@@ -114,3 +114,22 @@ def test_flag_new_does_not_multiply_rows_and_summary(spark):
     s = new_case_summary(flagged, datetime(2022, 1, 1).date()).first()
     assert (s["new_rows"], s["new_cases"]) == (4, 2)
     assert flag_new(cur, None, "CaseNum").filter(F.col("New") == 1).count() == 5
+
+
+def test_delete_keys_null_safe(spark):
+    from syncwright.operators.sync import delete_keys
+    tgt = spark.createDataFrame([(1, "a"), (1, "b"), (None, "n"), (2, "c")], "k bigint, v string")
+    keys = spark.createDataFrame([(1,), (None,)], "k bigint")
+    plan = delete_keys(tgt, keys, ["k"])
+    assert rows_of(plan.target) == [(2, "c")]
+    assert plan.counts() == (3, 0)
+
+
+def test_enrich_chains_left_joins(spark):
+    from syncwright.operators.relational import enrich
+    base = spark.createDataFrame([(1, 10), (2, 99)], "Id bigint, DecedentId bigint")
+    dec = spark.createDataFrame([(10, 5)], "Id bigint, GenderId bigint")
+    items = spark.createDataFrame([(5, "Female")], "Id bigint, Description string")
+    out = enrich(base, [(dec, "DecedentId", "Id", {"GenderId": "GenderId"}),
+                        (items, "GenderId", "Id", {"Description": "Gender"})])
+    assert sorted(rows_of(out.select("Id", "Gender")), key=str) == [(1, "Female"), (2, None)]
