@@ -100,9 +100,12 @@ def sync_by_changes(source: DataFrame, target: DataFrame, id_col: str, ids: Data
     id_frame = ids.select(q(ids.columns[0]).alias("__changed")).distinct()
     match = q(id_col) == q("__changed")
     kept = target.join(id_frame, match, "left_anti")
-    leaving = target.join(id_frame, match, "left_semi").agg(F.count(F.lit(1)).alias("deleted"))
+    leaving = target.join(id_frame, match, "left_semi")
     loaded = source.join(id_frame, match, "left_semi")
-    counts = leaving.crossJoin(loaded.agg(F.count(F.lit(1)).alias("loaded")))
+    tagged = (leaving.select(F.lit(1).alias("__d"), F.lit(0).alias("__l"))
+              .unionByName(loaded.select(F.lit(0).alias("__d"), F.lit(1).alias("__l"))))
+    counts = tagged.agg(F.coalesce(F.sum("__d"), F.lit(0)).cast("bigint").alias("deleted"),
+                        F.coalesce(F.sum("__l"), F.lit(0)).cast("bigint").alias("loaded"))
     return SyncPlan(kept.unionByName(loaded), counts)
 
 
@@ -148,11 +151,12 @@ def check_row_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
     """Per table pair: source and target row counts and whether they are equal."""
     parts = []
     for name, (src, tgt) in pairs.items():
-        s = src.agg(F.count(F.lit(1)).alias("source_rows"))
-        t = tgt.agg(F.count(F.lit(1)).alias("target_rows"))
-        parts.append(s.crossJoin(t).select(F.lit(name).alias("table_name"), "source_rows", "target_rows"))
-    out = union_all(parts)
-    return out.withColumn("counts_equal", q("source_rows") == q("target_rows"))
+        for side, df in (("source_rows", src), ("target_rows", tgt)):
+            parts.append(df.agg(F.count(F.lit(1)).alias("n"))
+                         .select(F.lit(name).alias("table_name"), F.lit(side).alias("side"), "n"))
+    counts = union_all(parts).groupBy("table_name").agg(
+        *[F.sum(F.when(q("side") == side, q("n"))).cast("bigint").alias(side) for side in ("source_rows", "target_rows")])
+    return counts.withColumn("counts_equal", q("source_rows") == q("target_rows"))
 
 
 def out_of_sync(registry: DataFrame) -> DataFrame:

@@ -94,10 +94,10 @@ def registry_after_full_refresh(registry: DataFrame, source: DataFrame, from_tab
     """The registry after a round in which only ``from_table`` was fully refreshed from
     ``source``: its counts become the source's row count and its start time ``as_of``; every
     row is marked seen at ``as_of``."""
-    count = source.agg(F.count(F.lit(1)).alias("n"))
-    updates = (registry.filter(q("from_table") == from_table).select("from_schema", "from_table")
-               .crossJoin(count)
-               .select("from_schema", "from_table", q("n").alias("from_rows"), q("n").alias("to_rows"),
+    rows = source.count()
+    updates = (registry.filter(q("from_table") == from_table)
+               .select("from_schema", "from_table", F.lit(rows).cast("bigint").alias("from_rows"),
+                       F.lit(rows).cast("bigint").alias("to_rows"),
                        F.lit(as_of).cast("timestamp_ntz").alias("copy_start_datetime")))
     return update_registry(registry, updates, as_of)
 
