@@ -152,3 +152,29 @@ SELECT r.from_schema, r.from_table,
        TIMESTAMP '2022-01-01 00:00:00' AS last_update_datetime, r.id_column, r.copy_start_datetime
 FROM table_registry r LEFT JOIN live l ON l.t = r.from_table
 """
+
+
+def copy_log_vs_registry(registry: DataFrame, copy_log: DataFrame) -> DataFrame:
+    """Per registered table: the recorded target count against the net rows its copy log says
+    were moved (entries named like ``to_table``, exactly), and the gap between them. A gap means
+    the log does not explain the warehouse count (rows moved outside the job, or a lost entry)."""
+    net = copy_log.groupBy(q("table_name").alias("__t")).agg(F.sum("copy_rows").alias("logged_net_rows"),
+                                                          F.count(F.lit(1)).alias("log_entries"))
+    j = registry.join(sized_broadcast(net), q("to_table") == q("__t"), "left")
+    logged = F.coalesce(q("logged_net_rows"), F.lit(0)).cast("bigint")
+    return j.select("from_schema", "from_table", "to_table", "to_rows", logged.alias("logged_net_rows"),
+                    F.coalesce(q("log_entries"), F.lit(0)).cast("bigint").alias("log_entries"),
+                    (q("to_rows") - logged).alias("gap"))
+
+
+def copy_log_vs_registry_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load(spark, source_dir, ["table_registry", "copy_log"])
+    return copy_log_vs_registry(t["table_registry"], t["copy_log"])
+
+
+COPY_LOG_VS_REGISTRY_SQL = """
+WITH net AS (SELECT table_name, sum(copy_rows) AS n, count(*) AS e FROM copy_log GROUP BY table_name)
+SELECT r.from_schema, r.from_table, r.to_table, r.to_rows, coalesce(net.n, 0) AS logged_net_rows,
+       coalesce(net.e, 0) AS log_entries, r.to_rows - coalesce(net.n, 0) AS gap
+FROM table_registry r LEFT JOIN net ON net.table_name = r.to_table
+"""

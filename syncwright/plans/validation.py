@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.functions.clock import completed_years
-from syncwright.functions.numbers import is_numeric
+from syncwright.functions.numbers import NUMERIC_PATTERN, is_numeric
 from syncwright.operators.aggregates import count_where
 from syncwright.operators.relational import exclude_deleted, filter_keywords, q, union_all
 from syncwright.plans.common import load
@@ -223,3 +223,88 @@ def table_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in CASE_TABLES)
+
+
+def case_number_anomalies(cases: DataFrame) -> DataFrame:
+    """Case rows whose ``CaseNum`` is not in the standard ``YY-digits`` form, with the reason:
+    ``missing`` (null; ``CCaseNum`` shown), ``padded`` (leading or trailing white space),
+    ``long_form`` (four-digit year, e.g. ``2019-...``) or ``other``. Such rows fall out of, or
+    slip into, the case-year extracts' prefix selection."""
+    c = q("CaseNum")
+    reason = (F.when(c.isNull(), "missing")
+              .when(c != F.regexp_replace(c, r"^\s+|\s+$", ""), "padded")
+              .when(c.rlike(r"^[0-9]{2}-[0-9]+$"), None)
+              .when(c.rlike(r"^(19|20)[0-9]{2}-"), "long_form")
+              .otherwise("other"))
+    return (cases.select("Id", "CaseNum", "CCaseNum", reason.alias("reason"))
+            .filter(q("reason").isNotNull()))
+
+
+def case_number_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_number_anomalies(read_table(spark, source_dir, "cases"))
+
+
+CASE_NUMBER_ANOMALIES_SQL = r"""
+SELECT Id, CaseNum, CCaseNum, reason FROM (
+  SELECT Id, CaseNum, CCaseNum,
+         CASE WHEN CaseNum IS NULL THEN 'missing'
+              WHEN CaseNum <> regexp_replace(CaseNum, '^\s+|\s+$', '', 'g') THEN 'padded'
+              WHEN regexp_matches(CaseNum, '^[0-9]{2}-[0-9]+$') THEN NULL
+              WHEN regexp_matches(CaseNum, '^(19|20)[0-9]{2}-') THEN 'long_form'
+              ELSE 'other' END AS reason
+  FROM cases) WHERE reason IS NOT NULL
+"""
+
+
+# Surname used as a placeholder for unidentified persons.
+PLACEHOLDER_SURNAME = "Doe"
+
+
+def names_needing_cleanup(names: DataFrame) -> DataFrame:
+    """Name rows whose parts need cleaning before they are printed in extracts, one flag per
+    problem: surrounding white space, all capitals, a curly apostrophe (U+2019), the placeholder
+    surname, or a missing first or last name."""
+    parts = ["FirstName", "MiddleName", "LastName"]
+    padded = F.lit(False)
+    caps = F.lit(False)
+    curly = F.lit(False)
+    for p in parts:
+        c = q(p)
+        padded = padded | F.coalesce(c != F.regexp_replace(c, r"^\s+|\s+$", ""), F.lit(False))
+        caps = caps | F.coalesce((c == F.upper(c)) & (c != F.lower(c)) & (F.length(F.regexp_replace(c, r"[^\p{L}]", "")) > 1), F.lit(False))
+        curly = curly | F.coalesce(c.contains("’"), F.lit(False))
+    placeholder = F.coalesce(F.trim(q("LastName")) == F.lit(PLACEHOLDER_SURNAME), F.lit(False))
+    missing = q("FirstName").isNull() | q("LastName").isNull()
+    out = names.select("Id", "Type", *parts, padded.alias("padded"), caps.alias("all_caps"),
+                       curly.alias("curly_apostrophe"), placeholder.alias("placeholder"),
+                       missing.alias("missing_part"))
+    return out.filter(q("padded") | q("all_caps") | q("curly_apostrophe") | q("placeholder") | q("missing_part"))
+
+
+def names_needing_cleanup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return names_needing_cleanup(read_table(spark, source_dir, "names_data"))
+
+
+RESULT_FORMS = ("number", "comparator", "thousands", "currency", "not_a_number", "line_break", "word", "other")
+
+
+def tox_result_forms(tox_results: DataFrame) -> DataFrame:
+    """How lab results are written, per form: a plain number, a number behind a comparator
+    (``<0.1``), with a thousands separator (``1,000``), with a currency sign, ``NaN`` or
+    ``Infinity``, with a trailing line break, a word, or other; with row counts and an example.
+    Shows what the numeric split turns into qualitative values."""
+    r = q("Result")
+    form = (F.when(r.rlike(NUMERIC_PATTERN), "number")
+            .when(r.rlike(r"^\s*[<>]=?\s*[0-9.]+\s*$"), "comparator")
+            .when(r.rlike(r"^\s*[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\s*$"), "thousands")
+            .when(r.rlike(r"^\s*\$"), "currency")
+            .when(F.lower(F.trim(r)).isin("nan", "infinity", "-infinity", "inf"), "not_a_number")
+            .when(r.rlike(r"[\r\n]\z"), "line_break")
+            .when(r.rlike(r"^\s*\p{L}[\p{L} ]*$"), "word")
+            .otherwise("other"))
+    return (tox_results.filter(r.isNotNull()).groupBy(form.alias("form"))
+            .agg(F.count(F.lit(1)).alias("results"), F.min("Result").alias("example")))
+
+
+def tox_result_forms_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tox_result_forms(read_table(spark, source_dir, "tox_results"))

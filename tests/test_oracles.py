@@ -49,6 +49,8 @@ JOBS = [
     (feeds.audit_hourly_counts_job, feeds.STREAM_AUDIT_HOURLY_COUNTS_SQL),
     (feeds.keyword_alerts_job, feeds.STREAM_KEYWORD_ALERTS_SQL),
     (feeds.copy_watermarks_job, feeds.STREAM_COPY_WATERMARKS_SQL),
+    (registry.copy_log_vs_registry_job, registry.COPY_LOG_VS_REGISTRY_SQL),
+    (validation.case_number_anomalies_job, validation.CASE_NUMBER_ANOMALIES_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in JOBS]
