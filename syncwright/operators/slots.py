@@ -22,7 +22,9 @@ maps, so no parent's values are ever gathered in one place:
    value)``, and a group-by of at most ``n`` values per output row builds the rows.
 
 ``pivot_slots_in_groups`` is the same packing as one JVM-side fold per parent after a single
-shuffle; it holds one parent's values in one task, which suits parents known to be small.
+shuffle; it holds one parent's values in one task. ``pivot_slots`` uses it when a first
+aggregation shows that no parent holds more than ``FOLD_GROUP_LIMIT`` values, and the scan
+otherwise.
 """
 
 from __future__ import annotations
@@ -241,12 +243,33 @@ def _place_values(slots: int):
     return run
 
 
+# Parents with at most this many values are packed by one fold each.
+FOLD_GROUP_LIMIT = 10_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Number of values of the largest non-null ``key`` (0 when there is none); one aggregation
+    with a map-side partial count."""
+    row = (df.filter(q(key).isNotNull()).groupBy(q(key)).agg(F.count(F.lit(1)).alias("n"))
+           .agg(F.max("n").alias("m")).collect()[0])
+    return int(row["m"] or 0)
+
+
 def pivot_slots(df: DataFrame, key: str, order_by: str, value: str,
                 slot_names: Sequence[str] = ("CauseA", "CauseB", "CauseC", "CauseD"),
-                key_alias: str | None = None, row_col: str = "slot_row") -> DataFrame:
+                key_alias: str | None = None, row_col: str = "slot_row", method: str = "auto") -> DataFrame:
     """Pack each ``key``'s values, ordered by the unique integer ``order_by``, into
     ``slot_names``; one output row per packed row with ``row_col`` = 1, 2, ... in walking order.
-    Rows with a null key are left out. See the module notes for how the walk is split."""
+    Rows with a null key are left out.
+
+    ``method="auto"`` measures the largest parent first: when it holds at most
+    ``FOLD_GROUP_LIMIT`` values every parent is packed by one fold (groups proven small),
+    otherwise by the split scan described in the module notes. ``"fold"`` and ``"scan"`` force
+    one of them."""
+    if method == "auto":
+        method = "fold" if largest_group(df, key) <= FOLD_GROUP_LIMIT else "scan"
+    if method == "fold":
+        return pivot_slots_in_groups(df, key, order_by, value, slot_names, key_alias, row_col)
     slots = len(slot_names)
     width = slots + 1
     spark = df.sparkSession

@@ -25,10 +25,10 @@ def model_pack(values):
     return rows
 
 
-def pack(spark, groups):
+def pack(spark, groups, method="scan"):
     data = [(key, i, v) for key, vals in groups.items() for i, v in enumerate(vals)]
     df = spark.createDataFrame(data, "k bigint, i bigint, v string")
-    out = pivot_slots(df, "k", "i", "v", SLOTS).orderBy("k", "slot_row").collect()
+    out = pivot_slots(df, "k", "i", "v", SLOTS, method=method).orderBy("k", "slot_row").collect()
     res = {}
     for r in out:
         res.setdefault(r["k"], []).append(tuple(r[s] for s in SLOTS))
@@ -39,6 +39,7 @@ def test_golden_cases(spark):
     groups = {1: ["a", "b", "c", "d", "e"], 2: ["a", None, "b"], 3: ["a", "b", "c", None, "d"], 4: [None],
               5: ["a", "b", "c", "d", None], 6: ["", None, "x"]}
     got = pack(spark, groups)
+    assert got == pack(spark, groups, "fold") == pack(spark, groups, "auto")
     assert got[1] == [("a", "b", "c", "d"), ("e", None, None, None)]
     assert got[2] == [("a", "b", None, None)]
     assert got[3] == [("a", "b", "c", None), ("d", None, None, None)]
@@ -49,7 +50,14 @@ def test_golden_cases(spark):
 
 def test_null_keys_are_left_out(spark):
     df = spark.createDataFrame([(None, 1, "a"), (7, 2, "b")], "k bigint, i bigint, v string")
-    assert [r["k"] for r in pivot_slots(df, "k", "i", "v", SLOTS).collect()] == [7]
+    for method in ("scan", "fold"):
+        assert [r["k"] for r in pivot_slots(df, "k", "i", "v", SLOTS, method=method).collect()] == [7]
+
+
+def test_auto_picks_scan_for_a_large_parent(spark):
+    from syncwright.operators import slots
+    df = spark.createDataFrame([(1, i, "x") for i in range(slots.FOLD_GROUP_LIMIT + 1)], "k bigint, i bigint, v string")
+    assert slots.largest_group(df, "k") == slots.FOLD_GROUP_LIMIT + 1
 
 
 @settings(max_examples=15, deadline=None)
@@ -57,6 +65,7 @@ def test_null_keys_are_left_out(spark):
                                                     max_size=14), min_size=1, max_size=8))
 def test_matches_model_and_keeps_values_in_order(spark, groups):
     got = pack(spark, groups)
+    assert got == pack(spark, groups, "fold")
     for k, vals in groups.items():
         assert got[k] == model_pack(vals)
         flat = [v for row in got[k] for v in row if v is not None]
@@ -74,7 +83,7 @@ def test_hot_parent_split_over_blocks_and_batches(spark):
     previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "997")
     try:
-        out = pivot_slots(df, "k", "i", "v", SLOTS).orderBy("k", "slot_row").collect()
+        out = pivot_slots(df, "k", "i", "v", SLOTS, method="auto").orderBy("k", "slot_row").collect()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     got = {}
@@ -91,6 +100,6 @@ def test_scan_and_grouped_fold_agree(spark, sf01):
     from syncwright.operators.slots import pivot_slots_in_groups
     from syncwright.sources.tables import read_table
     causes = read_table(spark, sf01, "death_certificate_causes")
-    a = sorted(tuple(r) for r in pivot_slots(causes, "DeathCertificateId", "Id", "DeathCause").collect())
+    a = sorted(tuple(r) for r in pivot_slots(causes, "DeathCertificateId", "Id", "DeathCause", method="scan").collect())
     b = sorted(tuple(r) for r in pivot_slots_in_groups(causes, "DeathCertificateId", "Id", "DeathCause").collect())
     assert a == b
