@@ -31,8 +31,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,152 +93,135 @@ def pivot_slots_in_groups(df: DataFrame, key: str, order_by: Sequence[str] | str
 
 # ---------------------------------------------------------------- transition-map scan
 
-def _maps(slots: int):
-    """Next state of each state (0..slots-1 filled, ``slots`` = closed) for a non-null and for a
-    null value, and the rows each opens."""
+def scan_kernels(slots: int):
+    """The three per-partition passes of the split scan, as functions of an iterator of sorted
+    pandas batches. They are built inside this factory so that they travel to the Python
+    workers whole, needing only numpy and pandas there."""
+    import numpy as np
+    import pandas as pd
+
     closed = slots
+    width = slots + 1
+    # Next state of each state (0..slots-1 filled, `closed`) for a non-null and a null value, and
+    # the rows each opens (one, when it starts from `closed`).
     non_null = np.array([i + 1 for i in range(slots - 1)] + [closed, 1], dtype=np.int64)
     null = np.array(list(range(slots - 1)) + [closed, 0], dtype=np.int64)
-    opens = np.zeros(slots + 1, dtype=np.int64)
-    opens[closed] = 1
-    return non_null, null, opens
-
-
-def _compose(a_exit, a_opens, b_exit, b_opens):
-    """Maps ``a`` then ``b``, row by row."""
-    return (np.take_along_axis(b_exit, a_exit, axis=1),
-            a_opens + np.take_along_axis(b_opens, a_exit, axis=1))
-
-
-def segmented_scan(exits: np.ndarray, opens: np.ndarray, starts: np.ndarray):
-    """Inclusive prefix compositions of row maps within segments (``starts`` marks each
-    segment's first row), by recursive doubling: O(n log n) vectorised work."""
-    n = len(exits)
-    idx = np.arange(n)
-    first = np.maximum.accumulate(np.where(starts, idx, 0))
-    e, o = exits.copy(), opens.copy()
-    d = 1
-    while d < n:
-        j = idx - d
-        ok = j >= first
-        rows, prev = idx[ok], j[ok]
-        ne, no = _compose(e[prev], o[prev], e[rows], o[rows])
-        e[rows], o[rows] = ne, no
-        d <<= 1
-    return e, o
-
-
-class _Carry:
-    """Running map of the segment still open at the end of a batch."""
-
-    def __init__(self):
-        self.key = None
-        self.exit = None
-        self.opens = None
-
-
-def _scan_batch(pdf: pd.DataFrame, key_cols, exits, opens, carry: _Carry):
-    """Prefix maps of one sorted batch: inclusive (P) and exclusive (X, the map before each row),
-    continuing the carried segment when the batch starts inside it. Updates ``carry``."""
-    n = len(pdf)
-    keys = [pdf[c].to_numpy() for c in key_cols]
-    starts = np.zeros(n, dtype=bool)
-    starts[0] = True
-    for k in keys:
-        starts[1:] |= k[1:] != k[:-1]
-    p_exit, p_opens = segmented_scan(exits, opens, starts)
-    width = exits.shape[1]
-    ident = np.broadcast_to(np.arange(width, dtype=np.int64), (n, width))
-    x_exit = np.where(starts[:, None], ident, np.roll(p_exit, 1, axis=0))
-    x_opens = np.where(starts[:, None], 0, np.roll(p_opens, 1, axis=0))
-    first_key = tuple(k[0] for k in keys)
-    continues = carry.key is not None and carry.key == first_key
-    if continues:
-        end = np.argmax(starts[1:]) + 1 if starts[1:].any() else n
-        c_exit = np.broadcast_to(carry.exit, (end, width))
-        c_opens = np.broadcast_to(carry.opens, (end, width))
-        p_exit[:end], p_opens[:end] = _compose(c_exit, c_opens, p_exit[:end], p_opens[:end])
-        x_exit[:end], x_opens[:end] = _compose(c_exit, c_opens, x_exit[:end], x_opens[:end])
-    return starts, continues, p_exit, p_opens, x_exit, x_opens
-
-
-def _value_maps(is_null: np.ndarray, slots: int):
-    non_null, null, opens = _maps(slots)
-    exits = np.where(is_null[:, None], null[None, :], non_null[None, :])
-    return exits, np.broadcast_to(opens, exits.shape).copy()
-
-
-def _block_summaries(slots: int):
-    width = slots + 1
-
-    def run(batches):
-        carry = _Carry()
+    opens_row = np.zeros(width, dtype=np.int64)
+    opens_row[closed] = 1
+    exit_cols = [f"e{i}" for i in range(width)]
+    open_cols = [f"n{i}" for i in range(width)]
+
+    def compose(a_exit, a_opens, b_exit, b_opens):
+        """Maps ``a`` then ``b``, row by row."""
+        return (np.take_along_axis(b_exit, a_exit, axis=1),
+                a_opens + np.take_along_axis(b_opens, a_exit, axis=1))
+
+    def segmented_scan(exits, opens, starts):
+        """Inclusive prefix compositions of row maps within segments (``starts`` marks each
+        segment's first row), by recursive doubling: O(n log n) vectorised work."""
+        n = len(exits)
+        idx = np.arange(n)
+        first = np.maximum.accumulate(np.where(starts, idx, 0))
+        e, o = exits.copy(), opens.copy()
+        d = 1
+        while d < n:
+            j = idx - d
+            ok = j >= first
+            rows, prev = idx[ok], j[ok]
+            ne, no = compose(e[prev], o[prev], e[rows], o[rows])
+            e[rows], o[rows] = ne, no
+            d <<= 1
+        return e, o
+
+    class Carry:
+        """Running map of the segment still open at the end of a batch."""
+        key = None
+        exit = None
+        opens = None
+
+    def scan_batch(pdf, key_cols, exits, opens, carry):
+        """Inclusive (P) and exclusive (X, before each row) prefix maps of one sorted batch,
+        continuing the carried segment when the batch starts inside it."""
+        n = len(pdf)
+        keys = [pdf[c].to_numpy() for c in key_cols]
+        starts = np.zeros(n, dtype=bool)
+        starts[0] = True
+        for k in keys:
+            starts[1:] |= k[1:] != k[:-1]
+        p_exit, p_opens = segmented_scan(exits, opens, starts)
+        ident = np.broadcast_to(np.arange(width, dtype=np.int64), (n, width))
+        x_exit = np.where(starts[:, None], ident, np.roll(p_exit, 1, axis=0))
+        x_opens = np.where(starts[:, None], 0, np.roll(p_opens, 1, axis=0))
+        continues = carry.key is not None and carry.key == tuple(k[0] for k in keys)
+        if continues:
+            end = int(np.argmax(starts[1:])) + 1 if starts[1:].any() else n
+            c_exit = np.broadcast_to(carry.exit, (end, width))
+            c_opens = np.broadcast_to(carry.opens, (end, width))
+            p_exit[:end], p_opens[:end] = compose(c_exit, c_opens, p_exit[:end], p_opens[:end])
+            x_exit[:end], x_opens[:end] = compose(c_exit, c_opens, x_exit[:end], x_opens[:end])
+        return starts, continues, p_exit, p_opens, x_exit, x_opens
+
+    def value_maps(is_null):
+        exits = np.where(is_null[:, None], null[None, :], non_null[None, :])
+        return exits, np.broadcast_to(opens_row, exits.shape).copy()
+
+    def keep_carry(carry, key, p_exit, p_opens):
+        carry.key = key
+        carry.exit, carry.opens = p_exit[-1].copy(), p_opens[-1].copy()
+
+    def block_summaries(batches):
+        """Composed map of each (parent, block) segment."""
+        carry = Carry()
         for pdf in batches:
             if pdf.empty:
                 continue
-            exits, opens = _value_maps(pdf["v"].isna().to_numpy(), slots)
-            starts, continues, p_exit, p_opens, _, _ = _scan_batch(pdf, ["k", "b"], exits, opens, carry)
-            ends = np.append(starts[1:], True)
+            exits, opens = value_maps(pdf["v"].isna().to_numpy())
+            starts, continues, p_exit, p_opens, _, _ = scan_batch(pdf, ["k", "b"], exits, opens, carry)
             out = []
             if carry.key is not None and not continues:
                 out.append((*carry.key, *carry.exit, *carry.opens))
-            last = len(pdf) - 1
-            for i in np.nonzero(ends[:-1])[0]:
+            for i in np.nonzero(starts[1:])[0]:
                 out.append((pdf["k"].iat[i], pdf["b"].iat[i], *p_exit[i], *p_opens[i]))
-            carry.key = (pdf["k"].iat[last], pdf["b"].iat[last])
-            carry.exit, carry.opens = p_exit[last].copy(), p_opens[last].copy()
+            last = len(pdf) - 1
+            keep_carry(carry, (pdf["k"].iat[last], pdf["b"].iat[last]), p_exit, p_opens)
             if out:
-                yield pd.DataFrame(out, columns=["k", "b", *[f"e{i}" for i in range(width)],
-                                                 *[f"n{i}" for i in range(width)]])
+                yield pd.DataFrame(out, columns=["k", "b", *exit_cols, *open_cols])
         if carry.key is not None:
-            yield pd.DataFrame([(*carry.key, *carry.exit, *carry.opens)],
-                               columns=["k", "b", *[f"e{i}" for i in range(width)], *[f"n{i}" for i in range(width)]])
-    return run
+            yield pd.DataFrame([(*carry.key, *carry.exit, *carry.opens)], columns=["k", "b", *exit_cols, *open_cols])
 
-
-def _block_entries(slots: int):
-    width = slots + 1
-    closed = slots
-
-    def run(batches):
-        carry = _Carry()
+    def block_entries(batches):
+        """Entry state and rows opened before each block of a parent."""
+        carry = Carry()
         for pdf in batches:
             if pdf.empty:
                 continue
-            exits = pdf[[f"e{i}" for i in range(width)]].to_numpy(dtype=np.int64)
-            opens = pdf[[f"n{i}" for i in range(width)]].to_numpy(dtype=np.int64)
-            _, _, p_exit, p_opens, x_exit, x_opens = _scan_batch(pdf, ["k"], exits, opens, carry)
-            last = len(pdf) - 1
-            carry.key = (pdf["k"].iat[last],)
-            carry.exit, carry.opens = p_exit[last].copy(), p_opens[last].copy()
+            exits = pdf[exit_cols].to_numpy(dtype=np.int64)
+            opens = pdf[open_cols].to_numpy(dtype=np.int64)
+            _, _, p_exit, p_opens, x_exit, x_opens = scan_batch(pdf, ["k"], exits, opens, carry)
+            keep_carry(carry, (pdf["k"].iat[len(pdf) - 1],), p_exit, p_opens)
             yield pd.DataFrame({"k": pdf["k"], "b": pdf["b"], "entry": x_exit[:, closed],
                                 "base": x_opens[:, closed]})
-    return run
-
 
-def _place_values(slots: int):
-    closed = slots
-
-    def run(batches):
-        carry = _Carry()
+    def place_values(batches):
+        """Row and slot of each value that fills a slot, and of each null that opens a row."""
+        carry = Carry()
         for pdf in batches:
             if pdf.empty:
                 continue
             is_null = pdf["v"].isna().to_numpy()
-            exits, opens = _value_maps(is_null, slots)
-            _, _, p_exit, p_opens, x_exit, x_opens = _scan_batch(pdf, ["k", "b"], exits, opens, carry)
+            exits, opens = value_maps(is_null)
+            _, _, p_exit, p_opens, x_exit, x_opens = scan_batch(pdf, ["k", "b"], exits, opens, carry)
             last = len(pdf) - 1
-            carry.key = (pdf["k"].iat[last], pdf["b"].iat[last])
-            carry.exit, carry.opens = p_exit[last].copy(), p_opens[last].copy()
+            keep_carry(carry, (pdf["k"].iat[last], pdf["b"].iat[last]), p_exit, p_opens)
             entry = pdf["entry"].to_numpy(dtype=np.int64)[:, None]
             before = np.take_along_axis(x_exit, entry, axis=1)[:, 0]
             opened = pdf["base"].to_numpy(dtype=np.int64) + np.take_along_axis(x_opens, entry, axis=1)[:, 0]
             row = opened + (before == closed)
-            slot = np.where(before == closed, 0, before)
+            slot = np.where(is_null, -1, np.where(before == closed, 0, before))
             keep = ~is_null | (before == closed)
-            slot = np.where(is_null, -1, slot)
             yield pd.DataFrame({"k": pdf["k"][keep], "r": row[keep], "s": slot[keep], "v": pdf["v"][keep]})
-    return run
+
+    return block_summaries, block_entries, place_values
 
 
 # Parents with at most this many values are packed by one fold each.
@@ -282,12 +263,13 @@ def pivot_slots(df: DataFrame, key: str, order_by: str, value: str,
     blocks = lines.repartition(parts, "k", "b").sortWithinPartitions("k", "b", "o")
     summary_schema = ("k bigint, b bigint, " + ", ".join(f"e{i} bigint" for i in range(width)) + ", "
                       + ", ".join(f"n{i} bigint" for i in range(width)))
-    summaries = blocks.select("k", "b", "o", "v").mapInPandas(_block_summaries(slots), summary_schema)
+    block_summaries, block_entries, place_values = scan_kernels(slots)
+    summaries = blocks.select("k", "b", "o", "v").mapInPandas(block_summaries, summary_schema)
     entries = (summaries.repartition(parts, "k").sortWithinPartitions("k", "b")
-               .mapInPandas(_block_entries(slots), "k bigint, b bigint, entry bigint, base bigint"))
+               .mapInPandas(block_entries, "k bigint, b bigint, entry bigint, base bigint"))
     placed = (lines.join(entries, ["k", "b"]).repartition(parts, "k", "b").sortWithinPartitions("k", "b", "o")
               .select("k", "b", "o", "v", "entry", "base")
-              .mapInPandas(_place_values(slots), f"k bigint, r bigint, s bigint, v {value_type}"))
+              .mapInPandas(place_values, f"k bigint, r bigint, s bigint, v {value_type}"))
     rows = placed.groupBy("k", "r").agg(*[F.max(F.when(q("s") == i, q("v"))).alias(name)
                                           for i, name in enumerate(slot_names)])
     return rows.select(F.col("k").alias(key_alias or key), F.col("r").cast("int").alias(row_col), *slot_names)
