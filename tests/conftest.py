@@ -1,14 +1,11 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from syncwright.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-CASE_TABLES = ["cases", "decedents", "decedents_items", "names_data", "narratives", "death_certificates",
-               "death_certificate_causes", "tox_results", "code_items", "audits", "table_registry", "copy_log"]
 
 
 @pytest.fixture(scope="session")
@@ -30,36 +27,6 @@ def odd():
     return f"{DATA_DIR}/odd"
 
 
-def duck_for(folder: str):
-    con = duckdb.connect()
-    for t in CASE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def _key(r):
-    return tuple((x is None, str(x)) for x in r)
-
-
-def assert_matches_sql(df, con, sql):
-    got = sorted(rows_of(df), key=_key)
-    want = sorted([tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()], key=_key)
-    assert len(got) == len(want)
-    assert got == want
-
-
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -6,7 +6,7 @@ import pytest
 from syncwright.plans import audit, catalog, extracts, registry, replication, surveillance, validation
 from syncwright.streaming import feeds
 
-from conftest import assert_matches_sql, duck_for
+from sw_support import assert_matches_sql, duck_for
 
 JOBS = [
     (audit.changed_ids_job, audit.CHANGED_IDS_FROM_AUDIT_SQL),

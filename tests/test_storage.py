@@ -65,3 +65,30 @@ def test_create_table_and_append_rows(spark, scratch):
     assert t.count() == 0 and t.columns == ["Id", "name"]
     append_rows(spark.createDataFrame([("x", 1)], "name string, Id bigint"), f"{scratch}/t")
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("Id", "name").collect()] == [(1, "x")]
+
+
+def test_load_stops_on_a_schema_mismatch_before_writing(spark, sf01, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from syncwright.plans.catalog import SchemaMismatch, load_case_tables
+    from syncwright.sources.tables import CASE_TABLES, read_table
+
+    source = f"{scratch}/source"
+    for t in CASE_TABLES:
+        df = read_table(spark, sf01, t)
+        if t == "narratives":
+            df = df.withColumn("NarrEnteredDate", F.col("NarrEnteredDate").cast("string"))
+        df.write.parquet(f"{source}/{t}.parquet")
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    with pytest.raises(SchemaMismatch, match="narratives"):
+        load_case_tables(spark, source, warehouse.root)
+    assert all(warehouse.read(t) is None for t in CASE_TABLES)
+
+
+def test_load_case_tables_rerun_replaces(spark, sf01, scratch):
+    from syncwright.plans.catalog import load_case_tables
+    first = {r["table_name"]: r["rows_written"] for r in load_case_tables(spark, sf01, scratch).collect()}
+    again = {r["table_name"]: r["rows_written"] for r in load_case_tables(spark, sf01, scratch).collect()}
+    assert first == again
+    assert Warehouse(spark, scratch).read("cases").count() == first["cases"]

@@ -1,6 +1,6 @@
 from syncwright.streaming import feeds
 
-from conftest import duck_for, rows_of
+from sw_support import duck_for, rows_of
 
 
 def test_change_capture_restart_neither_loses_nor_double_counts(spark, sf01, scratch):
@@ -23,3 +23,29 @@ def test_hourly_counts_restart_is_idempotent(spark, sf01, scratch):
     a = rows_of(feeds.audit_hourly_counts(spark, sf01, scratch))
     b = rows_of(feeds.audit_hourly_counts(spark, sf01, scratch))
     assert sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_copy_watermarks_restart_is_idempotent(spark, sf01, scratch):
+    a = rows_of(feeds.copy_watermarks(spark, sf01, scratch))
+    b = rows_of(feeds.copy_watermarks(spark, sf01, scratch))
+    assert sorted(a, key=str) == sorted(b, key=str)
+    want = duck_for(sf01).sql("SELECT count(DISTINCT table_name) FROM copy_log WHERE copy_rows > 0 "
+                              "AND copy_datetime IS NOT NULL").fetchall()[0][0]
+    assert len(b) == want
+
+
+def test_replicated_changes_restart_applies_nothing_twice(spark, sf01, scratch):
+    from pyspark.sql import functions as F
+
+    from syncwright.sources.tables import read_table
+    from syncwright.sources.warehouse import Warehouse
+
+    source = read_table(spark, sf01, "tox_results")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.commit(wh.stage("ToxResults", source.filter(F.col("Id") % 5 != 0)))
+    first = rows_of(feeds.replicate_changes(spark, sf01, source, wh, "ToxResults", "ToxResults", f"{scratch}/state"))
+    log_after_first = wh.copy_log().count()
+    again = rows_of(feeds.replicate_changes(spark, sf01, source, Warehouse(spark, f"{scratch}/wh"), "ToxResults",
+                                            "ToxResults", f"{scratch}/state"))
+    assert sorted(first, key=str) == sorted(again, key=str)
+    assert Warehouse(spark, f"{scratch}/wh").copy_log().count() == log_after_first

@@ -8,7 +8,7 @@ from syncwright.operators.sets import symmetric_difference
 from syncwright.operators.sync import (check_row_counts, classify_refresh, key_diff, sync_by_changes, sync_by_keys,
                                        update_registry)
 
-from conftest import rows_of
+from sw_support import rows_of
 
 REG_DDL = ("from_schema string, from_table string, from_rows bigint, to_schema string, to_table string, "
            "to_rows bigint, replace_table boolean, replace_keys boolean, replace_updated boolean, "

@@ -1,6 +1,6 @@
 from syncwright.plans.validation import case_number_anomalies, names_needing_cleanup, tox_result_forms
 
-from conftest import rows_of
+from sw_support import rows_of
 
 
 def test_case_number_anomalies_reasons(spark):
