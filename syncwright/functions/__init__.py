@@ -2,7 +2,8 @@
 Python UDF."""
 
 from syncwright.functions.clock import (completed_years, date_from_name, elapsed, format_time,
-                                        hour_boundaries, hour_floor, lookback_start, within_lookback)
+                                        hour_boundaries, hour_floor, lookback_start, wall_clock,
+                                        within_lookback)
 from syncwright.functions.labels import spark_type_label, type_label
 from syncwright.functions.numbers import NUMERIC_PATTERN, is_numeric, qualitative_value, to_number
 from syncwright.functions.text import contains_all, sanitize, sanitize_text, starts_with_any
@@ -10,5 +11,5 @@ from syncwright.functions.text import contains_all, sanitize, sanitize_text, sta
 __all__ = [
     "NUMERIC_PATTERN", "completed_years", "contains_all", "date_from_name", "elapsed", "format_time",
     "hour_boundaries", "hour_floor", "is_numeric", "lookback_start", "qualitative_value", "sanitize",
-    "sanitize_text", "spark_type_label", "starts_with_any", "to_number", "type_label", "within_lookback",
+    "sanitize_text", "spark_type_label", "starts_with_any", "to_number", "type_label", "wall_clock", "within_lookback",
 ]

@@ -12,15 +12,42 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def wall_clock(value: datetime) -> Column:
+    """A timestamp-without-time-zone literal holding exactly ``value``'s wall-clock time, whatever
+    the session's or the Python process's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_floor(col: Column | str) -> Column:
-    """The time truncated to its clock hour, as a timestamp without time zone."""
-    return F.date_trunc("hour", _c(col)).cast("timestamp_ntz")
+    """The time truncated to its clock hour, as a timestamp without time zone, computed from its
+    calendar fields so no time zone is involved."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def _epoch_days(c: Column) -> Column:
+    return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+
+
+def wall_hours(col: Column | str) -> Column:
+    """Index of the time's clock hour counted from 1970-01-01 00:00 on the wall clock."""
+    c = _c(col)
+    return _epoch_days(c) * 24 + F.hour(c)
+
+
+def wall_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the wall clock, read from the calendar fields so no
+    time zone (and no daylight-saving gap) is involved."""
+    c = _c(col)
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (_epoch_days(c) * 86_400_000_000 + F.hour(c).cast("bigint") * 3_600_000_000
+            + F.minute(c).cast("bigint") * 60_000_000 + (seconds * 1_000_000).cast("bigint"))
 
 
 def hour_boundaries(earlier: Column | str, later: Column | str) -> Column:
     """Clock-hour boundaries crossed from ``earlier`` to ``later``: 10:59 to 11:00 is 1, the same
     hour is 0, and a later ``earlier`` gives a negative count."""
-    return F.timestamp_diff("HOUR", hour_floor(earlier), hour_floor(later))
+    return wall_hours(later) - wall_hours(earlier)
 
 
 def lookback_start(watermark: datetime, hours: int) -> datetime:
@@ -34,7 +61,7 @@ def lookback_start(watermark: datetime, hours: int) -> datetime:
 
 def within_lookback(ts: Column | str, watermark: datetime, hours: int) -> Column:
     """Rows whose time lies fewer than ``hours`` clock hours before the watermark, or later."""
-    return _c(ts) >= F.lit(lookback_start(watermark, hours)).cast("timestamp_ntz")
+    return _c(ts) >= wall_clock(lookback_start(watermark, hours))
 
 
 _UNIT_MICROS = {"minutes": 60_000_000, "hours": 3_600_000_000, "days": 86_400_000_000}
@@ -42,7 +69,7 @@ _UNIT_MICROS = {"minutes": 60_000_000, "hours": 3_600_000_000, "days": 86_400_00
 
 def elapsed(start: Column | str, end: Column | str, unit: str = "hours", digits: int | None = None) -> Column:
     """Fractional time from ``start`` to ``end`` in minutes, hours or days, optionally rounded."""
-    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    micros = wall_micros(end) - wall_micros(start)
     value = micros.cast("double") / F.lit(float(_UNIT_MICROS[unit]))
     return F.bround(value, digits) if digits is not None else value
 

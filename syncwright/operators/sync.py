@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.functions.clock import lookback_start
+from syncwright.functions.clock import lookback_start, wall_clock, wall_micros
 from syncwright.functions.text import sanitize_text
 from syncwright.operators.aggregates import key_counts
 from syncwright.operators.relational import anti_join, null_safe_join, q, semi_join, union_all
@@ -119,7 +119,7 @@ def audit_window(audit: DataFrame, watermark: datetime, hours: int, cap: int | N
     lookback is newer than every row outside it. So the lookback runs first, as a range filter
     that reaches the Parquet scan."""
     rows = audit.filter(q("TableName").isNotNull()) if require_table else audit
-    rows = rows.filter(q("dte") >= F.lit(lookback_start(watermark, hours)).cast("timestamp_ntz"))
+    rows = rows.filter(q("dte") >= wall_clock(lookback_start(watermark, hours)))
     return most_recent(rows, "dte", cap, AUDIT_TIE_BREAK)
 
 
@@ -142,7 +142,7 @@ def changed_cases_from_audit(audit: DataFrame, watermark: datetime, hours: int,
 def changed_ids_from_parent(parent: DataFrame, id_col: str, modified: str, watermark: datetime,
                             hours: int) -> DataFrame:
     """Distinct ids of parent rows modified within the lookback; no cap."""
-    start = F.lit(lookback_start(watermark, hours)).cast("timestamp_ntz")
+    start = wall_clock(lookback_start(watermark, hours))
     return (parent.filter(q(modified).isNotNull() & (q(modified) >= start))
             .select(q(id_col)).distinct())
 
@@ -181,7 +181,7 @@ def refresh_mode(as_of: datetime, round_no: int, schemas_equal: Column | None =
     4. ``replace_updated``: ``changes``; 5. ``replace_keys``: ``keys``; 6. otherwise ``skip``.
 
     Age is ``as_of`` minus ``last_update_datetime``; comparisons are strict."""
-    age = F.timestamp_diff("MICROSECOND", q("last_update_datetime"), F.lit(as_of).cast("timestamp_ntz"))
+    age = wall_micros(wall_clock(as_of)) - wall_micros(q("last_update_datetime"))
     too_old = q("last_update_datetime").isNull() | (age > F.lit(rebuild_days * 24 * _HOUR_MICROS))
     stale = age > F.lit(rebuild_hours * _HOUR_MICROS)
     differ = (q("from_rows").isNull() | q("to_rows").isNull() | (q("from_rows") != q("to_rows")))
@@ -194,7 +194,7 @@ def refresh_mode(as_of: datetime, round_no: int, schemas_equal: Column | None =
 
 
 def age_hours(as_of: datetime) -> Column:
-    micros = F.timestamp_diff("MICROSECOND", q("last_update_datetime"), F.lit(as_of).cast("timestamp_ntz"))
+    micros = wall_micros(wall_clock(as_of)) - wall_micros(q("last_update_datetime"))
     return (micros.cast("double") / F.lit(float(_HOUR_MICROS)))
 
 
@@ -225,7 +225,7 @@ def update_registry(registry: DataFrame, updates: DataFrame, as_of: datetime) ->
     out = []
     for c in registry.columns:
         if c == "last_update_datetime":
-            out.append(F.lit(as_of).cast("timestamp_ntz").alias(c))
+            out.append(wall_clock(as_of).alias(c))
         elif c in settable:
             out.append(F.when(q("__u_hit"), q("__u_" + c)).otherwise(q(c)).alias(c))
         else:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from syncwright.functions.clock import hour_floor, wall_clock
 from syncwright.operators.relational import q
 
 
@@ -21,7 +22,7 @@ def newest_cutoff(df: DataFrame, ts: str, n: int):
     """Start of the clock hour from which at least ``n`` rows with a non-null ``ts`` exist, or
     None when the whole input has fewer than ``n`` such rows."""
     hist = (df.filter(q(ts).isNotNull())
-            .groupBy(F.date_trunc("hour", q(ts)).cast("timestamp_ntz").alias("h"))
+            .groupBy(hour_floor(q(ts)).alias("h"))
             .agg(F.count(F.lit(1)).alias("c"))
             .orderBy(F.desc("h"))
             .collect())
@@ -42,7 +43,7 @@ def most_recent(df: DataFrame, ts: str, n: int | None, tie_break: Sequence[str]
         out = df
     else:
         cutoff = newest_cutoff(df, ts, n)
-        pre = df if cutoff is None else df.filter(q(ts) >= F.lit(cutoff))
+        pre = df if cutoff is None else df.filter(q(ts) >= wall_clock(cutoff))
         out = pre.orderBy(*order).limit(n)
     if rank_col:
         # Ranks over the at most n kept rows.

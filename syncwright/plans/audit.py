@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncwright import config
-from syncwright.functions.clock import hour_boundaries, hour_floor, lookback_start
+from syncwright.functions.clock import hour_boundaries, hour_floor, lookback_start, wall_clock
 from syncwright.operators.aggregates import last_copy
 from syncwright.operators.relational import q, sized_broadcast
 from syncwright.operators.sync import (AUDIT_TIE_BREAK, changed_cases_from_audit, changed_ids_from_audit,
@@ -82,8 +82,8 @@ def audit_lookback_rows(audits: DataFrame, watermark: datetime = config.AUDIT_WA
                         hours: int = config.LOOKBACK_HOURS) -> DataFrame:
     """Every audit row fewer than ``hours`` clock-hour boundaries before the watermark (later rows
     included, with negative gaps), with the boundary count ``hour_gap``."""
-    start = F.lit(lookback_start(watermark, hours)).cast("timestamp_ntz")
-    w = F.lit(watermark).cast("timestamp_ntz")
+    start = wall_clock(lookback_start(watermark, hours))
+    w = wall_clock(watermark)
     return (audits.filter(q("dte") >= start)
             .withColumn("hour_gap", hour_boundaries(q("dte"), w)))
 

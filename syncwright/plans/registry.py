@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright import config
+from syncwright.functions.clock import wall_clock
 from syncwright.operators.aggregates import copy_log_totals, last_copy
 from syncwright.operators.relational import q, sized_broadcast, union_all
 from syncwright.operators.sync import classify_refresh, out_of_sync, refresh_mode, update_registry
@@ -98,7 +99,7 @@ def registry_after_full_refresh(registry: DataFrame, source: DataFrame, from_tab
     updates = (registry.filter(q("from_table") == from_table)
                .select("from_schema", "from_table", F.lit(rows).cast("bigint").alias("from_rows"),
                        F.lit(rows).cast("bigint").alias("to_rows"),
-                       F.lit(as_of).cast("timestamp_ntz").alias("copy_start_datetime")))
+                       wall_clock(as_of).alias("copy_start_datetime")))
     return update_registry(registry, updates, as_of)
 
 

@@ -72,3 +72,25 @@ def test_type_label(spark):
                                 ("int", None, 10, 0)], "t string, l int, p int, s int")
     assert [r[0] for r in df.select(type_label("t", "l", "p", "s")).collect()] == [
         "NVARCHAR(255)", "NVARCHAR(MAX)", "DECIMAL(10,0)", "INT"]
+
+
+def test_clock_functions_ignore_the_session_time_zone(spark):
+    from syncwright.functions import hour_floor, wall_clock
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    # A zone with a half-hour offset and a daylight-saving gap on this date.
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Adelaide")
+    try:
+        df = spark.createDataFrame([(datetime(2021, 10, 3, 2, 45),)], "t timestamp_ntz")
+        row = df.select(hour_floor("t").alias("h"), (F.col("t") >= wall_clock(datetime(2021, 10, 3, 2, 45))).alias("ge"),
+                        hour_boundaries(wall_clock(datetime(2021, 10, 3, 1, 59)), "t").alias("g")).first()
+        assert row["h"] == datetime(2021, 10, 3, 2, 0) and row["ge"] is True and row["g"] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_elapsed_and_fractions(spark):
+    from syncwright.functions import elapsed
+    df = spark.createDataFrame([(datetime(2021, 12, 31, 18, 0, 0, 500000), datetime(2022, 1, 1, 0, 0))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    row = df.select(elapsed("a", "b", "hours").alias("h"), elapsed("a", "b", "minutes", 1).alias("m")).first()
+    assert abs(row["h"] - (6 - 0.5 / 3600)) < 1e-12 and row["m"] == 360.0
