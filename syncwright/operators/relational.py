@@ -96,24 +96,30 @@ def natural_join(a: DataFrame, b: DataFrame, how: str = "left") -> DataFrame:
     return null_safe_join(a, b, shared, how)
 
 
+def _keys_of(b: DataFrame, on: Sequence[str]) -> DataFrame:
+    # Existence is all a semi or anti join needs: distinct keys, combined map-side, so repeated
+    # keys on this side never pile up in one task.
+    return b.select([q(k) for k in on]).distinct()
+
+
 def anti_join(a: DataFrame, b: DataFrame, on: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Rows of ``a`` with no match in ``b``."""
     if null_safe:
-        return null_safe_join(a, b.select([q(k) for k in on]), on, "left_anti")
-    return a.join(b.select([q(k) for k in on]), list(on), "left_anti")
+        return null_safe_join(a, _keys_of(b, on), on, "left_anti")
+    return a.join(_keys_of(b, on), list(on), "left_anti")
 
 
 def semi_join(a: DataFrame, b: DataFrame, on: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Rows of ``a`` with a match in ``b``; never multiplies ``a``'s rows."""
     if null_safe:
-        return null_safe_join(a, b.select([q(k) for k in on]), on, "left_semi")
-    return a.join(b.select([q(k) for k in on]), list(on), "left_semi")
+        return null_safe_join(a, _keys_of(b, on), on, "left_semi")
+    return a.join(_keys_of(b, on), list(on), "left_semi")
 
 
 def restrict_to_ids(df: DataFrame, col: str, ids: DataFrame, id_col: str | None = None) -> DataFrame:
     """``WHERE col IN (ids)``: a semi join, so null never matches and no row is repeated."""
     id_col = id_col or ids.columns[0]
-    return df.join(ids.select(q(id_col).alias("__id")), q(col) == q("__id"), "left_semi")
+    return df.join(ids.select(q(id_col).alias("__id")).distinct(), q(col) == q("__id"), "left_semi")
 
 
 def restrict_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -18,6 +18,9 @@ def symmetric_difference(source: DataFrame, target: DataFrame, side_col: str = "
     ``source`` or ``target``. Every copy of an unmatched repeated row appears; a row matched by
     any copy on the other side does not."""
     cols = source.columns
-    only_source = null_safe_join(source, target, cols, "left_anti").withColumn(side_col, F.lit("source"))
-    only_target = null_safe_join(target.select(cols), source, cols, "left_anti").withColumn(side_col, F.lit("target"))
+    # The matching side only needs each distinct row once; repeated copies collapse map-side.
+    only_source = (null_safe_join(source, target.select(cols).distinct(), cols, "left_anti")
+                   .withColumn(side_col, F.lit("source")))
+    only_target = (null_safe_join(target.select(cols), source.distinct(), cols, "left_anti")
+                   .withColumn(side_col, F.lit("target")))
     return only_source.unionByName(only_target)
