@@ -30,18 +30,24 @@ def full_refresh(source: DataFrame) -> DataFrame:
     return sanitize_text(source)
 
 
-def key_diff(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values whose row counts differ between source and target (null keys are one value),
-    with ``source_count``, ``target_count`` (0 when absent) and the ``action`` each needs:
-    ``delete`` (gone from the source), ``load`` (new) or ``reload``."""
+def key_count_pairs(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key value of either side with its row counts ``source_count`` and ``target_count``
+    (0 when absent); null keys are one value. Counts are combined map-side, so a hot key is one
+    row before the join."""
     keys = list(keys)
     s = key_counts(source, keys, "source_count")
     t = key_counts(target, keys, "target_count")
     joined = null_safe_join(s, t, keys, "full")
     sc = F.coalesce(q("source_count"), F.lit(0)).cast("bigint")
     tc = F.coalesce(q("target_count"), F.lit(0)).cast("bigint")
-    return (joined.select(*[q(k) for k in keys], sc.alias("source_count"), tc.alias("target_count"))
-            .filter(q("source_count") != q("target_count"))
+    return joined.select(*[q(k) for k in keys], sc.alias("source_count"), tc.alias("target_count"))
+
+
+def key_diff(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values whose row counts differ between source and target (null keys are one value),
+    with ``source_count``, ``target_count`` (0 when absent) and the ``action`` each needs:
+    ``delete`` (gone from the source), ``load`` (new) or ``reload``."""
+    return (key_count_pairs(source, target, keys).filter(q("source_count") != q("target_count"))
             .withColumn("action", F.when(q("source_count") == 0, "delete")
                         .when(q("target_count") == 0, "load").otherwise("reload")))
 
@@ -69,9 +75,16 @@ class SyncPlan:
             self.shared.unpersist()
 
     def counts(self) -> tuple[int, int]:
-        row = self.counts_df.collect()[0]
+        row = self.totals()
         return int(row["deleted"] or 0), int(row["loaded"] or 0)
 
+    def totals(self) -> dict:
+        """``deleted`` and ``loaded``, plus ``source_rows`` and ``target_rows`` (of the current
+        target) when the plan computes them in the same pass."""
+        if not hasattr(self, "_totals"):
+            self._totals = self.counts_df.collect()[0].asDict()
+        return self._totals
+
 
 def delete_keys(target: DataFrame, keys: DataFrame, on: Sequence[str]) -> SyncPlan:
     """Remove every target row whose key (null matching null) is listed in ``keys``; the plan
@@ -85,13 +98,18 @@ def sync_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> S
     """Keyed sync: for each key value compare row counts; equal counts keep the target's rows,
     different counts replace them with the source's (possibly none). Null matches null."""
     keys = list(keys)
-    diff = key_diff(source, target, keys)
-    changed = diff.select(*[q(k) for k in keys])
+    pairs = key_count_pairs(source, target, keys)
+    differ = q("source_count") != q("target_count")
+    changed = pairs.filter(differ).select(*[q(k) for k in keys])
     kept = anti_join(target, changed, keys)
     loaded = semi_join(source, changed, keys)
-    counts = diff.agg(F.coalesce(F.sum("target_count"), F.lit(0)).cast("bigint").alias("deleted"),
-                      F.coalesce(F.sum("source_count"), F.lit(0)).cast("bigint").alias("loaded"))
-    return SyncPlan(kept.unionByName(loaded), counts, diff)
+
+    def total(col, cond=None):
+        v = q(col) if cond is None else F.when(cond, q(col))
+        return F.coalesce(F.sum(v), F.lit(0)).cast("bigint")
+    counts = pairs.agg(total("target_count", differ).alias("deleted"), total("source_count", differ).alias("loaded"),
+                       total("source_count").alias("source_rows"), total("target_count").alias("target_rows"))
+    return SyncPlan(kept.unionByName(loaded), counts, pairs)
 
 
 def sync_by_changes(source: DataFrame, target: DataFrame, id_col: str, ids: DataFrame) -> SyncPlan:

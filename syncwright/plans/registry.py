@@ -109,7 +109,8 @@ def update_registry_job(spark: SparkSession, source_dir: str, as_of: datetime =
     and return it."""
     t = load(spark, source_dir, ["table_registry", "tox_results"])
     wh = Warehouse(spark, warehouse or fresh_folder(spark, "registry"))
-    wh.replace("table_registry", registry_after_full_refresh(t["table_registry"], t["tox_results"], "ToxResults", as_of))
+    wh.replace("table_registry", registry_after_full_refresh(t["table_registry"], t["tox_results"], "ToxResults", as_of),
+               count=False)
     return wh.read("table_registry")
 
 
@@ -141,7 +142,7 @@ def refresh_registry_counts_job(spark: SparkSession, source_dir: str, as_of: dat
     registry = read_table(spark, source_dir, "table_registry")
     sources = {name: read_table(spark, source_dir, table) for name, table in SOURCE_TABLE_NAMES.items()}
     wh = Warehouse(spark, warehouse or fresh_folder(spark, "registry"))
-    wh.replace("table_registry", refresh_registry_counts(registry, sources, as_of))
+    wh.replace("table_registry", refresh_registry_counts(registry, sources, as_of), count=False)
     return wh.read("table_registry")
 
 

@@ -54,12 +54,13 @@ def stage_full_refresh(wh: Warehouse, table: str, source: DataFrame) -> tuple[St
     row count, the rows the commit will log as deleted."""
     current = wh.read(table)
     previous_rows = current.count() if current is not None else 0
-    return wh.stage(table, full_refresh(source)), previous_rows
+    # Cleaning keeps every row, so the new version has the source's row count.
+    return wh.stage(table, full_refresh(source), rows=source.count()), previous_rows
 
 
 def commit_full_refresh(wh: Warehouse, staged: StagedVersion, previous_rows: int, as_of: datetime) -> TableOutcome:
     wh.commit(staged, _log_entries(staged.table, previous_rows, staged.rows, as_of))
-    return TableOutcome(staged.table, "full", previous_rows, staged.rows, staged.rows)
+    return TableOutcome(staged.table, "full", previous_rows, staged.rows, staged.rows, staged.rows)
 
 
 def full_refresh_table(wh: Warehouse, table: str, source: DataFrame, as_of: datetime) -> TableOutcome:
@@ -73,10 +74,13 @@ def _apply(wh: Warehouse, table: str, plan: SyncPlan, mode: str, as_of: datetime
     # The counts and the new contents share the key comparison; keep it on the executors
     # (memory, spilling to disk) for both instead of computing it twice.
     with plan.persisted():
-        deleted, loaded = plan.counts()  # read against the current version, before it is replaced
-        staged = wh.stage(table, plan.target)
+        totals = plan.totals()  # read against the current version, before it is replaced
+        deleted, loaded = int(totals["deleted"]), int(totals["loaded"])
+        known = totals.get("target_rows")
+        rows = known - deleted + loaded if known is not None else None
+        staged = wh.stage(table, plan.target, rows=rows)
     wh.commit(staged, _log_entries(table, deleted, loaded, as_of), markers=markers)
-    return TableOutcome(table, mode, deleted, loaded, staged.rows)
+    return TableOutcome(table, mode, deleted, loaded, staged.rows, totals.get("source_rows"))
 
 
 def key_sync_table(wh: Warehouse, table: str, source: DataFrame, keys: Sequence[str], as_of: datetime) -> TableOutcome:
@@ -106,17 +110,18 @@ def record_round(wh: Warehouse, outcomes: Sequence[TableOutcome], as_of: datetim
     updates = spark.createDataFrame(rows, "from_schema string, from_table string, from_rows bigint, "
                                           "to_rows bigint, copy_start_datetime timestamp_ntz")
     registry = update_registry(wh.read(REGISTRY), updates, as_of)
-    wh.replace(REGISTRY, registry)
+    wh.replace(REGISTRY, registry, count=False)
 
 
 def _single_table_job(spark: SparkSession, source_dir: str, table: str, name: str, run, as_of: datetime,
                       warehouse: str | None) -> DataFrame:
     wh = Warehouse(spark, warehouse or fresh_folder(spark, "warehouse"))
     if not wh.exists(REGISTRY):
-        wh.replace(REGISTRY, read_table(spark, source_dir, "table_registry"))
+        wh.replace(REGISTRY, read_table(spark, source_dir, "table_registry"), count=False)
     source = read_table(spark, source_dir, table)
     outcome = run(wh, name, source)
-    outcome.source_rows = source.count()
+    if outcome.source_rows is None:
+        outcome.source_rows = source.count()
     record_round(wh, [outcome], as_of, {name: _registry_key(wh, name)})
     return wh.read(name)
 
@@ -219,7 +224,8 @@ def sync_tables(spark: SparkSession, wh: Warehouse, sources: Mapping[str, DataFr
             else:
                 t = wh.read(name)
                 out = TableOutcome(name, "skip", 0, 0, t.count() if t is not None else 0)
-            out.source_rows = source.count()
+            if out.source_rows is None:
+                out.source_rows = source.count()
             return out
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -246,7 +252,7 @@ def sync_all_tables_job(spark: SparkSession, source_dir: str, as_of: datetime =
     wh = Warehouse(spark, warehouse or fresh_folder(spark, "warehouse"))
     t = load(spark, source_dir, ["table_registry", "copy_log", "audits"])
     if not wh.exists(REGISTRY):
-        wh.replace(REGISTRY, t["table_registry"])
+        wh.replace(REGISTRY, t["table_registry"], count=False)
         wh.import_copy_log(t["copy_log"])
     sources = {name: read_table(spark, source_dir, table) for name, table in SOURCE_TABLE_NAMES.items()}
     return sync_tables(spark, wh, sources, t["audits"], as_of)

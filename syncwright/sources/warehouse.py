@@ -48,7 +48,7 @@ class StagedVersion:
     """A written but not yet committed table version."""
     table: str
     folder: str
-    rows: int
+    rows: int | None
 
 
 class Warehouse:
@@ -103,11 +103,14 @@ class Warehouse:
             return None
         return self.spark.createDataFrame([], schema)
 
-    def stage(self, table: str, df: DataFrame) -> StagedVersion:
-        """Write ``df`` as a new, uncommitted version of ``table``."""
+    def stage(self, table: str, df: DataFrame, rows: int | None = None, count: bool = True) -> StagedVersion:
+        """Write ``df`` as a new, uncommitted version of ``table``. Its row count is ``rows`` when
+        the caller knows it, else read back from the written files (Parquet footers) unless
+        ``count`` is false."""
         folder = f"{self.root}/data/{table}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
-        rows = self.spark.read.parquet(folder).count()
+        if rows is None and count:
+            rows = self.spark.read.parquet(folder).count()
         return StagedVersion(table, folder, rows)
 
     def commit(self, staged: StagedVersion | None, copy_entries: list[tuple] = (),
@@ -141,9 +144,9 @@ class Warehouse:
         self._own.pop(table, None)
         self._dropped.add(table)
 
-    def replace(self, table: str, df: DataFrame, copy_entries: list[tuple] = ()) -> StagedVersion:
+    def replace(self, table: str, df: DataFrame, copy_entries: list[tuple] = (), count: bool = True) -> StagedVersion:
         """Write and commit a new version in one step."""
-        staged = self.stage(table, df)
+        staged = self.stage(table, df, count=count)
         self.commit(staged, copy_entries)
         return staged
 
