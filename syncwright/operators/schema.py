@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.functions.labels import spark_type_label
+from syncwright.functions.labels import spark_type_label, type_label
 from syncwright.operators.relational import q
 
 CATALOG_DDL = "table_name STRING, column_name STRING, column_type STRING, is_key BOOLEAN, ordinal INT"
@@ -25,6 +25,24 @@ def column_catalog(spark: SparkSession, tables: Mapping[str, DataFrame],
     return spark.createDataFrame(rows, CATALOG_DDL)
 
 
+def database_column_catalog(columns: DataFrame, key_usage: DataFrame) -> DataFrame:
+    """Catalog of a database from its information-schema views: ``columns`` shaped like
+    ``INFORMATION_SCHEMA.COLUMNS`` (TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME, DATA_TYPE,
+    CHARACTER_MAXIMUM_LENGTH, NUMERIC_PRECISION, NUMERIC_SCALE, ORDINAL_POSITION) and
+    ``key_usage`` like ``KEY_COLUMN_USAGE`` (TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME). Type labels
+    read ``NVARCHAR(255)``, ``NVARCHAR(MAX)`` or ``DECIMAL(p,s)``; a column is a key when it
+    takes part in any key constraint."""
+    keys = (key_usage.select(F.col("TABLE_SCHEMA").alias("__s"), F.col("TABLE_NAME").alias("__t"),
+                             F.col("COLUMN_NAME").alias("__c")).distinct().withColumn("__key", F.lit(True)))
+    cond = ((F.col("TABLE_SCHEMA") == F.col("__s")) & (F.col("TABLE_NAME") == F.col("__t"))
+            & (F.col("COLUMN_NAME") == F.col("__c")))
+    j = columns.join(keys, cond, "left")
+    return j.select(
+        F.concat_ws(".", "TABLE_SCHEMA", "TABLE_NAME").alias("table_name"), F.col("COLUMN_NAME").alias("column_name"),
+        type_label("DATA_TYPE", "CHARACTER_MAXIMUM_LENGTH", "NUMERIC_PRECISION", "NUMERIC_SCALE").alias("column_type"),
+        F.coalesce(F.col("__key"), F.lit(False)).alias("is_key"), F.col("ORDINAL_POSITION").cast("int").alias("ordinal"))
+
+
 def declared_catalog(spark: SparkSession, declared: Mapping[str, str | Sequence[tuple]]) -> DataFrame:
     """Catalog of declared schemas: ``{table: [(column, type, length), ...]}``."""
     rows = [(t, c, ty.upper(), ln, i + 1) for t, cols in declared.items() for i, (c, ty, ln) in enumerate(cols)]

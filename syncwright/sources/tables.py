@@ -123,3 +123,10 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
                   .option("numPartitions", num_partitions))
     return reader.load()
+
+
+def read_information_schema(spark: SparkSession, url: str, properties: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """The database's ``INFORMATION_SCHEMA.COLUMNS`` and ``KEY_COLUMN_USAGE`` views over JDBC,
+    for building its column catalog."""
+    return (read_jdbc(spark, url, "INFORMATION_SCHEMA.COLUMNS", properties),
+            read_jdbc(spark, url, "INFORMATION_SCHEMA.KEY_COLUMN_USAGE", properties))

@@ -133,3 +133,19 @@ def test_enrich_chains_left_joins(spark):
     out = enrich(base, [(dec, "DecedentId", "Id", {"GenderId": "GenderId"}),
                         (items, "GenderId", "Id", {"Description": "Gender"})])
     assert sorted(rows_of(out.select("Id", "Gender")), key=str) == [(1, "Female"), (2, None)]
+
+
+def test_database_column_catalog_labels_and_keys(spark):
+    from syncwright.operators.schema import database_column_catalog
+    cols = spark.createDataFrame([
+        ("dbo", "Cases", "Id", "int", None, 10, 0, 1), ("dbo", "Cases", "CaseNum", "nvarchar", 255, None, None, 2),
+        ("dbo", "Cases", "Notes", "nvarchar", -1, None, None, 3), ("dbo", "Cases", "Weight", "decimal", None, 10, 0, 4),
+        ("dbo", "Items", "Id", "int", None, 10, 0, 1)],
+        "TABLE_SCHEMA string, TABLE_NAME string, COLUMN_NAME string, DATA_TYPE string, CHARACTER_MAXIMUM_LENGTH int, "
+        "NUMERIC_PRECISION int, NUMERIC_SCALE int, ORDINAL_POSITION int")
+    keys = spark.createDataFrame([("dbo", "Cases", "Id"), ("dbo", "Cases", "Id")],
+                                 "TABLE_SCHEMA string, TABLE_NAME string, COLUMN_NAME string")
+    got = sorted(rows_of(database_column_catalog(cols, keys)))
+    assert got == [("dbo.Cases", "CaseNum", "NVARCHAR(255)", False, 2), ("dbo.Cases", "Id", "INT", True, 1),
+                   ("dbo.Cases", "Notes", "NVARCHAR(MAX)", False, 3), ("dbo.Cases", "Weight", "DECIMAL(10,0)", False, 4),
+                   ("dbo.Items", "Id", "INT", False, 1)]
