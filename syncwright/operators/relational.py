@@ -63,13 +63,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, left_cols: Sequence[str],
-                        right_cols: Sequence[str] | None = None) -> Column:
-    right_cols = list(right_cols or left_cols)
-    conds = [left[f"`{a}`"].eqNullSafe(right[f"`{b}`"]) for a, b in zip(left_cols, right_cols)]
-    return reduce(lambda x, y: x & y, conds)
-
-
 def _rename_all(df: DataFrame, prefix: str) -> DataFrame:
     return df.select([q(c).alias(prefix + c) for c in df.columns])
 
