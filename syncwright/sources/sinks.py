@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-INDEX_SCHEMA = "snapshot_date DATE, run STRING, rows BIGINT, seq BIGINT"
+INDEX_SCHEMA = "key STRING, run STRING, rows BIGINT, seq BIGINT"
 
 
 def append_rows(df: DataFrame, target: str, fmt: str = "parquet", batch_size: int = 10_000,
@@ -39,33 +39,23 @@ def create_table(spark: SparkSession, target: str, spec: list[tuple[str, str]],
     return spark.read.format(fmt).load(target)
 
 
-def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], dest: str) -> DataFrame:
-    """Write each extract to ``dest/<name>`` as UTF-8 comma-separated text with one header row,
-    replacing any earlier edition of that name. Nulls are empty fields; fields holding a comma,
-    quote or line break are quoted. Returns ``(extract, rows_written)``, counted from the files
-    written."""
-    results = []
-    for name, df in extracts.items():
-        path = f"{dest.rstrip('/')}/{name}"
-        (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-         .option("nullValue", "").option("quoteAll", False).option("escape", '"').csv(path))
-        written = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                   .csv(path).count())
-        results.append((name, written))
-    return spark.createDataFrame(results, "extract string, rows_written bigint")
-
+class KeyedRuns:
+    """Complete sets of rows kept per key value (a snapshot date, a stream batch id, an extract
+    name).
 
-class SnapshotStore:
-    """Dated snapshots of a report, one complete set of rows per date.
-
-    Each write goes to its own folder ``data/snapshot_date=<d>/run=<id>``; an index row appended
-    afterwards makes it that date's snapshot. A date's rows are therefore replaced as a whole, a
-    stopped write leaves the date's previous rows in force, and an empty result is still a
-    recorded snapshot."""
+    Each write goes whole to a new folder ``data/<key>=<value>/run=<id>``; an index entry
+    appended afterwards makes it that key's current rows. So a key's rows are replaced as a
+    whole, a stopped write leaves the previous rows in force, an empty result is still recorded,
+    and nothing earlier is ever deleted."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str, key_type: str, fmt: str = "parquet",
+                 options: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
+        self.key_type = key_type
+        self.fmt = fmt
+        self.options = options or {}
 
     def _index(self) -> DataFrame | None:
         try:
@@ -73,64 +63,140 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
-    def write(self, df: DataFrame, as_of: date) -> int:
-        run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.root}/data/snapshot_date={as_of.isoformat()}/run={run}"
-        df.drop("snapshot_date").write.mode("errorifexists").parquet(folder)
-        rows = self.spark.read.parquet(folder).count()
+    def _value(self, text: str):
+        if self.key_type == "date":
+            return date.fromisoformat(text)
+        if self.key_type == "bigint":
+            return int(text)
+        return text
+
+    def folder(self, value, run: str) -> str:
+        text = value.isoformat() if isinstance(value, date) else str(value)
+        return f"{self.root}/data/{self.key}={text}/run={run}"
+
+    def _append_index(self, entries: list[tuple]) -> None:
         seq = time.time_ns()
-        entry = self.spark.createDataFrame([(as_of, run, rows, seq)], INDEX_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/index/{seq:020d}")
+        rows = [(v.isoformat() if isinstance(v, date) else str(v), run, n, seq) for v, run, n in entries]
+        (self.spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self.root}/index/{seq:020d}"))
+
+    def _writer(self, df: DataFrame):
+        w = df.write.mode("errorifexists").format(self.fmt)
+        for k, v in self.options.items():
+            w = w.option(k, v)
+        return w
+
+    def count(self, path: str) -> int:
+        reader = self.spark.read.format(self.fmt)
+        for k, v in self.options.items():
+            reader = reader.option(k, v)
+        if self.fmt == "csv":
+            reader = reader.option("multiLine", True)
+        return reader.load(path).count()
+
+    def write(self, df: DataFrame, value) -> int:
+        """Make ``df`` the rows of ``value``; returns the rows written (read back from the files)."""
+        run = _run_id()
+        path = self.folder(value, run)
+        self._writer(df.drop(self.key)).save(path)
+        rows = self.count(path)
+        self._append_index([(value, run, rows)])
         return rows
 
-    def write_many(self, df: DataFrame, dates: list[date]) -> None:
-        """Rewrite several dates at once from ``df`` (which has ``snapshot_date``): one job writes
-        every date's new folder, then one index append switches all of them together. A listed
-        date without rows becomes an empty snapshot."""
-        run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+    def write_many(self, df: DataFrame, values: list) -> None:
+        """Replace several keys at once from ``df`` (which has the key column): one job writes
+        every key's new folder, then one index entry switches all of them together. A listed key
+        without rows gets an empty set."""
+        run = _run_id()
         data = f"{self.root}/data"
-        df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("snapshot_date", "run").parquet(data)
+        df.withColumn("run", F.lit(run)).write.mode("append").partitionBy(self.key, "run").format(self.fmt).save(data)
         try:
-            written = (self.spark.read.parquet(data).filter(F.col("run") == run)
-                       .groupBy(F.col("snapshot_date").cast("date").alias("d")).count().collect())
+            written = (self.spark.read.format(self.fmt).load(data).filter(F.col("run") == run)
+                       .groupBy(F.col(self.key).cast(self.key_type).alias("v")).count().collect())
         except AnalysisException:
             written = []
-        counts = {r["d"]: r["count"] for r in written}
-        empty = df.drop("snapshot_date").limit(0)
-        for d in dates:
-            if d not in counts:
-                empty.write.mode("errorifexists").parquet(f"{data}/snapshot_date={d.isoformat()}/run={run}")
-        seq = time.time_ns()
-        entries = [(d, run, int(counts.get(d, 0)), seq) for d in dates]
-        (self.spark.createDataFrame(entries, INDEX_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.root}/index/{seq:020d}"))
-
-    def _current_runs(self) -> list:
+        counts = {r["v"]: r["count"] for r in written}
+        empty = df.drop(self.key).limit(0)
+        for v in values:
+            if v not in counts:
+                self._writer(empty).save(self.folder(v, run))
+        self._append_index([(v, run, int(counts.get(v, 0))) for v in values])
+
+    def current(self) -> dict:
+        """The current run of every key."""
         index = self._index()
         if index is None:
-            return []
-        latest = index.groupBy("snapshot_date").agg(F.max(F.struct("seq", "run")).alias("m"))
-        return latest.select("snapshot_date", F.col("m.run").alias("run")).collect()
+            return {}
+        latest = index.groupBy("key").agg(F.max(F.struct("seq", "run")).alias("m"))
+        return {self._value(r["key"]): r["run"] for r in latest.select("key", F.col("m.run").alias("run")).collect()}
+
+    def values(self) -> list:
+        return sorted(self.current())
+
+    def path(self, value) -> str:
+        return self.folder(value, self.current()[value])
+
+    def read(self, value) -> DataFrame:
+        return (self.spark.read.format(self.fmt).load(self.path(value))
+                .withColumn(self.key, F.lit(value.isoformat() if isinstance(value, date) else value).cast(self.key_type)))
+
+    def read_all(self) -> DataFrame | None:
+        runs = self.current()
+        if not runs:
+            return None
+        paths = [self.folder(v, r) for v, r in runs.items()]
+        df = self.spark.read.format(self.fmt).option("basePath", f"{self.root}/data").load(paths)
+        return df.withColumn(self.key, F.col(self.key).cast(self.key_type)).drop("run")
+
+
+def _run_id() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+
+
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "nullValue": "", "escape": '"'}
+
+
+def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], dest: str) -> DataFrame:
+    """Publish each extract as UTF-8 comma-separated text with one header row under
+    ``dest/extract=<name>/run=<id>``; an index entry then makes it that extract's current
+    edition, replacing the previous one as a whole (earlier files are left in place, never
+    deleted). Nulls are empty fields; fields holding a comma, quote or line break are quoted.
+    Returns ``(extract, rows_written)``, counted from the files written; ``current_edition``
+    gives each extract's folder."""
+    store = KeyedRuns(spark, dest, "extract", "string", "csv", CSV_OPTIONS)
+    results = [(name, store.write(df, name)) for name, df in extracts.items()]
+    return spark.createDataFrame(results, "extract string, rows_written bigint")
+
+
+def current_edition(spark: SparkSession, dest: str, name: str) -> str:
+    """Folder of an extract's current published edition."""
+    return KeyedRuns(spark, dest, "extract", "string", "csv", CSV_OPTIONS).path(name)
+
+
+class SnapshotStore:
+    """Dated snapshots of a report, one complete set of rows per date (see ``KeyedRuns``)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.runs = KeyedRuns(spark, root, "snapshot_date", "date")
+
+    def write(self, df: DataFrame, as_of: date) -> int:
+        return self.runs.write(df, as_of)
+
+    def write_many(self, df: DataFrame, dates: list[date]) -> None:
+        self.runs.write_many(df, dates)
 
     def dates(self) -> list[date]:
-        return sorted(r["snapshot_date"] for r in self._current_runs())
+        return self.runs.values()
 
     def latest_before(self, as_of: date) -> date | None:
         earlier = [d for d in self.dates() if d < as_of]
         return max(earlier) if earlier else None
 
     def read(self, snapshot_date: date) -> DataFrame:
-        run = {r["snapshot_date"]: r["run"] for r in self._current_runs()}[snapshot_date]
-        return (self.spark.read.parquet(f"{self.root}/data/snapshot_date={snapshot_date.isoformat()}/run={run}")
-                .withColumn("snapshot_date", F.lit(snapshot_date).cast("date")))
+        return self.runs.read(snapshot_date)
 
     def read_all(self) -> DataFrame | None:
-        runs = self._current_runs()
-        if not runs:
-            return None
-        paths = [f"{self.root}/data/snapshot_date={r['snapshot_date'].isoformat()}/run={r['run']}" for r in runs]
-        df = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
-        return df.withColumn("snapshot_date", F.col("snapshot_date").cast("date")).drop("run")
+        return self.runs.read_all()
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str, as_of: date) -> int:

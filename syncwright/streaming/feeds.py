@@ -6,8 +6,8 @@ batch read returns. ``run_until_caught_up`` drains what is available and stops,
 scheduled run uses them; the same queries run continuously with a processing-time trigger.
 
 * Per-record change counts keep one state row per audited record, so they are not held in a
-  state store: each micro-batch appends its own partial counts under its batch id (a replayed
-  batch overwrites the same folder) and the result combines the partials.
+  state store: each micro-batch writes its own partial counts under its batch id (a replayed
+  batch writes a new run that replaces the old one) and the result combines the partials.
 * Hourly counts and copy watermarks have a bounded key space (tables x hours, tables) and use
   Spark's stateful aggregation in update mode; each batch's updated keys replace their rows in a
   versioned result table. Nothing is dropped for lateness: there is no watermark, because rows
@@ -31,6 +31,7 @@ from syncwright.functions.text import contains_all
 from syncwright.operators.relational import q
 from syncwright.plans.replication import change_sync_table
 from syncwright.session import fresh_folder
+from syncwright.sources.sinks import KeyedRuns
 from syncwright.sources.tables import declared_schema
 from syncwright.sources.warehouse import Warehouse
 
@@ -66,13 +67,14 @@ def upsert_by_key(wh: Warehouse, table: str, batch: DataFrame, keys: list[str],
 def change_capture(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
     """Per audited record (TableName, TableId): changes, first and last change, from the audit
     feed as a stream. Returns the result after catching up."""
-    partials = f"{state_root}/partials"
+    partials = KeyedRuns(spark, f"{state_root}/partials", "batch_id", "bigint")
     audits = read_stream(spark, source_dir, "audits").filter(q("TableId").isNotNull())
 
     def write_partial(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("TableName", "TableId")
-         .agg(F.count(F.lit(1)).alias("changes"), F.min("dte").alias("first_change"), F.max("dte").alias("last_change"))
-         .write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}"))
+        # A replayed batch writes a new run for the same batch id, which replaces the old one.
+        partials.write(batch.groupBy("TableName", "TableId")
+                       .agg(F.count(F.lit(1)).alias("changes"), F.min("dte").alias("first_change"),
+                            F.max("dte").alias("last_change")), batch_id)
 
     query = (audits.writeStream.foreachBatch(write_partial)
              .option("checkpointLocation", f"{state_root}/checkpoint").trigger(availableNow=True).start())
@@ -80,8 +82,12 @@ def change_capture(spark: SparkSession, source_dir: str, state_root: str) -> Dat
     return change_capture_result(spark, partials)
 
 
-def change_capture_result(spark: SparkSession, partials: str) -> DataFrame:
-    return (spark.read.parquet(partials).groupBy("TableName", "TableId")
+def change_capture_result(spark: SparkSession, partials: KeyedRuns) -> DataFrame:
+    rows = partials.read_all()
+    if rows is None:
+        return spark.createDataFrame([], "TableName STRING, TableId BIGINT, changes BIGINT, "
+                                         "first_change TIMESTAMP_NTZ, last_change TIMESTAMP_NTZ")
+    return (rows.groupBy("TableName", "TableId")
             .agg(F.sum("changes").cast("bigint").alias("changes"), F.min("first_change").alias("first_change"),
                  F.max("last_change").alias("last_change")))
 

@@ -44,7 +44,8 @@ def test_publish_extracts_round_trip(spark, scratch):
     out = publish_extracts(spark, {"e": df}, scratch)
     publish_extracts(spark, {"e": df}, scratch)
     assert [tuple(r) for r in out.collect()] == [("e", 2)]
-    files = glob.glob(f"{scratch}/e/*.csv")
+    from syncwright.sources.sinks import current_edition
+    files = glob.glob(current_edition(spark, scratch, "e").replace("file:", "") + "/*.csv")
     rows = [r for f in files for r in csv.reader(open(f, encoding="utf-8", newline=""))]
     assert rows.count(["x", "y", "n"]) == len([f for f in files if open(f).read()])
     body = [r for r in rows if r != ["x", "y", "n"]]
