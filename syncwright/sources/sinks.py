@@ -94,12 +94,13 @@ class KeyedRuns:
             reader = reader.option("multiLine", True)
         return reader.load(path).count()
 
-    def write(self, df: DataFrame, value) -> int:
-        """Make ``df`` the rows of ``value``; returns the rows written (read back from the files)."""
+    def write(self, df: DataFrame, value, count: bool = True) -> int | None:
+        """Make ``df`` the rows of ``value``; returns the rows written, read back from the files
+        (None without ``count``)."""
         run = _run_id()
         path = self.folder(value, run)
         self._writer(df.drop(self.key)).save(path)
-        rows = self.count(path)
+        rows = self.count(path) if count else None
         self._append_index([(value, run, rows)])
         return rows
 

@@ -74,7 +74,7 @@ def change_capture(spark: SparkSession, source_dir: str, state_root: str) -> Dat
         # A replayed batch writes a new run for the same batch id, which replaces the old one.
         partials.write(batch.groupBy("TableName", "TableId")
                        .agg(F.count(F.lit(1)).alias("changes"), F.min("dte").alias("first_change"),
-                            F.max("dte").alias("last_change")), batch_id)
+                            F.max("dte").alias("last_change")), batch_id, count=False)
 
     query = (audits.writeStream.foreachBatch(write_partial)
              .option("checkpointLocation", f"{state_root}/checkpoint").trigger(availableNow=True).start())
