@@ -4,7 +4,6 @@ of the raw case-database files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from syncwright.functions.labels import spark_type_label
