@@ -149,7 +149,7 @@ CLEAN_SQL = "replace(replace(replace(replace({c}, chr(13), ';'), chr(10), ';'),
 
 
 def cleaned_select_sql(table: str, columns: Sequence[tuple[str, str]]) -> str:
-    """Reference SQL of a full refresh: the table with every string column cleaned."""
+    """SQL giving a full refresh's result, for checking it: the table with every string column cleaned."""
     cols = ", ".join(CLEAN_SQL.format(c=f'"{n}"') + f' AS "{n}"' if t == "string" else f'"{n}"' for n, t in columns)
     return f"SELECT {cols} FROM {table}"
 

@@ -1,4 +1,4 @@
-"""Each job compared with its reference SQL run by DuckDB over the same files, on the sf0.01
+"""Each job compared with its check SQL run by DuckDB over the same files, on the sf0.01
 tables and on the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
@@ -57,7 +57,7 @@ IDS = [job.__name__ for job, _ in JOBS]
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=IDS)
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_check_sql(spark, sf01, job, sql):
     assert_matches_sql(job(spark, sf01), duck_for(sf01), sql)
 
 
@@ -66,5 +66,5 @@ ODD_JOBS = [j for j in JOBS if j[0] not in (feeds.change_capture_job, feeds.audi
 
 
 @pytest.mark.parametrize("job,sql", ODD_JOBS, ids=[j.__name__ for j, _ in ODD_JOBS])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_check_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), duck_for(odd), sql)
