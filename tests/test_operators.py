@@ -65,3 +65,26 @@ def test_snapshot_helpers(spark, scratch):
     assert latest_snapshot(spark, scratch, date(2021, 12, 30)) is None
     got = latest_snapshot(spark, scratch, date(2021, 12, 31))
     assert rows_of(got) == [("21-1", date(2021, 12, 30))]
+
+
+def test_most_recent_matches_brute_force(spark):
+    import random
+
+    from syncwright.operators.topk import most_recent
+    rng = random.Random(5)
+    base = datetime(2021, 12, 31)
+    rows = []
+    for i in range(3000):
+        ts = None if i % 97 == 0 else base.replace(hour=rng.randrange(24), minute=rng.choice([0, 30]))
+        rows.append((rng.choice(["A", "B", None]), rng.choice([1, 2, None]), ts))
+    df = spark.createDataFrame(rows, "t string, i bigint, dte timestamp_ntz")
+
+    def order(r):
+        t, i, ts = r
+        newest = -(ts - base).total_seconds() if ts is not None else 0.0
+        return (ts is None, newest, t is not None, t or "", i is not None, i or 0)
+    ranked = sorted(rows, key=order)
+    for n in (1, 37, 500, 2999, 5000):
+        got = rows_of(most_recent(df, "dte", n, ["t", "i"], rank_col="rank"))
+        assert [g[:3] for g in got] == ranked[:n]
+        assert [g[3] for g in got] == list(range(1, min(n, len(rows)) + 1))
