@@ -289,9 +289,11 @@ def certificate_extract(tables: Mapping[str, DataFrame],
                                                  "CauseHeroinRelatedId": "HeroinRelated",
                                                  "MannerOfDeathId": "Manner",
                                                  "SubMannerOfDeathId": "SubManner"})
-    slots = case_cause_slots(tables["cases"], tables["death_certificate_causes"], prefixes)
-    slots = slots.select(q("CaseId").alias("__sc"), "slot_row", *CAUSE_SLOTS)
-    j = j.join(slots, q("__case") == q("__sc"), "left")
+    # Slots are packed once per certificate, from the lines of the selected cases' certificates.
+    lines = tables["death_certificate_causes"].join(c.select(q("DeathCertificateId").alias("__dc")),
+                                                    q("DeathCertificateId") == q("__dc"), "left_semi")
+    slots = cause_slots(lines).select(q("DCId").alias("__sdc"), "slot_row", *CAUSE_SLOTS)
+    j = j.join(slots, q("DeathCertificateId") == q("__sdc"), "left")
     return j.select("CaseNum", *CAUSE_SLOTS, q("OtherCause").alias("CauseOther"), "PendingReason",
                     q("HowInjury").alias("InjuryDescription"), "HeroinRelated", "Manner", "SubManner",
                     q("DrugRelated").alias("Probable OD"), "AutopsyPathologist", "AutopsyPathologistAsst",
