@@ -360,7 +360,9 @@ def death_location_extract_job(spark: SparkSession, source_dir: str) -> DataFram
 def case_extracts_job(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     """Build and publish the five extracts; returns ``(extract, rows_written)``."""
     tables = load_extract_tables(spark, source_dir)
-    return write_extracts(spark, build_case_extracts(tables), dest or fresh_folder(spark, "case-extracts"))
+    # The five extracts are independent Spark jobs; submit them together.
+    return write_extracts(spark, build_case_extracts(tables), dest or fresh_folder(spark, "case-extracts"),
+                          parallelism=5)
 
 
 def publish_extracts_job(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncwright.sources.warehouse import next_seq
+
 INDEX_SCHEMA = "key STRING, run STRING, rows BIGINT, seq BIGINT"
 
 
@@ -75,7 +78,7 @@ class KeyedRuns:
         return f"{self.root}/data/{self.key}={text}/run={run}"
 
     def _append_index(self, entries: list[tuple]) -> None:
-        seq = time.time_ns()
+        seq = next_seq()
         rows = [(v.isoformat() if isinstance(v, date) else str(v), run, n, seq) for v, run, n in entries]
         (self.spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self.root}/index/{seq:020d}"))
@@ -157,7 +160,8 @@ def _run_id() -> str:
 CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "nullValue": "", "escape": '"'}
 
 
-def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], dest: str) -> DataFrame:
+def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], dest: str,
+                     parallelism: int = 1) -> DataFrame:
     """Publish each extract as UTF-8 comma-separated text with one header row under
     ``dest/extract=<name>/run=<id>``; an index entry then makes it that extract's current
     edition, replacing the previous one as a whole (earlier files are left in place, never
@@ -165,8 +169,9 @@ def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], des
     Returns ``(extract, rows_written)``, counted from the files written; ``current_edition``
     gives each extract's folder."""
     store = KeyedRuns(spark, dest, "extract", "string", "csv", CSV_OPTIONS)
-    results = [(name, store.write(df, name)) for name, df in extracts.items()]
-    return spark.createDataFrame(results, "extract string, rows_written bigint")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(lambda item: store.write(item[1], item[0]), extracts.items()))
+    return spark.createDataFrame(list(zip(extracts, counts)), "extract string, rows_written bigint")
 
 
 def current_edition(spark: SparkSession, dest: str, name: str) -> str:

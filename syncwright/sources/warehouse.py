@@ -35,7 +35,7 @@ _seq_lock = threading.Lock()
 _last_seq = [0]
 
 
-def _next_seq() -> int:
+def next_seq() -> int:
     """Strictly increasing commit sequence numbers (nanosecond clock) within this process."""
     with _seq_lock:
         _last_seq[0] = max(_last_seq[0] + 1, time.time_ns())
@@ -117,7 +117,7 @@ class Warehouse:
         """Atomically switch ``staged`` in and append its copy-log entries
         (``(table_name, copy_rows, copy_datetime)``) and any progress ``markers``, as one file of
         the commit log."""
-        seq = _next_seq()
+        seq = next_seq()
         rows = []
         if staged is not None:
             rows.append((seq, "version", staged.table, staged.folder, None, None))
@@ -137,7 +137,7 @@ class Warehouse:
     def drop(self, table: str) -> None:
         """Retire a table: a commit with no folder makes readers see no table. Earlier versions'
         files stay where they are."""
-        seq = _next_seq()
+        seq = next_seq()
         frame = self.spark.createDataFrame([(seq, "version", table, None, None, None)], COMMIT_SCHEMA)
         frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{seq:020d}")
         self._own.pop(table, None)
