@@ -93,3 +93,25 @@ def test_load_case_tables_rerun_replaces(spark, sf01, scratch):
     again = {r["table_name"]: r["rows_written"] for r in load_case_tables(spark, sf01, scratch).collect()}
     assert first == again
     assert Warehouse(spark, scratch).read("cases").count() == first["cases"]
+
+
+def test_sync_all_tables_rerun_keeps_targets_equal_to_sources(spark, sf01, scratch):
+    from collections import Counter
+
+    from syncwright.functions.text import sanitize_text
+    from syncwright.plans.replication import sync_all_tables_job
+    from syncwright.sources.tables import SOURCE_TABLE_NAMES, read_table
+
+    first = sync_all_tables_job(spark, sf01, datetime(2022, 1, 1), warehouse=scratch)
+    assert {r["mode"] for r in first.collect() if r["note"] is None} == {"full"}
+    second = sync_all_tables_job(spark, sf01, datetime(2022, 1, 1, 1), warehouse=scratch)
+    modes = {r["table_name"]: r["mode"] for r in second.collect()}
+    assert "full" not in {m for t, m in modes.items() if t in SOURCE_TABLE_NAMES}
+    wh = Warehouse(spark, scratch)
+    for name in ("ToxResults", "Decedents_Items", "Cases"):
+        source = sanitize_text(read_table(spark, sf01, SOURCE_TABLE_NAMES[name]))
+        assert Counter(map(tuple, wh.read(name).collect())) == Counter(map(tuple, source.collect()))
+    log_sum = {r["table_name"]: 0 for r in wh.copy_log().collect()}
+    for r in wh.copy_log().filter("copy_datetime >= '2022-01-01'").collect():
+        log_sum[r["table_name"]] += r["copy_rows"]
+    assert log_sum["ToxResults"] == wh.read("ToxResults").count()
