@@ -16,11 +16,18 @@ def difference(a: DataFrame, b: DataFrame) -> DataFrame:
 def symmetric_difference(source: DataFrame, target: DataFrame, side_col: str = "side") -> DataFrame:
     """Rows present on only one side, compared on every column with null equal to null, tagged
     ``source`` or ``target``. Every copy of an unmatched repeated row appears; a row matched by
-    any copy on the other side does not."""
+    any copy on the other side does not.
+
+    One grouping over both sides (copies combined map-side; grouping treats nulls as equal)
+    finds the distinct rows present on one side only; semi joins against those rows then
+    return each side's copies of them."""
     cols = source.columns
-    # The matching side only needs each distinct row once; repeated copies collapse map-side.
-    only_source = (null_safe_join(source, target.select(cols).distinct(), cols, "left_anti")
-                   .withColumn(side_col, F.lit("source")))
-    only_target = (null_safe_join(target.select(cols), source.distinct(), cols, "left_anti")
+    tagged = (source.select(*cols, F.lit(1).alias("__s"), F.lit(0).alias("__t"))
+              .unionByName(target.select(*cols, F.lit(0).alias("__s"), F.lit(1).alias("__t"))))
+    seen = tagged.groupBy(*cols).agg(F.max("__s").alias("__s"), F.max("__t").alias("__t"))
+    only_source_rows = seen.filter((F.col("__s") == 1) & (F.col("__t") == 0)).select(*cols)
+    only_target_rows = seen.filter((F.col("__s") == 0) & (F.col("__t") == 1)).select(*cols)
+    only_source = null_safe_join(source, only_source_rows, cols, "left_semi").withColumn(side_col, F.lit("source"))
+    only_target = (null_safe_join(target.select(cols), only_target_rows, cols, "left_semi")
                    .withColumn(side_col, F.lit("target")))
     return only_source.unionByName(only_target)
