@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+import weakref
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,9 +53,17 @@ def within_lookback(df: DataFrame, ts: str, watermark: datetime, hours: int) ->
     return df.filter(_within_lookback(q(ts), watermark, hours))
 
 
+# Row-count checks already made, per DataFrame object and limit, so a lookup decoded several
+# times in one job is counted once. Entries go away with the DataFrame.
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; stops reading after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    known = _checked.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -128,8 +137,8 @@ def lookup_join(df: DataFrame, lookup: DataFrame, fk: Column | str, alias: str,
     fk_col = q(fk) if isinstance(fk, str) else fk
     tag = f"__lk_{alias}"
     lk = lookup.select(q(key).alias(tag + "_k"), q(value).alias(tag + "_v"))
-    if broadcast:
-        lk = sized_broadcast(lk)
+    if broadcast and is_small(lookup):
+        lk = F.broadcast(lk)
     out = df.join(lk, fk_col == q(tag + "_k"), "left").drop(tag + "_k")
     return out.withColumnRenamed(tag + "_v", alias)
 
@@ -139,7 +148,8 @@ def decode_lookups(df: DataFrame, lookup: DataFrame, columns: Mapping[str, str],
     """Decode several id columns through one lookup: ``{id_column: output_name}``. Unknown or
     null ids give null. The lookup's size is checked once and it is broadcast to every join."""
     lk = lookup.select(q(key).alias("__k"), q(value).alias("__v"))
-    lk = sized_broadcast(lk)
+    if is_small(lookup):
+        lk = F.broadcast(lk)
     out = df
     for id_col, alias in columns.items():
         side = lk.select(q("__k").alias(f"__k_{alias}"), q("__v").alias(alias))
