@@ -149,3 +149,23 @@ def test_database_column_catalog_labels_and_keys(spark):
     assert got == [("dbo.Cases", "CaseNum", "NVARCHAR(255)", False, 2), ("dbo.Cases", "Id", "INT", True, 1),
                    ("dbo.Cases", "Notes", "NVARCHAR(MAX)", False, 3), ("dbo.Cases", "Weight", "DECIMAL(10,0)", False, 4),
                    ("dbo.Items", "Id", "INT", False, 1)]
+
+
+def test_change_feed_choice(spark):
+    from syncwright.plans.replication import changes_ids_for
+    w = datetime(2021, 12, 31, 12, 30)
+    audits = spark.createDataFrame([("Cases", 7, "21-7", datetime(2021, 12, 31, 12, 0)),
+                                    ("ToxResults", 9, "21-7", datetime(2021, 12, 31, 12, 0)),
+                                    ("Cases", 8, "21-8", datetime(2021, 12, 30, 0, 0))],
+                                   "TableName string, TableId bigint, CaseNumber string, dte timestamp_ntz")
+    by_id = spark.createDataFrame([(7, "x")], "Id bigint, v string")
+    col, ids = changes_ids_for(audits, by_id, "dbo", "Cases", "Id", w, 12, 50_000)
+    assert col == "Id" and rows_of(ids) == [(7,)]
+    parent = spark.createDataFrame([(1, datetime(2021, 12, 31, 5)), (2, datetime(2021, 12, 30))],
+                                   "DeathRecord_ID bigint, ModifiedDateTime timestamp_ntz")
+    col, ids = changes_ids_for(audits, parent, "vital", "DeathRecord", "DeathRecord_ID", w, 12, 50_000)
+    assert col == "DeathRecord_ID" and rows_of(ids) == [(1,)]
+    by_case = spark.createDataFrame([("21-7", 1)], "CaseNum string, n int")
+    col, ids = changes_ids_for(audits, by_case, "vital", "Other", None, w, 12, 50_000)
+    assert col == "CaseNum" and rows_of(ids) == [("21-7",)]
+    assert changes_ids_for(audits, spark.createDataFrame([(1,)], "x int"), "vital", "X", None, w, 12, 50_000) is None
