@@ -169,3 +169,28 @@ def test_change_feed_choice(spark):
     col, ids = changes_ids_for(audits, by_case, "vital", "Other", None, w, 12, 50_000)
     assert col == "CaseNum" and rows_of(ids) == [("21-7",)]
     assert changes_ids_for(audits, spark.createDataFrame([(1,)], "x int"), "vital", "X", None, w, 12, 50_000) is None
+
+
+def test_schema_comparison_and_drift_goldens(spark):
+    from pyspark.sql import functions as F
+
+    from syncwright.operators.schema import column_catalog, compare_schemas, declared_catalog, new_columns
+    a = spark.createDataFrame([(1, "x")], "Id bigint, Name string")
+    pairs = {"same": (a, a.select("Name", "Id")), "retyped": (a, a.withColumn("Id", F.col("Id").cast("int"))),
+             "missing": (a, None)}
+    src = column_catalog(spark, {n: s for n, (s, _) in pairs.items()})
+    tgt = column_catalog(spark, {n: t for n, (_, t) in pairs.items() if t is not None})
+    got = {r["table_name"]: r["schemas_equal"] for r in compare_schemas(src, tgt, list(pairs)).collect()}
+    assert got == {"same": True, "retyped": False, "missing": False}
+    live = column_catalog(spark, {"people": spark.createDataFrame([(1, "x", "y")], "Id bigint, name string, Added string")})
+    declared = declared_catalog(spark, {"people": [("id", "BIGINT", None), ("NAME", "STRING", 255),
+                                                   ("Removed", "STRING", 10)]})
+    assert rows_of(new_columns(live, declared)) == [("people", "Added", "STRING", None)]
+
+
+def test_schema_difference_forces_full_refresh(spark):
+    as_of = datetime(2022, 1, 1)
+    reg = _registry(spark, [("dbo", "A", 5, "dbo", "A", 5, False, True, False, as_of, "Id", None)])
+    same = classify_refresh(reg, as_of, 1, F.lit(True)).first()["mode"]
+    differ = classify_refresh(reg, as_of, 1, F.lit(False)).first()["mode"]
+    assert (same, differ) == ("keys", "full")
