@@ -94,3 +94,10 @@ def test_elapsed_and_fractions(spark):
                                "a timestamp_ntz, b timestamp_ntz")
     row = df.select(elapsed("a", "b", "hours").alias("h"), elapsed("a", "b", "minutes", 1).alias("m")).first()
     assert abs(row["h"] - (6 - 0.5 / 3600)) < 1e-12 and row["m"] == 360.0
+
+
+def test_format_time_patterns(spark):
+    from syncwright.functions import format_time
+    df = spark.createDataFrame([(datetime(2021, 12, 31, 7, 5, 9),)], "t timestamp_ntz")
+    row = df.select(format_time("t", "ddMMyyyy"), format_time("t", "MM/dd/yyyy"), format_time("t", "yyyy-MM-dd HH:mm:ss")).first()
+    assert tuple(row) == ("31122021", "12/31/2021", "2021-12-31 07:05:09")
