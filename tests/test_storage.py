@@ -115,3 +115,21 @@ def test_sync_all_tables_rerun_keeps_targets_equal_to_sources(spark, sf01, scrat
     for r in wh.copy_log().filter("copy_datetime >= '2022-01-01'").collect():
         log_sum[r["table_name"]] += r["copy_rows"]
     assert log_sum["ToxResults"] == wh.read("ToxResults").count()
+
+
+def test_sync_tables_reports_a_table_without_a_change_feed(spark, scratch):
+    from syncwright.plans.replication import REGISTRY, sync_tables
+    as_of = datetime(2022, 1, 1)
+    wh = Warehouse(spark, scratch)
+    reg = spark.createDataFrame(
+        [("vital", "Plain", 2, "dbo", "Plain", 2, False, False, True, as_of, None, None)],
+        "from_schema string, from_table string, from_rows bigint, to_schema string, to_table string, to_rows bigint, "
+        "replace_table boolean, replace_keys boolean, replace_updated boolean, last_update_datetime timestamp_ntz, "
+        "id_column string, copy_start_datetime timestamp_ntz")
+    wh.replace(REGISTRY, reg, count=False)
+    source = spark.createDataFrame([(1, "a"), (2, "b")], "code bigint, label string")
+    wh.replace("Plain", source, [("Plain", 2, datetime(2021, 12, 31, 12))])
+    audits = spark.createDataFrame([], "TableName string, TableId bigint, CaseNumber string, dte timestamp_ntz")
+    status = sync_tables(spark, wh, {"Plain": source}, audits, as_of).collect()
+    assert [(r["table_name"], r["mode"], r["note"]) for r in status] == [("Plain", "error", "no change feed applies")]
+    assert sorted(map(tuple, wh.read("Plain").collect())) == [(1, "a"), (2, "b")]
