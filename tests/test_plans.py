@@ -26,3 +26,12 @@ def test_prefix_filter_reaches_parquet(spark, sf01):
 def test_lookback_filter_reaches_parquet(spark, sf01):
     text = plan_text(audit.changed_cases_job(spark, sf01))
     assert "GreaterThanOrEqual(dte,2021-12-31T01:00)" in text
+
+
+def test_newest_rows_cutoff_reaches_parquet(spark, sf01):
+    from syncwright.operators.topk import most_recent
+    from syncwright.sources.tables import read_table
+    audits = read_table(spark, sf01, "audits")
+    text = plan_text(most_recent(audits, "dte", 100, ["TableName", "TableId", "CaseNumber"]))
+    assert "PushedFilters: [IsNotNull(dte), GreaterThanOrEqual(dte," in text
+    assert "TakeOrderedAndProject" in text
