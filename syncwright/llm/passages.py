@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from syncwright.llm.common import free_name, read, shuffle_width, text_bytes
 
 GRAM = 16
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _CHUNK = 1 << 16
 _MIX = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -97,15 +97,20 @@ def anchor_runs(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.nda
 def _hashed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of the bytes from each of ``starts`` on; every length is at least 8."""
     out = np.empty(len(starts), np.uint64)
-    every = np.ndarray((max(0, len(data) - 7),), np.dtype("<u8"), data.data, 0, (1,))
+    every = _words(data, 0, max(0, len(data) - 7))
     lengths = np.broadcast_to(np.asarray(lengths), starts.shape)
     for at in range(0, len(starts), _CHUNK):
         s, n = starts[at:at + _CHUNK], lengths[at:at + _CHUNK]
         h = n.astype(np.uint64) * _MIX[0]
-        for o in range(0, int(n.max()), 8):
+        for o in range(0, 80, 8):
             h ^= every[s + np.minimum(o, n - 8)]  # shorter ones take their last 8 bytes again
             h *= _MIX[2]
             h ^= h >> np.uint64(32)
+        long = np.flatnonzero(n > 80)
+        for o in range(80, int(n.max()), 8):
+            long = long[n[long] > o]
+            x = (h[long] ^ every[s[long] + np.minimum(o, n[long] - 8)]) * _MIX[2]
+            h[long] = x ^ (x >> np.uint64(32))
         out[at:at + _CHUNK] = _finish(h)
     return out
 
@@ -181,7 +186,7 @@ class Block:
         np.add.at(change, start + self.size, -1)
         np.add.at(change, self.first[known], 1)
         np.add.at(change, self.first[known] + self.count[known] + self.size - 1, -1)
-        return np.cumsum(change[:-1]) > 0
+        return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
