@@ -44,7 +44,7 @@ class ToxicityModel:
         before, word = (pairs[x].map(self.ids) for x in ("before", "word"))
         inside = (before.notna() & word.notna()).to_numpy()
         before, word = before[inside].to_numpy(np.int64), word[inside].to_numpy(np.int64)
-        mean = sum(totals[c] for c in CLASSES) / len(CLASSES)
+        mean = max(1.0, sum(totals[c] for c in CLASSES) / len(CLASSES))
         single, context, full = [], [], []
         for c in CLASSES:
             size = max(1.0, totals[c])
