@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.operators.relational import null_safe_join
-
 
 def difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` that are not in ``b``."""
@@ -18,16 +16,13 @@ def symmetric_difference(source: DataFrame, target: DataFrame, side_col: str = "
     ``source`` or ``target``. Every copy of an unmatched repeated row appears; a row matched by
     any copy on the other side does not.
 
-    One grouping over both sides (copies combined map-side; grouping treats nulls as equal)
-    finds the distinct rows present on one side only; semi joins against those rows then
-    return each side's copies of them."""
+    One grouping over both sides counts each row's copies on either (combined map-side; grouping
+    treats nulls as equal); rows that one side lacks come back as often as the other has them."""
     cols = source.columns
     tagged = (source.select(*cols, F.lit(1).alias("__s"), F.lit(0).alias("__t"))
               .unionByName(target.select(*cols, F.lit(0).alias("__s"), F.lit(1).alias("__t"))))
-    seen = tagged.groupBy(*cols).agg(F.max("__s").alias("__s"), F.max("__t").alias("__t"))
-    only_source_rows = seen.filter((F.col("__s") == 1) & (F.col("__t") == 0)).select(*cols)
-    only_target_rows = seen.filter((F.col("__s") == 0) & (F.col("__t") == 1)).select(*cols)
-    only_source = null_safe_join(source, only_source_rows, cols, "left_semi").withColumn(side_col, F.lit("source"))
-    only_target = (null_safe_join(target.select(cols), only_target_rows, cols, "left_semi")
-                   .withColumn(side_col, F.lit("target")))
-    return only_source.unionByName(only_target)
+    seen = tagged.groupBy(*cols).agg(F.sum("__s").alias("__s"), F.sum("__t").alias("__t"))
+    alone = seen.filter((F.col("__s") == 0) | (F.col("__t") == 0))
+    side = F.when(F.col("__t") == 0, "source").otherwise("target")
+    copies = F.explode(F.array_repeat(side, (F.col("__s") + F.col("__t")).cast("int")))
+    return alone.select(*cols, copies.alias(side_col))

@@ -97,8 +97,6 @@ def incremental_toxicology_extract(cases: DataFrame, tox_results: DataFrame, cod
     """Rows of the toxicology extract whose case number the audit feed shows changed since the
     last copy. The changed case numbers (at most ``cap``) restrict ``cases`` before the joins."""
     changed = changed_cases_from_audit(audits, watermark, hours, cap)
-    if cap is not None:
-        changed = F.broadcast(changed)
     restricted = cases.join(changed, q("CaseNum") == q("CaseNumber"), "left_semi")
     return toxicology_extract(restricted, tox_results, code_items, prefixes)
 

@@ -101,12 +101,15 @@ def change_sync_table(wh: Warehouse, table: str, source: DataFrame, id_col: str,
 
 
 def record_round(wh: Warehouse, outcomes: Sequence[TableOutcome], as_of: datetime,
-                 registry_keys: Mapping[str, tuple[str, str]]) -> None:
-    """Write the registry's next version: counts and start time for synced tables, and
-    ``last_update_datetime = as_of`` for every row."""
+                 registry_keys: Mapping[str, tuple[str, str]],
+                 starts: Mapping[str, datetime | None] | None = None) -> None:
+    """Write the registry's next version: both row counts of every table present, the start time of
+    synced ones (others keep theirs, given in ``starts``), and ``last_update_datetime = as_of`` for
+    every row."""
     spark = wh.spark
-    rows = [(*registry_keys[o.table], o.source_rows, o.target_rows, as_of) for o in outcomes
-            if o.table in registry_keys and o.mode in ("full", "keys", "changes")]
+    rows = [(*registry_keys[o.table], o.source_rows, o.target_rows,
+             (starts or {}).get(o.table) if o.mode == "skip" else as_of) for o in outcomes
+            if o.table in registry_keys and o.mode in ("full", "keys", "changes", "skip")]
     updates = spark.createDataFrame(rows, "from_schema string, from_table string, from_rows bigint, "
                                           "to_rows bigint, copy_start_datetime timestamp_ntz")
     registry = update_registry(wh.read(REGISTRY), updates, as_of)
@@ -175,26 +178,40 @@ def changes_ids_for(audits: DataFrame, source: DataFrame, schema: str, table: st
     return None
 
 
+def _with_live_counts(spark: SparkSession, registry: DataFrame, sources: Mapping[str, DataFrame],
+                      targets: Mapping[str, DataFrame | None], parallelism: int) -> DataFrame:
+    """``registry`` with the row counts that both sides have now, for every table present."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = pool.map(lambda n: (n, sources[n].count(), targets[n].count() if targets[n] is not None else 0), sources)
+        live = spark.createDataFrame(list(counts), "__n string, __from bigint, __to bigint")
+    joined = registry.join(live, q("from_table") == q("__n"), "left")
+    return joined.withColumns({"from_rows": F.coalesce("__from", "from_rows"), "to_rows": F.coalesce("__to", "to_rows")}).select(registry.columns)
+
+
 def sync_tables(spark: SparkSession, wh: Warehouse, sources: Mapping[str, DataFrame], audits: DataFrame,
                 as_of: datetime, max_rounds: int = config.MAX_SYNC_ROUNDS, hours: int = config.LOOKBACK_HOURS,
-                cap: int | None = config.AUDIT_CAP, parallelism: int = 4) -> DataFrame:
+                cap: int | None = None, parallelism: int = 4) -> DataFrame:
     """Bring every registered table in step with its source (``sources`` maps registry table
     names to DataFrames), in up to ``max_rounds`` rounds; round one visits every table, later
-    rounds only those whose counts still differ. Per round, each table's mode comes from the
-    registry (see ``refresh_mode``); tables sync concurrently, each as its own Spark jobs, and
-    the registry is recorded once per round. Returns one status row per table and round."""
+    rounds only those whose counts still differ. Per round, each table's mode comes from the row
+    counts that source and target have at that moment and the registry's flags and ages (see
+    ``refresh_mode``); tables sync concurrently, each as its own Spark jobs, and the registry is
+    recorded once per round. ``cap`` limits the audit rows that change-based sync looks at; without
+    one, no change in the lookback is missed. Returns one status row per table and round."""
     statuses = []
     pending = None
     for round_no in range(1, max_rounds + 1):
         registry = wh.read(REGISTRY)
-        present = {n: s for n, s in sources.items()}
+        names = {r["from_table"] for r in registry.select("from_schema", "from_table").collect()
+                 if pending is None or (r["from_schema"], r["from_table"]) in pending}
+        present = {n: s for n, s in sources.items() if n in names}
         targets = {n: wh.read(n) for n in present}
         equal = compare_schemas(column_catalog(spark, {n: sanitize_text(s) for n, s in present.items()}),
                                 column_catalog(spark, {n: t for n, t in targets.items() if t is not None}),
                                 list(present)).withColumnRenamed("table_name", "__t")
-        reg = registry.join(equal, q("from_table") == q("__t"), "left")
+        reg = _with_live_counts(spark, registry, present, targets, parallelism).join(equal, q("from_table") == q("__t"), "left")
         plan = classify_refresh(reg, as_of, round_no, F.coalesce(q("schemas_equal"), F.lit(True)))
-        plan = plan.join(registry.select("from_schema", "from_table", "id_column"), ["from_schema", "from_table"])
+        plan = plan.join(registry.select("from_schema", "from_table", "id_column", "copy_start_datetime"), ["from_schema", "from_table"])
         rows = [r.asDict() for r in plan.collect()]  # one row per registered table
         if pending is not None:
             rows = [r for r in rows if (r["from_schema"], r["from_table"]) in pending]
@@ -231,7 +248,7 @@ def sync_tables(spark: SparkSession, wh: Warehouse, sources: Mapping[str, DataFr
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             outcomes = list(pool.map(run, rows))
         keys = {r["from_table"]: (r["from_schema"], r["from_table"]) for r in rows}
-        record_round(wh, outcomes, as_of, keys)
+        record_round(wh, outcomes, as_of, keys, {r["from_table"]: r["copy_start_datetime"] for r in rows})
         for o in outcomes:
             statuses.append({"round": round_no, **asdict(o)})
         pending = {keys[o.table] for o in outcomes

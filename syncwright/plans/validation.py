@@ -34,7 +34,7 @@ def orphan_references(tables: dict[str, DataFrame], links=SNOWFLAKE_LINKS) -> Da
 
     Each child table is scanned once, its link columns unpivoted into ``(link, value)`` and
     counted per value (combined map-side, so a hot value never lands whole in one task). All
-    links then meet one union of the parents' distinct ids in a single anti join."""
+    links then meet one union of the parents' distinct ids in a single join."""
     spark = next(iter(tables.values())).sparkSession
     link_rows = [(i, child, column, parent) for i, (child, column, parent) in enumerate(links)]
     link_df = spark.createDataFrame(link_rows, "link int, child_table string, child_column string, parent_table string")
@@ -47,10 +47,11 @@ def orphan_references(tables: dict[str, DataFrame], links=SNOWFLAKE_LINKS) -> Da
     counts = union_all(counted).join(F.broadcast(link_df.select("link", "parent_table")), "link")
     parent_ids = union_all([tables[p].select(F.lit(p).alias("parent_table"), q("Id").cast("bigint").alias("v"))
                             for p in dict.fromkeys(p for *_, p in link_rows)]).distinct()
-    orphans = (counts.filter(q("v").isNotNull()).join(parent_ids, ["parent_table", "v"], "left_anti")
-               .groupBy("link").agg(F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")))
-    nulls = counts.filter(q("v").isNull()).groupBy("link").agg(F.sum("n").alias("null_rows"))
-    return (link_df.join(orphans, "link", "left").join(nulls, "link", "left")
+    met = counts.join(parent_ids.withColumn("__found", F.lit(True)), ["parent_table", "v"], "left")
+    lost = q("v").isNotNull() & q("__found").isNull()
+    totals = met.groupBy("link").agg(F.sum(F.when(lost, q("n"))).alias("orphan_rows"), F.count_if(lost).alias("orphan_values"),
+                                     F.sum(F.when(q("v").isNull(), q("n"))).alias("null_rows"))
+    return (link_df.join(totals, "link", "left")
             .select("child_table", "child_column", "parent_table",
                     *[F.coalesce(q(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("orphan_rows", "orphan_values", "null_rows")]))

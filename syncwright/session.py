@@ -33,12 +33,13 @@ def build_session(master: str | None = None, app_name: str = "syncwright",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a bare local session), a folder under the session's warehouse
-    directory is registered as the checkpoint folder, so every writer still lands on storage
-    the cluster shares rather than on one machine's temp space."""
+    A local session without one gets a folder under its warehouse directory. On a cluster that may be
+    one machine's own disk, so there the setting is required."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_syncwright_checkpoints"
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -63,7 +63,9 @@ class KeyedRuns:
     def _index(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.root}/index/*")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _value(self, text: str):
@@ -157,7 +159,9 @@ def _run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
 
-CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "nullValue": "", "escape": '"'}
+# White space around a value is part of it; Spark trims it unless told not to.
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "nullValue": "", "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], dest: str,

@@ -48,6 +48,11 @@ class StagedVersion:
     table: str
     folder: str
     rows: int | None
+    base: str | None = None  # the version that it was made from
+
+
+class CompetingCommit(RuntimeError):
+    """Another writer has replaced the version that a write started from."""
 
 
 class Warehouse:
@@ -56,10 +61,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Folders this object committed itself, so reading back its own writes needs no scan of
-        # the commit log. Commits by other writers are seen through the log.
-        self._own: dict[str, str] = {}
-        self._dropped: set[str] = set()
+        self._read: dict[str, str | None] = {}  # the version last read of each table
 
     @property
     def commits_path(self) -> str:
@@ -68,14 +70,12 @@ class Warehouse:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commits_path}/*")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current_folder(self, table: str) -> str | None:
-        if table in self._own:
-            return self._own[table]
-        if table in self._dropped:
-            return None
         commits = self._commits()
         if commits is None:
             return None
@@ -95,7 +95,7 @@ class Warehouse:
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame | None:
         """The table's current version, or an empty table of ``schema`` (None without one)."""
-        folder = self.current_folder(table)
+        folder = self._read[table] = self.current_folder(table)
         if folder is not None:
             return self.spark.read.parquet(folder)
         if schema is None:
@@ -110,13 +110,15 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(folder)
         if rows is None and count:
             rows = self.spark.read.parquet(folder).count()
-        return StagedVersion(table, folder, rows)
+        return StagedVersion(table, folder, rows, self._read[table] if table in self._read else self.current_folder(table))
 
     def commit(self, staged: StagedVersion | None, copy_entries: list[tuple] = (),
                copy_entries_df: DataFrame | None = None, markers: tuple[str, ...] = ()) -> None:
         """Atomically switch ``staged`` in and append its copy-log entries
         (``(table_name, copy_rows, copy_datetime)``) and any progress ``markers``, as one file of
-        the commit log."""
+        the commit log. Fails if the table is no longer at the version that ``staged`` was made from."""
+        if staged is not None and self.current_folder(staged.table) != staged.base:
+            raise CompetingCommit(f"{staged.table} has a newer version than the one this write started from; run it again")
         seq = next_seq()
         rows = []
         if staged is not None:
@@ -131,8 +133,7 @@ class Warehouse:
         # Each commit is its own folder, so concurrent writers never share a temporary folder.
         frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{seq:020d}")
         if staged is not None:
-            self._own[staged.table] = staged.folder
-            self._dropped.discard(staged.table)
+            self._read[staged.table] = staged.folder
 
     def drop(self, table: str) -> None:
         """Retire a table: a commit with no folder makes readers see no table. Earlier versions'
@@ -140,8 +141,7 @@ class Warehouse:
         seq = next_seq()
         frame = self.spark.createDataFrame([(seq, "version", table, None, None, None)], COMMIT_SCHEMA)
         frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{seq:020d}")
-        self._own.pop(table, None)
-        self._dropped.add(table)
+        self._read[table] = None
 
     def replace(self, table: str, df: DataFrame, copy_entries: list[tuple] = (), count: bool = True) -> StagedVersion:
         """Write and commit a new version in one step."""

@@ -58,8 +58,12 @@ def upsert_by_key(wh: Warehouse, table: str, batch: DataFrame, keys: list[str],
     if wh.has_marker(marker):
         return
     current = wh.read(table, batch.schema)
-    kept = current.join(batch.select(*keys), keys, "left_anti")
-    wh.commit(wh.stage(table, kept.unionByName(batch)), markers=(marker,))
+    batch.persist()  # used twice; the aggregation behind it must not run again
+    try:
+        kept = current.join(batch.select(*keys), keys, "left_anti")
+        wh.commit(wh.stage(table, kept.unionByName(batch)), markers=(marker,))
+    finally:
+        batch.unpersist()
 
 
 # ------------------------------------------------------------------ per-record change counts

@@ -7,15 +7,15 @@ from syncwright.sources.tables import read_table
 
 
 def test_model_learns_a_planted_signal(spark):
-    # Made-up certificates: narratives mention an overdose exactly when the flag is set.
+    # Made-up certificates: the second case's scene mentions an overdose exactly when the flag is set.
     n = 400
     certs = spark.createDataFrame([(i, None if i % 10 == 0 else (i % 2 == 0)) for i in range(n)],
                                   "Id bigint, DrugRelated boolean")
-    cases = spark.createDataFrame([(1000 + i, i, 2000 + i) for i in range(n)],
+    cases = spark.createDataFrame([(1000 + i, i % n, 2000 + i) for i in range(2 * n)],
                                   "Id bigint, DeathCertificateId bigint, NarrativeId bigint")
-    nar = spark.createDataFrame([(2000 + i, "found at home", ("suspected overdose with syringe" if i % 2 == 0
-                                                               else "fell from ladder")) for i in range(n)],
-                                "Id bigint, Synopsis string, NarrativeDet string")
+    scene = lambda i: None if i < n else "suspected overdose with syringe" if i % 2 == 0 else "fell from ladder"
+    nar = spark.createDataFrame([(2000 + i, "found at home", "as told", scene(i)) for i in range(2 * n)],
+                                "Id bigint, Synopsis string, NarrativeDet string, NarrSceneDescription string")
     tox = spark.createDataFrame([(1, 1000, "Ethanol", "0.1", False, None)],
                                 "Id bigint, CaseId bigint, Analyte string, Result string, Deleted boolean, "
                                 "QualitativeResult string")
