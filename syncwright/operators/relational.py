@@ -182,6 +182,17 @@ def enrich(base: DataFrame, joins: Sequence[tuple]) -> DataFrame:
     return out
 
 
+def join_where_known(df: DataFrame, dim: DataFrame, fk: str, key: str, take: Mapping[str, str], spread: str) -> DataFrame:
+    """Left join on ``fk = key`` for an ``fk`` that is often null, adding ``{dim_column: output_name}``.
+
+    Rows without an ``fk`` match nothing. They are dealt out by ``spread``, a column of many values, as
+    the null key would send all of them to one task."""
+    known = F.hash(q(fk)) % 1  # 0, though not to the optimizer, which would take a constant out of the key
+    left = df.withColumn("__deal", F.when(q(fk).isNull(), F.hash(q(spread))).otherwise(known))
+    right = dim.select(q(key).alias("__key"), (F.hash(q(key)) % 1).alias("__zero"), *[q(c).alias(a) for c, a in take.items()])
+    return left.join(right, (q(fk) == q("__key")) & (q("__deal") == q("__zero")), "left").drop("__deal", "__key", "__zero")
+
+
 def flag_new(current: DataFrame, previous: DataFrame | None, key: str, flag: str = "New") -> DataFrame:
     """Add ``flag`` = 1 when the row's key is absent from ``previous`` (null matches null), else
     null. ``previous`` is reduced to distinct keys first, so no row is multiplied; with no

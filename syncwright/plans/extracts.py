@@ -2,9 +2,7 @@
 
 Five extracts share one prefix-filtered read of ``cases`` (the prefix test reaches the Parquet
 scan): demographics, incident, certificate (with packed causes), death location and toxicology.
-Tables the case database does not supply (addresses, incidents, autopsies, death locations,
-organisations, people and person categories) may be passed in; when absent their columns are
-null.
+Where the case database does not supply addresses, case details or people, their columns are null.
 """
 
 from __future__ import annotations
@@ -16,22 +14,23 @@ from pyspark.sql import functions as F
 
 from syncwright import config
 from syncwright.functions.numbers import qualitative_value, to_number
-from syncwright.operators.relational import (decode_lookups, exclude_deleted, filter_prefixes,
-                                             lookup_join, q, sized_broadcast)
+from syncwright.operators.relational import (decode_lookups, enrich, exclude_deleted, filter_prefixes, join_where_known,
+                                             lookup_join, q, restrict_to_ids)
 from syncwright.operators.slots import pivot_slots
 from syncwright.operators.sync import changed_cases_from_audit
-from syncwright.plans.common import load, load_optional, with_missing_columns
+from syncwright.plans.common import load, load_optional
 from syncwright.session import fresh_folder
 from syncwright.sources.sinks import publish_extracts as write_extracts
 from syncwright.sources.tables import read_table
 
-ADDRESSES_DDL = "Id BIGINT, ZipCode STRING, City STRING, stte STRING, County STRING, Addr STRING"
-INCIDENTS_DDL = "Id BIGINT, IncidentPlace STRING, AddressId BIGINT"
-AUTOPSIES_DDL = "Id BIGINT, PathologistId BIGINT, PathologistAssistantId BIGINT"
-DEATH_LOCATIONS_DDL = "Id BIGINT, DeathPlaceOrganizationId BIGINT, DeathPlace STRING, DeathAddressId BIGINT"
-ORGANIZATIONS_DDL = "Id BIGINT, nme STRING"
-PEOPLE_DDL = "NameDataId BIGINT, PersonCategoryId BIGINT"
-PERSON_CATEGORIES_DDL = "Id BIGINT, nme STRING"
+# Tables that a case database may lack.
+OPTIONAL_TABLES = {
+    "addresses": "Id BIGINT, Addr STRING, City STRING, County STRING, stte STRING, ZipCode STRING",
+    "case_details": "Id BIGINT, IncidentPlace STRING, IncidentAddressId BIGINT, SameAddressAsDecedent BOOLEAN, "
+                    "PathologistId BIGINT, PathologistAssistantId BIGINT, DeathPlace STRING, "
+                    "DeathPlaceOrganization STRING, DeathAddressId BIGINT",
+    "people": "NameDataId BIGINT, PersonCategory STRING",
+}
 
 CAUSE_SLOTS = ("CauseA", "CauseB", "CauseC", "CauseD")
 
@@ -223,42 +222,43 @@ def case_demographics_extract(tables: Mapping[str, DataFrame],
                               prefixes: Sequence[str] = config.CASE_YEAR_PREFIXES) -> DataFrame:
     """Per selected case: name, scene narrative, dates, age, gender, race, ethnicity and home
     address, ordered by CaseNum."""
-    c = case_year_cases(tables["cases"], prefixes).select(
-        "CaseNum", "DecedentId", "IdentificationAttemptId", "NarrativeId")
-    d = tables["decedents"].select(q("Id").alias("__d"), "DeathDate", "BirthDate", "AgeYears", "GenderId", "AddressId")
-    n = tables["names_data"].select(q("Id").alias("__n"), "LastName", "FirstName")
-    nar = tables["narratives"].select(q("Id").alias("__nar"), "NarrSceneDescription")
     info = tables.get("decedent_information")
     if info is None:
         info = decedent_information(tables["decedents"], tables["decedents_items"], tables["code_items"])
-    addr = tables["addresses"].select(q("Id").alias("__a"), "Addr", "City", "County", "stte", "ZipCode")
-    j = (c.join(d, q("DecedentId") == q("__d"), "left")
-         .join(n, q("IdentificationAttemptId") == q("__n"), "left")
-         .join(nar, q("NarrativeId") == q("__nar"), "left"))
-    j = lookup_join(j, tables["code_items"], "GenderId", "Gender")
-    j = j.join(info, j["DecedentId"] == info["DecedentId"], "left").drop(info["DecedentId"])
-    j = j.join(addr, q("AddressId") == q("__a"), "left")
-    return j.select(
-        "CaseNum", q("LastName").alias("NameLast"), q("FirstName").alias("NameFirst"),
-        q("NarrSceneDescription").alias("CaseNarrative"), "DeathDate", "BirthDate", "AgeYears",
-        "Gender", "Race", "Ethnicity", q("Addr").alias("Address"), "City", "County",
-        q("stte").alias("State"), "ZipCode").orderBy(F.asc_nulls_first("CaseNum"))
+    j = enrich(case_year_cases(tables["cases"], prefixes), [
+        (tables["decedents"], "DecedentId", "Id", {c: c for c in ("DeathDate", "BirthDate", "AgeYears", "GenderId", "AddressId")}),
+        (tables["names_data"], "IdentificationAttemptId", "Id", {"LastName": "NameLast", "FirstName": "NameFirst"}),
+        (tables["narratives"], "NarrativeId", "Id", {"NarrSceneDescription": "CaseNarrative"}),
+        (info, "DecedentId", "DecedentId", {"Race": "Race", "Ethnicity": "Ethnicity"}),
+        (tables["addresses"], "AddressId", "Id",
+         {"Addr": "Address", "City": "City", "County": "County", "stte": "State", "ZipCode": "ZipCode"}),
+    ])
+    j = decode_lookups(j, tables["code_items"], {"GenderId": "Gender"})
+    return j.select("CaseNum", "NameLast", "NameFirst", "CaseNarrative", "DeathDate", "BirthDate", "AgeYears", "Gender",
+                    "Race", "Ethnicity", "Address", "City", "County", "State", "ZipCode").orderBy(F.asc_nulls_first("CaseNum"))
 
 
 def incident_extract(tables: Mapping[str, DataFrame],
                      prefixes: Sequence[str] = config.CASE_YEAR_PREFIXES) -> DataFrame:
-    """Per selected case: housing status and the incident's place type and address."""
-    cases = with_missing_columns(tables["cases"], {"IncidentId": "bigint"})
-    c = case_year_cases(cases, prefixes).select("CaseNum", "DecedentId", "IncidentId")
-    d = tables["decedents"].select(q("Id").alias("__d"), "HomelessId")
-    inc = tables["incidents"].select(q("Id").alias("__i"), "IncidentPlace", q("AddressId").alias("__ia"))
-    addr = tables["addresses"].select(q("Id").alias("__a"), "Addr", "City", "ZipCode", "County")
-    j = c.join(d, q("DecedentId") == q("__d"), "left")
-    j = lookup_join(j, tables["code_items"], "HomelessId", "HousingStatus")
-    j = j.join(inc, q("IncidentId") == q("__i"), "left").join(addr, q("__ia") == q("__a"), "left")
-    return j.select("CaseNum", "HousingStatus", q("IncidentPlace").alias("EventPlaceType"),
-                    q("Addr").alias("EventAddr"), q("City").alias("EventCity"), q("ZipCode").alias("EventZip"),
-                    q("County").alias("EventCounty")).orderBy(F.asc_nulls_first("CaseNum"))
+    """Per selected case: housing status and the incident's place type and address. Where no address
+    is recorded but the incident happened at the decedent's home, it is the home address."""
+    j = enrich(case_year_cases(tables["cases"], prefixes), [
+        (tables["decedents"], "DecedentId", "Id", {"HomelessId": "HomelessId", "AddressId": "HomeId"}),
+        (tables["case_details"], "Id", "Id", {"IncidentPlace": "EventPlaceType", "IncidentAddressId": "IncidentAddressId",
+                                              "SameAddressAsDecedent": "AtHome"}),
+    ])
+    j = j.withColumn("EventAddressId", F.coalesce("IncidentAddressId", F.when(q("AtHome"), q("HomeId"))))
+    j = enrich(j, [(tables["addresses"], "EventAddressId", "Id",
+                    {"Addr": "EventAddr", "City": "EventCity", "ZipCode": "EventZip", "County": "EventCounty"})])
+    j = decode_lookups(j, tables["code_items"], {"HomelessId": "HousingStatus"})
+    return j.select("CaseNum", "HousingStatus", "EventPlaceType", "EventAddr", "EventCity", "EventZip",
+                    "EventCounty").orderBy(F.asc_nulls_first("CaseNum"))
+
+
+def staff_categories(people: DataFrame) -> DataFrame:
+    """Per member of staff: the distinct names of the posts held, sorted and joined with '; '."""
+    return (people.filter(q("PersonCategory").isNotNull()).groupBy("NameDataId")
+            .agg(F.concat_ws("; ", F.sort_array(F.collect_set("PersonCategory"))).alias("Category")))
 
 
 def certificate_extract(tables: Mapping[str, DataFrame],
@@ -266,58 +266,46 @@ def certificate_extract(tables: Mapping[str, DataFrame],
     """Per selected case: causes A-D (overflow rows repeat the case), other cause, pending
     reason, injury, heroin relation, manner, sub-manner, probable overdose, pathologists and the
     certificate signer with category."""
-    cases = with_missing_columns(tables["cases"], {"AutopsyId": "bigint"})
-    c = case_year_cases(cases, prefixes).select(
-        q("Id").alias("__case"), "CaseNum", "DeathCertificateId", "AutopsyId", "MannerOfDeathId", "SubMannerOfDeathId")
-    dc = tables["death_certificates"].select(
-        q("Id").alias("DCId"), "OtherCause", "HowInjury", "DrugRelated", "SignedById",
-        "CauseOfHoldId", "CauseHeroinRelatedId")
+    c = case_year_cases(tables["cases"], prefixes)
     names = tables["names_data"]
-    people = tables["people"].select(q("NameDataId").alias("__pn"), "PersonCategoryId")
-    cats = tables["person_categories"].select(q("Id").alias("__pc"), q("nme").alias("DeathCertSignedByCat"))
-    aut = tables["autopsies"].select(q("Id").alias("__au"), "PathologistId", "PathologistAssistantId")
-    j = c.join(dc, q("DeathCertificateId") == q("DCId"), "left")
-    j = lookup_join(j, names, "SignedById", "DeathCertSignedBy", value="CompleteName", broadcast=False)
-    j = (j.join(people, q("SignedById") == q("__pn"), "left")
-         .join(sized_broadcast(cats), q("PersonCategoryId") == q("__pc"), "left")
-         .join(aut, q("AutopsyId") == q("__au"), "left"))
-    j = lookup_join(j, names, "PathologistId", "AutopsyPathologist", value="CompleteName", broadcast=False)
-    j = lookup_join(j, names, "PathologistAssistantId", "AutopsyPathologistAsst", value="CompleteName", broadcast=False)
+    # Slots are packed once per certificate, from the lines of the selected cases' certificates.
+    slots = cause_slots(restrict_to_ids(tables["death_certificate_causes"], "DeathCertificateId", c, "DeathCertificateId"))
+    j = enrich(c, [
+        (tables["death_certificates"], "DeathCertificateId", "Id",
+         {"OtherCause": "CauseOther", "HowInjury": "InjuryDescription", "DrugRelated": "Probable OD",
+          "SignedById": "SignedById", "CauseOfHoldId": "CauseOfHoldId", "CauseHeroinRelatedId": "CauseHeroinRelatedId"}),
+        (tables["case_details"], "Id", "Id", {c: c for c in ("PathologistId", "PathologistAssistantId")}),
+    ])
+    # Most cases have no autopsy, and many certificates are not signed yet.
+    j = join_where_known(j, names, "SignedById", "Id", {"CompleteName": "DeathCertSignedBy"}, "Id")
+    j = join_where_known(j, staff_categories(tables["people"]), "SignedById", "NameDataId", {"Category": "DeathCertSignedByCat"}, "Id")
+    j = join_where_known(j, names, "PathologistId", "Id", {"CompleteName": "AutopsyPathologist"}, "Id")
+    j = join_where_known(j, names, "PathologistAssistantId", "Id", {"CompleteName": "AutopsyPathologistAsst"}, "Id")
     j = decode_lookups(j, tables["code_items"], {"CauseOfHoldId": "PendingReason",
                                                  "CauseHeroinRelatedId": "HeroinRelated",
                                                  "MannerOfDeathId": "Manner",
                                                  "SubMannerOfDeathId": "SubManner"})
-    # Slots are packed once per certificate, from the lines of the selected cases' certificates.
-    lines = tables["death_certificate_causes"].join(c.select(q("DeathCertificateId").alias("__dc")),
-                                                    q("DeathCertificateId") == q("__dc"), "left_semi")
-    slots = cause_slots(lines).select(q("DCId").alias("__sdc"), "slot_row", *CAUSE_SLOTS)
-    j = j.join(slots, q("DeathCertificateId") == q("__sdc"), "left")
-    return j.select("CaseNum", *CAUSE_SLOTS, q("OtherCause").alias("CauseOther"), "PendingReason",
-                    q("HowInjury").alias("InjuryDescription"), "HeroinRelated", "Manner", "SubManner",
-                    q("DrugRelated").alias("Probable OD"), "AutopsyPathologist", "AutopsyPathologistAsst",
-                    "DeathCertSignedBy", "DeathCertSignedByCat").orderBy(F.asc_nulls_first("CaseNum"))
+    j = enrich(j, [(slots, "DeathCertificateId", "DCId", {s: s for s in CAUSE_SLOTS})])
+    return j.select("CaseNum", *CAUSE_SLOTS, "CauseOther", "PendingReason", "InjuryDescription", "HeroinRelated", "Manner",
+                    "SubManner", "Probable OD", "AutopsyPathologist", "AutopsyPathologistAsst", "DeathCertSignedBy",
+                    "DeathCertSignedByCat").orderBy(F.asc_nulls_first("CaseNum"))
 
 
 def death_location_extract(tables: Mapping[str, DataFrame],
                            prefixes: Sequence[str] = config.CASE_YEAR_PREFIXES) -> DataFrame:
     """Per selected case: place of death, hospital name and death address."""
-    cases = with_missing_columns(tables["cases"], {"DeathLocationId": "bigint"})
-    c = case_year_cases(cases, prefixes).select("CaseNum", "DeathLocationId")
-    dl = tables["death_locations"].select(q("Id").alias("__dl"), "DeathPlace", "DeathAddressId", "DeathPlaceOrganizationId")
-    addr = tables["addresses"].select(q("Id").alias("__a"), "Addr", "City", "ZipCode", "County", "stte")
-    org = tables["organizations"].select(q("Id").alias("__o"), q("nme").alias("Hospital"))
-    j = (c.join(dl, q("DeathLocationId") == q("__dl"), "left")
-         .join(addr, q("DeathAddressId") == q("__a"), "left")
-         .join(org, q("DeathPlaceOrganizationId") == q("__o"), "left"))
-    return j.select("CaseNum", "DeathPlace", "Hospital", q("Addr").alias("Address"), "City",
-                    q("ZipCode").alias("Zip"), "County", q("stte").alias("State")).orderBy(F.asc_nulls_first("CaseNum"))
+    j = enrich(case_year_cases(tables["cases"], prefixes), [
+        (tables["case_details"], "Id", "Id", {"DeathPlace": "DeathPlace", "DeathPlaceOrganization": "Hospital",
+                                              "DeathAddressId": "DeathAddressId"}),
+        (tables["addresses"], "DeathAddressId", "Id",
+         {"Addr": "Address", "City": "City", "ZipCode": "Zip", "County": "County", "stte": "State"}),
+    ])
+    return j.select("CaseNum", "DeathPlace", "Hospital", "Address", "City", "Zip", "County",
+                    "State").orderBy(F.asc_nulls_first("CaseNum"))
 
 
 EXTRACT_TABLES = ("cases", "decedents", "decedents_items", "names_data", "narratives",
                   "death_certificates", "death_certificate_causes", "tox_results", "code_items")
-OPTIONAL_TABLES = {"addresses": ADDRESSES_DDL, "incidents": INCIDENTS_DDL, "autopsies": AUTOPSIES_DDL,
-                   "death_locations": DEATH_LOCATIONS_DDL, "organizations": ORGANIZATIONS_DDL,
-                   "people": PEOPLE_DDL, "person_categories": PERSON_CATEGORIES_DDL}
 
 
 def load_extract_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

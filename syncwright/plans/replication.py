@@ -26,7 +26,7 @@ from syncwright.operators.schema import column_catalog, compare_schemas
 from syncwright.operators.sync import (SyncPlan, changed_cases_from_audit, changed_ids_from_audit,
                                        changed_ids_from_parent, classify_refresh, full_refresh, sync_by_changes,
                                        sync_by_keys, update_registry)
-from syncwright.plans.common import load
+from syncwright.plans.common import cause_lines, load, load_present
 from syncwright.session import fresh_folder
 from syncwright.sources.tables import SOURCE_TABLE_NAMES, declared_schema, read_table
 from syncwright.sources.warehouse import StagedVersion, Warehouse
@@ -164,20 +164,31 @@ FULL_REFRESH_NARRATIVES_SQL = cleaned_select_sql("narratives", [
 
 
 def changes_ids_for(audits: DataFrame, source: DataFrame, schema: str, table: str, id_column: str | None,
-                    watermark: datetime, hours: int, cap: int | None) -> tuple[str, DataFrame] | None:
+                    watermark: datetime, hours: int, cap: int | None,
+                    death_records: DataFrame | None = None) -> tuple[str, DataFrame] | None:
     """Pick the change feed of a table: the audit feed by table name for the ``dbo`` schema,
-    else the table's own ``ModifiedDateTime`` when it has ``DeathRecord_ID``, else case numbers
-    audited in any table when it has ``CaseNum``. None when no feed applies."""
+    else the time its death record was modified when it has ``DeathRecord_ID`` (its own column or, for
+    child tables, that of ``death_records``), else case numbers audited in any table when it has
+    ``CaseNum``. None when no feed applies."""
     if schema == "dbo" and id_column and id_column in source.columns:
         ids = changed_ids_from_audit(audits, watermark, hours, cap, table).select("TableId")
         return id_column, ids
-    if "DeathRecord_ID" in source.columns and "ModifiedDateTime" in source.columns:
-        return "DeathRecord_ID", changed_ids_from_parent(source, "DeathRecord_ID", "ModifiedDateTime", watermark, hours)
+    parent = source if "ModifiedDateTime" in source.columns else death_records
+    if "DeathRecord_ID" in source.columns and parent is not None:
+        return "DeathRecord_ID", changed_ids_from_parent(parent, "DeathRecord_ID", "ModifiedDateTime", watermark, hours)
     if "CaseNum" in source.columns:
         return "CaseNum", changed_cases_from_audit(audits, watermark, hours, cap)
     return None
 
 
+def sync_keys(columns: Sequence[str], id_column: str | None) -> list[str]:
+    """Keys of a keyed sync: the declared id column, else the record id and case number where the table
+    has them, else the whole row."""
+    if id_column in columns:
+        return [id_column]
+    return [c for c in ("DeathRecord_ID", "CaseNum") if c in columns] or list(columns)
+
+
 def _with_live_counts(spark: SparkSession, registry: DataFrame, sources: Mapping[str, DataFrame],
                       targets: Mapping[str, DataFrame | None], parallelism: int) -> DataFrame:
     """``registry`` with the row counts that both sides have now, for every table present."""
@@ -225,7 +236,7 @@ def sync_tables(spark: SparkSession, wh: Warehouse, sources: Mapping[str, DataFr
             if mode == "changes":
                 mark = copy_marks.get(name)
                 feed = None if mark is None else changes_ids_for(
-                    audits, source, r["from_schema"], name, r["id_column"], mark, hours, cap)
+                    audits, source, r["from_schema"], name, r["id_column"], mark, hours, cap, sources.get("DeathRecord"))
                 if mark is None:
                     mode = "full"
                 elif feed is None:
@@ -233,8 +244,7 @@ def sync_tables(spark: SparkSession, wh: Warehouse, sources: Mapping[str, DataFr
             if mode == "full":
                 out = full_refresh_table(wh, name, source, as_of)
             elif mode == "keys":
-                keys = [r["id_column"]] if r["id_column"] in source.columns else source.columns
-                out = key_sync_table(wh, name, source, keys, as_of)
+                out = key_sync_table(wh, name, source, sync_keys(source.columns, r["id_column"]), as_of)
             elif mode == "changes":
                 id_col, ids = feed
                 out = change_sync_table(wh, name, source, id_col, ids, as_of)
@@ -272,4 +282,8 @@ def sync_all_tables_job(spark: SparkSession, source_dir: str, as_of: datetime =
         wh.replace(REGISTRY, t["table_registry"], count=False)
         wh.import_copy_log(t["copy_log"])
     sources = {name: read_table(spark, source_dir, table) for name, table in SOURCE_TABLE_NAMES.items()}
+    sources |= load_present(spark, source_dir, {"Addresses": "addresses", "People": "people", "DeathRecord": "death_record"})
+    if "DeathRecord" in sources:  # the warehouse keeps cause lines as a table of their own
+        sources["DeathRecordCauses"] = cause_lines(sources["DeathRecord"])
+        sources["DeathRecord"] = sources["DeathRecord"].drop("Causes")
     return sync_tables(spark, wh, sources, t["audits"], as_of)

@@ -4,7 +4,8 @@ comparison."""
 import duckdb
 
 CASE_TABLES = ["cases", "decedents", "decedents_items", "names_data", "narratives", "death_certificates",
-               "death_certificate_causes", "tox_results", "code_items", "audits", "table_registry", "copy_log"]
+               "death_certificate_causes", "tox_results", "code_items", "audits", "table_registry", "copy_log",
+               "addresses", "case_details", "people", "death_record"]
 
 
 def duck_for(folder: str):

@@ -3,7 +3,8 @@ tables and on the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from syncwright.plans import audit, catalog, extracts, registry, replication, surveillance, validation
+from syncwright.plans import (audit, catalog, death_records, extracts, overdoses, registry, replication, surveillance,
+                              validation)
 from syncwright.streaming import feeds
 
 from sw_support import assert_matches_sql, duck_for
@@ -50,6 +51,8 @@ JOBS = [
     (feeds.keyword_alerts_job, feeds.STREAM_KEYWORD_ALERTS_SQL),
     (feeds.copy_watermarks_job, feeds.STREAM_COPY_WATERMARKS_SQL),
     (registry.copy_log_vs_registry_job, registry.COPY_LOG_VS_REGISTRY_SQL),
+    (death_records.link_death_records_job, death_records.LINK_DEATH_RECORDS_SQL),
+    (overdoses.overdose_monthly_report_job, overdoses.OVERDOSE_MONTHLY_REPORT_SQL),
     (validation.case_number_anomalies_job, validation.CASE_NUMBER_ANOMALIES_SQL),
 ]
 

@@ -23,6 +23,17 @@ def test_prefix_filter_reaches_parquet(spark, sf01):
     assert "StringStartsWith(CaseNum,18)" in text
 
 
+def test_rows_without_an_id_are_dealt_to_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from syncwright.operators.relational import join_where_known
+    rows = spark.range(2000).select("id", F.when(F.col("id") < 10, F.col("id")).alias("staff"))
+    names = spark.range(20).select(F.col("id").alias("k"), F.concat(F.lit("n"), "id").alias("name"))
+    out = join_where_known(rows, names.hint("shuffle_hash"), "staff", "k", {"name": "name"}, "id")
+    assert out.count() == 2000 and out.filter("name = concat('n', staff)").count() == 10
+    assert "hashpartitioning(staff" in plan_text(out) and "__deal" in plan_text(out).split("hashpartitioning(staff")[1][:20]
+
+
 def test_lookback_filter_reaches_parquet(spark, sf01):
     text = plan_text(audit.changed_cases_job(spark, sf01))
     assert "GreaterThanOrEqual(dte,2021-12-31T01:00)" in text

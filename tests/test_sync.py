@@ -165,12 +165,36 @@ def test_change_feed_choice(spark):
                                    "DeathRecord_ID bigint, ModifiedDateTime timestamp_ntz")
     col, ids = changes_ids_for(audits, parent, "vital", "DeathRecord", "DeathRecord_ID", w, 12, 50_000)
     assert col == "DeathRecord_ID" and rows_of(ids) == [(1,)]
+    child = spark.createDataFrame([(1, "x"), (2, "y")], "DeathRecord_ID bigint, CauseText string")
+    col, ids = changes_ids_for(audits, child, "vital", "DeathRecordCauses", None, w, 12, None, death_records=parent)
+    assert col == "DeathRecord_ID" and rows_of(ids) == [(1,)]
     by_case = spark.createDataFrame([("21-7", 1)], "CaseNum string, n int")
     col, ids = changes_ids_for(audits, by_case, "vital", "Other", None, w, 12, 50_000)
     assert col == "CaseNum" and rows_of(ids) == [("21-7",)]
     assert changes_ids_for(audits, spark.createDataFrame([(1,)], "x int"), "vital", "X", None, w, 12, 50_000) is None
 
 
+def test_default_keys():
+    from syncwright.plans.replication import sync_keys
+    assert sync_keys(["Id", "CaseNum"], "Id") == ["Id"]
+    assert sync_keys(["CaseNum", "v", "DeathRecord_ID"], None) == ["DeathRecord_ID", "CaseNum"]
+    assert sync_keys(["Id", "Id2"], None) == ["Id", "Id2"]
+
+
+def test_cause_lines_follow_their_changed_records(spark, scratch):
+    from syncwright.plans.death_records import CAUSES, sync_cause_lines
+    from syncwright.sources.warehouse import Warehouse
+    ddl = "DeathRecord_ID bigint, ModifiedDateTime timestamp_ntz, Causes array<string>"
+    old, new = datetime(2021, 6, 1), datetime(2021, 12, 2)
+    wh = Warehouse(spark, scratch + "/wh")
+    first = sync_cause_lines(wh, spark.createDataFrame([(1, old, ["a", None]), (2, old, ["b"]), (3, old, [])], ddl), datetime(2021, 12, 1))
+    assert (first.mode, first.loaded) == ("full", 3)
+    later = spark.createDataFrame([(1, new, ["a\tb"]), (2, old, ["unmarked edit"]), (3, new, ["c"])], ddl)
+    second = sync_cause_lines(wh, later, datetime(2021, 12, 3))
+    assert (second.deleted, second.loaded) == (2, 2)
+    assert sorted(rows_of(wh.read(CAUSES))) == [(1, 1, "a;b"), (2, 1, "b"), (3, 1, "c")]
+
+
 def test_schema_comparison_and_drift_goldens(spark):
     from pyspark.sql import functions as F
 
