@@ -65,3 +65,10 @@ def test_heavy_hitters_exact_threshold(spark, sf01):
         if c >= 0.01 * n:
             assert k in got and abs(got[k] - c) <= 0.01 * c
     assert all(exact.get(k, 0) >= 0.009 * n for k in got)
+
+
+def test_reviewed_judgements_are_learnt_from_lab_results(spark, sf01):
+    from syncwright.plans.common import load
+    tables = load(spark, sf01, ["death_certificates", "narratives", "tox_results", "cases", "case_details"])
+    fitted = model.fit_drug_related(model.certificate_features(tables).persist())
+    assert fitted.holdout_auc > 0.8
