@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,20 @@ def gather(blob: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray
     return blob[np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+class Pairs(dict):
+    """Whether two tokens may be neighbours, worked out once for each pair that comes up."""
+
+    def __init__(self, compatible):
+        super().__init__()
+        self.compatible = compatible
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= PAIRS:
+            self.clear()
+        known = self[pair] = self.compatible(*pair)
+        return known
+
+
 class ByteBpe:
     """A vocabulary. Ids are kept as bytes of 32-bit integers, and each word is worked out once."""
 
@@ -67,25 +82,20 @@ class ByteBpe:
             if self.formed[whole] < 0:
                 self.formed[whole], self.halves[whole] = n, (a, b)
         self.automaton = ahocorasick.Automaton()
-        for t, i in vocab.items():
-            if len(spell[t]) == 1 or self.formed[i] >= 0:
-                self.automaton.add_word(spell[t].decode("latin-1"), i)
+        usable = {spell[t]: i for t, i in vocab.items() if len(spell[t]) == 1 or self.formed[i] >= 0}
+        for t, i in usable.items():
+            self.automaton.add_word(t.decode("latin-1"), i)
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.shorter = [-1] * len(table)  # of the tokens that a token begins with, the longest
+        for t, i in usable.items():
+            self.shorter[i] = next((usable[t[:k]] for k in range(len(t) - 1, 0, -1) if t[:k] in usable), -1)
+        self.pairs = Pairs(self.compatible)
         self.words = regex.compile(WORDS).findall
-        self.part = Remembered(lambda w: np.array(self.encode_word(w.encode()), np.int32).tobytes())
+        self.part = Remembered(lambda w: array("i", self.encode_word(w)).tobytes())
         self.texts = Wordwise(self.apart, special)
 
     def compatible(self, a: int, b: int) -> bool:
         """Whether merging the bytes of both leaves the border between them."""
-        known = self.pairs.get((a, b))
-        if known is None:
-            if len(self.pairs) >= PAIRS:
-                self.pairs.clear()
-            known = self.pairs[a, b] = self._border_stays(a, b)
-        return known
-
-    def _border_stays(self, a: int, b: int) -> bool:
         # Undo the latest merge on either side of the border. Had the two parts there been merged before
         # the merge that was undone, the border would be gone. Equal merges go from left to right.
         until = float("inf")
@@ -100,27 +110,30 @@ class ByteBpe:
             else:
                 until, b = right + 0.5, self.halves[b][0]
 
-    def encode_word(self, word: bytes) -> list[int]:
-        found: list[list[int]] = [[] for _ in word]  # tokens by where they begin, short to long
-        for end, t in self.automaton.iter(word.decode("latin-1")):
-            found[end - self.size[t] + 1].append(t)
-        left, closed = list(map(len, found)), set()
+    def encode_word(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1")
+        longest = [-1] * len(word)  # the longest token from each place on; those found later are longer
+        for end, t in self.automaton.iter(word):
+            longest[end + 1 - self.size[t]] = t
+        size, shorter, pairs = self.size, self.shorter, self.pairs
         out: list[int] = []
-        at = 0
-        while at < len(word):
-            k = left[at]
-            while k:
-                k -= 1
-                t = found[at][k]
-                if at + self.size[t] not in closed and (not out or self.compatible(out[-1], t)):
-                    left[at] = k
-                    out.append(t)
-                    at += self.size[t]
-                    break
-            else:  # no token fits here, so no border is here
+        closed: set[int] = set()
+        at, last, t = 0, -1, longest[0]
+        while True:
+            while t >= 0 and (at + size[t] in closed or last >= 0 and not pairs[last, t]):
+                t = shorter[t]
+            if t < 0:  # no token fits here, so no border is here
                 closed.add(at)
-                at -= self.size[out.pop()]
-        return out
+                t = out.pop()
+                at -= size[t]
+                last, t = out[-1] if out else -1, shorter[t]
+                continue
+            out.append(t)
+            at += size[t]
+            if at == len(word):
+                return out
+            last, t = t, longest[at]
 
     def apart(self, text: str) -> bytes:
         return b"".join(map(self.part.__getitem__, self.words(text)))
