@@ -14,7 +14,7 @@ import os
 from array import array
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from syncwright.llm.wordwise import Wordwise
 
 #: The split into words that byte-level vocabularies of this family are built on.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-PAIRS = 1_000_000
+PAIRS = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -152,34 +152,58 @@ def vocabulary(file: str) -> ByteBpe:
     return ByteBpe(file)
 
 
+def encoded(texts: pa.Array, file: str) -> pa.Array:
+    ids = [vocabulary(file).encode(t.as_py()) for t in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.array([], np.int32), *ids]))
+
+
+def decoded(ids: pa.Array, file: str) -> pa.Array:
+    return pa.array([vocabulary(file).decode(i.values.to_numpy() if i.is_valid else None) for i in ids], pa.string())
+
+
 def encode_texts(docs: DataFrame, vocabulary_file: str, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text; null and empty texts have none.
 
     Strings of special tokens inside a text become those tokens. ``vocabulary_file`` must be readable
     under the same path on every executor. ``out_col`` replaces a column of that name."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(vocabulary(vocabulary_file).encode)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return encoded(texts, vocabulary_file)
 
-    return docs.withColumn(out_col, encode(F.coalesce(F.col(text_col), F.lit(""))))
+    return docs.withColumn(out_col, encode(F.col(text_col)))
 
 
 def decode_ids(docs: DataFrame, vocabulary_file: str, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
     """``docs`` with the text that each array of token ids stands for, special tokens included; null ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(vocabulary(vocabulary_file).decode)
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return decoded(ids, vocabulary_file)
+
+    return docs.withColumn(out_col, decode(F.col(ids_col).cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, vocabulary_file: str, text_col: str = "text", out_col: str = "round_trip") -> DataFrame:
+    """``docs`` with ``out_col``, the ``token_ids`` of each text and the text ``decoded`` from them.
+
+    Same as ``encode_texts`` and ``decode_ids`` one after the other, but one Python process a task does
+    both, with one vocabulary in memory."""
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoded(texts, vocabulary_file)
+        return pa.StructArray.from_arrays([ids, decoded(ids, vocabulary_file)], ["token_ids", "decoded"])
 
-    return docs.withColumn(out_col, decode(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))
+    return docs.withColumn(out_col, both(F.col(text_col)))
 
 
 def round_trip_job(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
     """Number and digest of each document's token ids, and a digest of the text decoded from them."""
     file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids = encode_texts(read(spark, folder, "documents").select("doc_id", "text"), file).drop("text")
-    return decode_ids(ids, file).select(
+    docs = round_trip(read(spark, folder, "documents").select("doc_id", "text"), file).select("doc_id", "round_trip.*")
+    return docs.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
