@@ -6,270 +6,84 @@ slot even when it is null and closes the row; any later value, null or not, open
 the same parent. So ``[a,b,c,d,e]`` packs into ``(a,b,c,d)`` and ``(e,-,-,-)``, and ``[a,null,b]``
 into ``(a,b,-,-)``.
 
-The walk is a finite-state machine: the state is how many leading slots are filled (0 to n-1) or
-"closed" (no open row); each value maps every state to a next state, and opening a row counts
-one. ``pivot_slots`` computes every value's state as a segmented parallel prefix scan of these
-maps, so no parent's values are ever gathered in one place:
-
-1. values are cut into blocks of consecutive ids, ``(parent, id >> 16)``, hash-partitioned on
-   the block and sorted by id; a parent with very many values spreads over many tasks, and a
-   block holds at most 65,536 values because ids are unique;
-2. a vectorised numpy scan over each task's sorted rows (``mapInPandas``, streaming Arrow
-   batches and carrying the running map across batches) gives each block's composed map;
-3. the block maps are scanned per parent the same way, giving each block's entry state and the
-   number of rows opened before it;
-4. the values are scanned again with their block's entry state, emitting ``(parent, row, slot,
-   value)``, and a group-by of at most ``n`` values per output row builds the rows.
-
-``pivot_slots_in_groups`` is the same packing as one JVM-side fold per parent after a single
-shuffle; it holds one parent's values in one task. ``pivot_slots`` uses it when a first
-aggregation shows that no parent holds more than ``FOLD_GROUP_LIMIT`` values, and the scan
-otherwise.
+All a value needs to know of earlier ones is how many slots of the current row are taken. So a
+parent's values are walked in blocks of neighbouring ids, and no task ever holds all of a large
+parent. Each block is first summed up by where it leads from every possible start; following these
+sums block by block gives each one's true start, and rows that two blocks share are merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncwright.operators.relational import q
 
-# Values of one parent with ids in the same block of 2**BLOCK_BITS ids are scanned together.
-BLOCK_BITS = 16
-
-
-def _fold_sql(slots: int, value_type: str) -> str:
-    names = [f"s{i}" for i in range(slots)]
-    row_type = "struct<" + ",".join(f"{n}:{value_type}" for n in names) + ">"
-    null = f"cast(null as {value_type})"
-
-    def row(values: dict) -> str:
-        return "named_struct(" + ", ".join(f"'{n}', {values.get(n, null)}" for n in names) + ")"
-
-    cur = {n: f"acc.cur.{n}" for n in names}
-    closed = slots  # state: number of filled leading slots, or `closed` when no row is open
-    last = names[-1]
-    branches = [
-        # No open row: this value opens one.
-        f"WHEN acc.state = {closed} THEN named_struct('done', acc.done, 'cur', "
-        f"{row({names[0]: 'x.v'})}, 'state', IF(x.v IS NULL, 0, 1))",
-        # Leading slots full: the value fills the last slot, even when null, and closes the row.
-        f"WHEN acc.state = {slots - 1} THEN named_struct('done', concat(acc.done, array("
-        f"{row({**cur, last: 'x.v'})})), 'cur', {row({})}, 'state', {closed})",
-        "WHEN x.v IS NULL THEN acc",
-    ]
-    for i in range(slots - 1):
-        filled = {**cur, names[i]: "x.v"}
-        branches.append(f"WHEN acc.state = {i} THEN named_struct('done', acc.done, 'cur', "
-                        f"{row(filled)}, 'state', {i + 1})")
-    step = "CASE " + " ".join(branches) + " END"
-    init = (f"named_struct('done', cast(array() as array<{row_type}>), 'cur', {row({})}, "
-            f"'state', {closed})")
-    finish = f"IF(acc.state = {closed}, acc.done, concat(acc.done, array(acc.cur)))"
-    return f"aggregate(__vals, {init}, (acc, x) -> {step}, acc -> {finish})"
-
-
-def pivot_slots_in_groups(df: DataFrame, key: str, order_by: Sequence[str] | str, value: str,
-                          slot_names: Sequence[str] = ("CauseA", "CauseB", "CauseC", "CauseD"),
-                          key_alias: str | None = None, row_col: str = "slot_row") -> DataFrame:
-    """Pack each ``key``'s values, ordered by ``order_by``, into ``slot_names`` with one fold per
-    key; one output row per packed row with ``row_col`` = 1, 2, ... Rows with a null key are
-    left out. Holds one key's values in one task."""
-    order_by = [order_by] if isinstance(order_by, str) else list(order_by)
-    slots = len(slot_names)
-    value_type = df.schema[value].dataType.simpleString()
-    ordered = F.struct(*[q(o).alias(f"o{i}") for i, o in enumerate(order_by)], q(value).alias("v"))
-    grouped = (df.filter(q(key).isNotNull())
-               .groupBy(q(key).alias("__key"))
-               .agg(F.sort_array(F.collect_list(ordered)).alias("__vals")))
-    packed = grouped.select("__key", F.posexplode(F.expr(_fold_sql(slots, value_type))).alias("__pos", "__row"))
-    return packed.select(
-        F.col("__key").alias(key_alias or key),
-        (F.col("__pos") + 1).cast("int").alias(row_col),
-        *[F.col(f"__row.s{i}").alias(name) for i, name in enumerate(slot_names)])
-
-
-# ---------------------------------------------------------------- transition-map scan
-
-def scan_kernels(slots: int):
-    """The three per-partition passes of the split scan, as functions of an iterator of sorted
-    pandas batches. They are built inside this factory so that they travel to the Python
-    workers whole, needing only numpy and pandas there."""
-    import numpy as np
-    import pandas as pd
-
-    closed = slots
-    width = slots + 1
-    # Next state of each state (0..slots-1 filled, `closed`) for a non-null and a null value, and
-    # the rows each opens (one, when it starts from `closed`).
-    non_null = np.array([i + 1 for i in range(slots - 1)] + [closed, 1], dtype=np.int64)
-    null = np.array(list(range(slots - 1)) + [closed, 0], dtype=np.int64)
-    opens_row = np.zeros(width, dtype=np.int64)
-    opens_row[closed] = 1
-    exit_cols = [f"e{i}" for i in range(width)]
-    open_cols = [f"n{i}" for i in range(width)]
-
-    def compose(a_exit, a_opens, b_exit, b_opens):
-        """Maps ``a`` then ``b``, row by row."""
-        return (np.take_along_axis(b_exit, a_exit, axis=1),
-                a_opens + np.take_along_axis(b_opens, a_exit, axis=1))
+# Values of one parent with ids in the same block of 2**BLOCK_BITS ids are walked together.
+BLOCK_BITS = 14
 
-    def segmented_scan(exits, opens, starts):
-        """Inclusive prefix compositions of row maps within segments (``starts`` marks each
-        segment's first row), by recursive doubling: O(n log n) vectorised work."""
-        n = len(exits)
-        idx = np.arange(n)
-        first = np.maximum.accumulate(np.where(starts, idx, 0))
-        e, o = exits.copy(), opens.copy()
-        d = 1
-        while d < n:
-            j = idx - d
-            ok = j >= first
-            rows, prev = idx[ok], j[ok]
-            ne, no = compose(e[prev], o[prev], e[rows], o[rows])
-            e[rows], o[rows] = ne, no
-            d <<= 1
-        return e, o
 
-    class Carry:
-        """Running map of the segment still open at the end of a batch."""
-        key = None
-        exit = None
-        opens = None
+def _exits(values: str, slots: int) -> Column:
+    """For 0 to ``slots`` slots taken before a block: how many are taken after it, and the rows it opens."""
+    def step(ways: Column, value: Column) -> Column:
+        return F.transform(ways, lambda way: F.struct(
+            F.when(way["taken"] == slots - 1, slots).otherwise(way["taken"] % slots + value.isNotNull().cast("int")).alias("taken"),
+            (way["opened"] + (way["taken"] == slots).cast("long")).alias("opened")))
 
-    def scan_batch(pdf, key_cols, exits, opens, carry):
-        """Inclusive (P) and exclusive (X, before each row) prefix maps of one sorted batch,
-        continuing the carried segment when the batch starts inside it."""
-        n = len(pdf)
-        keys = [pdf[c].to_numpy() for c in key_cols]
-        starts = np.zeros(n, dtype=bool)
-        starts[0] = True
-        for k in keys:
-            starts[1:] |= k[1:] != k[:-1]
-        p_exit, p_opens = segmented_scan(exits, opens, starts)
-        ident = np.broadcast_to(np.arange(width, dtype=np.int64), (n, width))
-        x_exit = np.where(starts[:, None], ident, np.roll(p_exit, 1, axis=0))
-        x_opens = np.where(starts[:, None], 0, np.roll(p_opens, 1, axis=0))
-        continues = carry.key is not None and carry.key == tuple(k[0] for k in keys)
-        if continues:
-            end = int(np.argmax(starts[1:])) + 1 if starts[1:].any() else n
-            c_exit = np.broadcast_to(carry.exit, (end, width))
-            c_opens = np.broadcast_to(carry.opens, (end, width))
-            p_exit[:end], p_opens[:end] = compose(c_exit, c_opens, p_exit[:end], p_opens[:end])
-            x_exit[:end], x_opens[:end] = compose(c_exit, c_opens, x_exit[:end], x_opens[:end])
-        return starts, continues, p_exit, p_opens, x_exit, x_opens
+    starts = [F.struct(F.lit(n).alias("taken"), F.lit(0).cast("long").alias("opened")) for n in range(slots + 1)]
+    return F.aggregate(values, F.array(*starts), step)
 
-    def value_maps(is_null):
-        exits = np.where(is_null[:, None], null[None, :], non_null[None, :])
-        return exits, np.broadcast_to(opens_row, exits.shape).copy()
 
-    def keep_carry(carry, key, p_exit, p_opens):
-        carry.key = key
-        carry.exit, carry.opens = p_exit[-1].copy(), p_opens[-1].copy()
+def _entries(blocks: str) -> Column:
+    """(block, taken, opened) before each of one parent's blocks, which come in order with their exits."""
+    def step(walk: Column, block: Column) -> Column:
+        way = block["exits"][walk["taken"]]
+        entry = F.struct(block["block"].alias("block"), walk["taken"].alias("taken"), walk["opened"].alias("opened"))
+        return F.struct(F.concat(walk["entries"], F.array(entry)).alias("entries"), way["taken"].alias("taken"),
+                        (walk["opened"] + way["opened"]).alias("opened"))
 
-    def block_summaries(batches):
-        """Composed map of each (parent, block) segment."""
-        carry = Carry()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            exits, opens = value_maps(pdf["v"].isna().to_numpy())
-            starts, continues, p_exit, p_opens, _, _ = scan_batch(pdf, ["k", "b"], exits, opens, carry)
-            out = []
-            if carry.key is not None and not continues:
-                out.append((*carry.key, *carry.exit, *carry.opens))
-            for i in np.nonzero(starts[1:])[0]:
-                out.append((pdf["k"].iat[i], pdf["b"].iat[i], *p_exit[i], *p_opens[i]))
-            last = len(pdf) - 1
-            keep_carry(carry, (pdf["k"].iat[last], pdf["b"].iat[last]), p_exit, p_opens)
-            if out:
-                yield pd.DataFrame(out, columns=["k", "b", *exit_cols, *open_cols])
-        if carry.key is not None:
-            yield pd.DataFrame([(*carry.key, *carry.exit, *carry.opens)], columns=["k", "b", *exit_cols, *open_cols])
+    none = F.array().cast("array<struct<block:bigint,taken:int,opened:bigint>>")
+    # Before the first value no row is open, which is the same as a full one.
+    start = F.struct(none.alias("entries"), (F.size(F.col(blocks)[0]["exits"]) - 1).alias("taken"), F.lit(0).cast("long").alias("opened"))
+    return F.aggregate(blocks, start, step, lambda walk: walk["entries"])
 
-    def block_entries(batches):
-        """Entry state and rows opened before each block of a parent."""
-        carry = Carry()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            exits = pdf[exit_cols].to_numpy(dtype=np.int64)
-            opens = pdf[open_cols].to_numpy(dtype=np.int64)
-            _, _, p_exit, p_opens, x_exit, x_opens = scan_batch(pdf, ["k"], exits, opens, carry)
-            keep_carry(carry, (pdf["k"].iat[len(pdf) - 1],), p_exit, p_opens)
-            yield pd.DataFrame({"k": pdf["k"], "b": pdf["b"], "entry": x_exit[:, closed],
-                                "base": x_opens[:, closed]})
 
-    def place_values(batches):
-        """Row and slot of each value that fills a slot, and of each null that opens a row."""
-        carry = Carry()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            is_null = pdf["v"].isna().to_numpy()
-            exits, opens = value_maps(is_null)
-            _, _, p_exit, p_opens, x_exit, x_opens = scan_batch(pdf, ["k", "b"], exits, opens, carry)
-            last = len(pdf) - 1
-            keep_carry(carry, (pdf["k"].iat[last], pdf["b"].iat[last]), p_exit, p_opens)
-            entry = pdf["entry"].to_numpy(dtype=np.int64)[:, None]
-            before = np.take_along_axis(x_exit, entry, axis=1)[:, 0]
-            opened = pdf["base"].to_numpy(dtype=np.int64) + np.take_along_axis(x_opens, entry, axis=1)[:, 0]
-            row = opened + (before == closed)
-            slot = np.where(is_null, -1, np.where(before == closed, 0, before))
-            keep = ~is_null | (before == closed)
-            yield pd.DataFrame({"k": pdf["k"][keep], "r": row[keep], "s": slot[keep], "v": pdf["v"][keep]})
+def _rows(values: str, taken: Column, slots: int, value_type: str) -> Column:
+    """The row that is current before a block, with nulls for what it holds already, and all that the block opens."""
+    def step(walk: Column, value: Column) -> Column:
+        full = F.size(walk["row"]) == slots
+        row = F.when(full, F.array().cast(f"array<{value_type}>")).otherwise(walk["row"])
+        skipped = value.isNull() & (F.size(row) < slots - 1)
+        return F.struct(F.when(full, F.concat(walk["done"], F.array(walk["row"]))).otherwise(walk["done"]).alias("done"),
+                        F.when(skipped, row).otherwise(F.concat(row, F.array(value))).alias("row"))
 
-    return block_summaries, block_entries, place_values
-
-
-# Parents with at most this many values are packed by one fold each.
-FOLD_GROUP_LIMIT = 10_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Number of values of the largest non-null ``key`` (0 when there is none); one aggregation
-    with a map-side partial count."""
-    row = (df.filter(q(key).isNotNull()).groupBy(q(key)).agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.max("n").alias("m")).collect()[0])
-    return int(row["m"] or 0)
+    start = F.struct(F.array().cast(f"array<array<{value_type}>>").alias("done"),
+                     F.array_repeat(F.lit(None).cast(value_type), taken).alias("row"))
+    return F.aggregate(values, start, step, lambda walk: F.concat(walk["done"], F.array(walk["row"])))
 
 
 def pivot_slots(df: DataFrame, key: str, order_by: str, value: str,
                 slot_names: Sequence[str] = ("CauseA", "CauseB", "CauseC", "CauseD"),
-                key_alias: str | None = None, row_col: str = "slot_row", method: str = "auto") -> DataFrame:
-    """Pack each ``key``'s values, ordered by the unique integer ``order_by``, into
+                key_alias: str | None = None, row_col: str = "slot_row") -> DataFrame:
+    """Pack each ``key``'s values, ordered by the integer ``order_by`` (nulls first), into
     ``slot_names``; one output row per packed row with ``row_col`` = 1, 2, ... in walking order.
-    Rows with a null key are left out.
-
-    ``method="auto"`` measures the largest parent first: when it holds at most
-    ``FOLD_GROUP_LIMIT`` values every parent is packed by one fold (groups proven small),
-    otherwise by the split scan described in the module notes. ``"fold"`` and ``"scan"`` force
-    one of them."""
-    if method == "auto":
-        method = "fold" if largest_group(df, key) <= FOLD_GROUP_LIMIT else "scan"
-    if method == "fold":
-        return pivot_slots_in_groups(df, key, order_by, value, slot_names, key_alias, row_col)
+    Rows with a null key are left out."""
     slots = len(slot_names)
-    width = slots + 1
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     value_type = df.schema[value].dataType.simpleString()
-    lines = (df.filter(q(key).isNotNull())
-             .select(q(key).cast("bigint").alias("k"), q(order_by).cast("bigint").alias("o"),
-                     q(value).alias("v"))
-             .withColumn("b", F.shiftright("o", BLOCK_BITS)))
-    blocks = lines.repartition(parts, "k", "b").sortWithinPartitions("k", "b", "o")
-    summary_schema = ("k bigint, b bigint, " + ", ".join(f"e{i} bigint" for i in range(width)) + ", "
-                      + ", ".join(f"n{i} bigint" for i in range(width)))
-    block_summaries, block_entries, place_values = scan_kernels(slots)
-    summaries = blocks.select("k", "b", "o", "v").mapInPandas(block_summaries, summary_schema)
-    entries = (summaries.repartition(parts, "k").sortWithinPartitions("k", "b")
-               .mapInPandas(block_entries, "k bigint, b bigint, entry bigint, base bigint"))
-    placed = (lines.join(entries, ["k", "b"]).repartition(parts, "k", "b").sortWithinPartitions("k", "b", "o")
-              .select("k", "b", "o", "v", "entry", "base")
-              .mapInPandas(place_values, f"k bigint, r bigint, s bigint, v {value_type}"))
-    rows = placed.groupBy("k", "r").agg(*[F.max(F.when(q("s") == i, q("v"))).alias(name)
-                                          for i, name in enumerate(slot_names)])
-    return rows.select(F.col("k").alias(key_alias or key), F.col("r").cast("int").alias(row_col), *slot_names)
+    at = q(order_by).cast("long")
+    line = F.struct(at.alias("at"), q(value).alias("value"))
+    block = F.coalesce(F.shiftright(at, BLOCK_BITS), F.lit(-2**62))
+    blocks = (df.filter(q(key).isNotNull()).groupBy(q(key).alias("key"), block.alias("block"))
+              .agg(F.sort_array(F.collect_list(line))["value"].alias("values")))
+    entries = (blocks.select("key", F.struct("block", _exits("values", slots).alias("exits")).alias("part"))
+               .groupBy("key").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+               .filter(F.size("parts") > 1).select("key", F.inline(_entries("parts"))))
+    rows = (blocks.join(entries, ["key", "block"], "left")
+            .select("key", F.coalesce("opened", F.lit(0)).alias("opened"),
+                    F.posexplode(_rows("values", F.coalesce("taken", F.lit(slots)), slots, value_type)).alias("nth", "row"))
+            .withColumn("nth", (F.col("opened") + F.col("nth")).cast("int")).filter("nth > 0"))
+    packed = rows.groupBy("key", "nth").agg(*[F.max(F.get("row", F.lit(i))).alias(f"slot{i}") for i in range(slots)])
+    return packed.select(F.col("key").alias(key_alias or key), F.col("nth").alias(row_col),
+                         *[F.col(f"slot{i}").alias(name) for i, name in enumerate(slot_names)])

@@ -25,10 +25,11 @@ def model_pack(values):
     return rows
 
 
-def pack(spark, groups, method="scan"):
-    data = [(key, i, v) for key, vals in groups.items() for i, v in enumerate(vals)]
+def pack(spark, groups, spread=1):
+    """Packed rows by key; ``spread`` is the distance of neighbouring ids."""
+    data = [(key, i * spread, v) for key, vals in groups.items() for i, v in enumerate(vals)]
     df = spark.createDataFrame(data, "k bigint, i bigint, v string")
-    out = pivot_slots(df, "k", "i", "v", SLOTS, method=method).orderBy("k", "slot_row").collect()
+    out = pivot_slots(df, "k", "i", "v", SLOTS).orderBy("k", "slot_row").collect()
     res = {}
     for r in out:
         res.setdefault(r["k"], []).append(tuple(r[s] for s in SLOTS))
@@ -39,7 +40,7 @@ def test_golden_cases(spark):
     groups = {1: ["a", "b", "c", "d", "e"], 2: ["a", None, "b"], 3: ["a", "b", "c", None, "d"], 4: [None],
               5: ["a", "b", "c", "d", None], 6: ["", None, "x"]}
     got = pack(spark, groups)
-    assert got == pack(spark, groups, "fold") == pack(spark, groups, "auto")
+    assert got == pack(spark, groups, spread=10_000) == pack(spark, groups, spread=100_000)
     assert got[1] == [("a", "b", "c", "d"), ("e", None, None, None)]
     assert got[2] == [("a", "b", None, None)]
     assert got[3] == [("a", "b", "c", None), ("d", None, None, None)]
@@ -50,14 +51,14 @@ def test_golden_cases(spark):
 
 def test_null_keys_are_left_out(spark):
     df = spark.createDataFrame([(None, 1, "a"), (7, 2, "b")], "k bigint, i bigint, v string")
-    for method in ("scan", "fold"):
-        assert [r["k"] for r in pivot_slots(df, "k", "i", "v", SLOTS, method=method).collect()] == [7]
+    assert [r["k"] for r in pivot_slots(df, "k", "i", "v", SLOTS).collect()] == [7]
 
 
-def test_auto_picks_scan_for_a_large_parent(spark):
-    from syncwright.operators import slots
-    df = spark.createDataFrame([(1, i, "x") for i in range(slots.FOLD_GROUP_LIMIT + 1)], "k bigint, i bigint, v string")
-    assert slots.largest_group(df, "k") == slots.FOLD_GROUP_LIMIT + 1
+def test_null_ids_come_first_and_keys_keep_their_type(spark):
+    df = spark.createDataFrame([(1, 5, "b"), (1, None, "a"), (1, 10**6, "c")], "k int, i int, v string")
+    out = pivot_slots(df, "k", "i", "v", SLOTS)
+    assert out.schema["k"].dataType.simpleString() == "int"
+    assert [tuple(r) for r in out.collect()] == [(1, 1, "a", "b", "c", None)]
 
 
 @settings(max_examples=15, deadline=None)
@@ -65,14 +66,14 @@ def test_auto_picks_scan_for_a_large_parent(spark):
                                                     max_size=14), min_size=1, max_size=8))
 def test_matches_model_and_keeps_values_in_order(spark, groups):
     got = pack(spark, groups)
-    assert got == pack(spark, groups, "fold")
+    assert got == pack(spark, groups, spread=10_000)  # a block for every one or two values
     for k, vals in groups.items():
         assert got[k] == model_pack(vals)
         flat = [v for row in got[k] for v in row if v is not None]
         assert flat == [v for v in vals if v is not None]
 
 
-def test_hot_parent_split_over_blocks_and_batches(spark):
+def test_hot_parent_split_over_blocks(spark):
     import random
     rng = random.Random(3)
     values = [None if rng.random() < 0.3 else rng.choice("abc") for _ in range(30_000)]
@@ -80,12 +81,7 @@ def test_hot_parent_split_over_blocks_and_batches(spark):
     rows = [(1, i * 7, v) for i, v in enumerate(values)] + [(2 + i % 5, 10 ** 9 + i, "z" if i % 3 else None)
                                                             for i in range(40)]
     df = spark.createDataFrame(rows, "k bigint, i bigint, v string")
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "997")
-    try:
-        out = pivot_slots(df, "k", "i", "v", SLOTS, method="auto").orderBy("k", "slot_row").collect()
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    out = pivot_slots(df, "k", "i", "v", SLOTS).orderBy("k", "slot_row").collect()
     got = {}
     for r in out:
         got.setdefault(r["k"], []).append(tuple(r[s] for s in SLOTS))
@@ -96,10 +92,12 @@ def test_hot_parent_split_over_blocks_and_batches(spark):
         assert got[k] == model_pack(vals)
 
 
-def test_scan_and_grouped_fold_agree(spark, sf01):
-    from syncwright.operators.slots import pivot_slots_in_groups
+def test_cause_lines_match_the_walk(spark, sf01):
     from syncwright.sources.tables import read_table
-    causes = read_table(spark, sf01, "death_certificate_causes")
-    a = sorted(tuple(r) for r in pivot_slots(causes, "DeathCertificateId", "Id", "DeathCause", method="scan").collect())
-    b = sorted(tuple(r) for r in pivot_slots_in_groups(causes, "DeathCertificateId", "Id", "DeathCause").collect())
-    assert a == b
+    causes = read_table(spark, sf01, "death_certificate_causes").select("DeathCertificateId", "Id", "DeathCause")
+    lines = {}
+    for key, _, cause in sorted((tuple(r) for r in causes.filter("DeathCertificateId is not null").collect()), key=lambda r: r[:2]):
+        lines.setdefault(key, []).append(cause)
+    want = sorted(((key, n, *row) for key, own in lines.items() for n, row in enumerate(model_pack(own), 1)), key=lambda r: r[:2])
+    got = pivot_slots(causes, "DeathCertificateId", "Id", "DeathCause").collect()
+    assert sorted((tuple(r) for r in got), key=lambda r: r[:2]) == want
