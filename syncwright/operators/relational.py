@@ -1,15 +1,13 @@
 """Projections, filters and joins over case tables.
 
-Joins between growing tables are plain equi-joins that Spark plans as shuffle joins (or, under
-AQE, as broadcast joins when a side turns out small at run time). Only lookups whose size has been
-checked are broadcast explicitly.
+All joins are plain equi-joins without hints: Spark broadcasts a side whose size in bytes, known
+from its files or measured at run time, is small, and shuffles the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-import weakref
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +16,6 @@ from pyspark.sql import functions as F
 from syncwright.functions.clock import within_lookback as _within_lookback
 from syncwright.functions.text import contains_all, starts_with_any
 
-# A lookup is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def q(name: str) -> Column:
     """A column by exact name, quoted so names with spaces, brackets or keywords work."""
@@ -53,25 +48,6 @@ def within_lookback(df: DataFrame, ts: str, watermark: datetime, hours: int) ->
     return df.filter(_within_lookback(q(ts), watermark, hours))
 
 
-# Row-count checks already made, per DataFrame object and limit, so a lookup decoded several
-# times in one job is counted once. Entries go away with the DataFrame.
-_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; stops reading after ``max_rows + 1``."""
-    known = _checked.setdefault(df, {})
-    if max_rows not in known:
-        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
-    return known[max_rows]
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a side proven to hold at most ``max_rows`` rows; otherwise the side is
-    returned unhinted and Spark picks a shuffle join."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def _rename_all(df: DataFrame, prefix: str) -> DataFrame:
     return df.select([q(c).alias(prefix + c) for c in df.columns])
 
@@ -130,15 +106,13 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, fk: Column | str, alias: str, key: str = "Id",
-                value: str = "Description", broadcast: bool = True) -> DataFrame:
+                value: str = "Description") -> DataFrame:
     """Left join one lookup on ``fk = lookup.key`` and add its ``value`` as ``alias``.
 
     The lookup's key is its unique id, so decoding never multiplies rows."""
     fk_col = q(fk) if isinstance(fk, str) else fk
     tag = f"__lk_{alias}"
     lk = lookup.select(q(key).alias(tag + "_k"), q(value).alias(tag + "_v"))
-    if broadcast and is_small(lookup):
-        lk = F.broadcast(lk)
     out = df.join(lk, fk_col == q(tag + "_k"), "left").drop(tag + "_k")
     return out.withColumnRenamed(tag + "_v", alias)
 
@@ -146,10 +120,8 @@ def lookup_join(df: DataFrame, lookup: DataFrame, fk: Column | str, alias: str,
 def decode_lookups(df: DataFrame, lookup: DataFrame, columns: Mapping[str, str], key: str = "Id",
                    value: str = "Description") -> DataFrame:
     """Decode several id columns through one lookup: ``{id_column: output_name}``. Unknown or
-    null ids give null. The lookup's size is checked once and it is broadcast to every join."""
+    null ids give null."""
     lk = lookup.select(q(key).alias("__k"), q(value).alias("__v"))
-    if is_small(lookup):
-        lk = F.broadcast(lk)
     out = df
     for id_col, alias in columns.items():
         side = lk.select(q("__k").alias(f"__k_{alias}"), q("__v").alias(alias))

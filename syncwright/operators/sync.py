@@ -237,8 +237,7 @@ def update_registry(registry: DataFrame, updates: DataFrame, as_of: datetime) ->
     ``last_update_datetime = as_of``. Row count and keys are unchanged."""
     keys = ["from_schema", "from_table"]
     settable = [c for c in ("from_rows", "to_rows", "copy_start_datetime") if c in updates.columns]
-    upd = F.broadcast(updates.select(*keys, *[q(c).alias("__u_" + c) for c in settable],
-                                     F.lit(True).alias("__u_hit")))
+    upd = updates.select(*keys, *[q(c).alias("__u_" + c) for c in settable], F.lit(True).alias("__u_hit"))
     joined = registry.join(upd, keys, "left")
     out = []
     for c in registry.columns:

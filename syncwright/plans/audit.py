@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from syncwright import config
 from syncwright.functions.clock import hour_boundaries, hour_floor, lookback_start, wall_clock
 from syncwright.operators.aggregates import last_copy
-from syncwright.operators.relational import q, sized_broadcast
+from syncwright.operators.relational import q
 from syncwright.operators.sync import (AUDIT_TIE_BREAK, changed_cases_from_audit, changed_ids_from_audit,
                                        changed_ids_from_parent)
 from syncwright.operators.topk import most_recent
@@ -176,10 +176,10 @@ SELECT TableName, TableId, CaseNumber, dte, count(*) AS copies FROM audits GROUP
 
 def changed_rows_since_watermark(audits: DataFrame, copy_log: DataFrame) -> DataFrame:
     """Per logged table with a watermark: distinct ids and rows the feed recorded strictly after
-    it, uncapped; tables without such rows show zeros. The watermarks (one per logged table) are
-    broadcast after a size check, so the hot table's rows never meet in one task."""
+    it, uncapped; tables without such rows show zeros. The watermarks are broadcast, as there is one
+    for each table of the database, so the hot table's rows never meet in one task."""
     marks = last_copy(copy_log).filter(q("watermark").isNotNull())
-    m = sized_broadcast(marks.select(q("table_name").alias("__t"), q("watermark").alias("__w")))
+    m = F.broadcast(marks.select(q("table_name").alias("__t"), q("watermark").alias("__w")))
     hits = (audits.join(m, (q("TableName") == q("__t")) & (q("dte") > q("__w")), "inner")
             .groupBy(q("__t").alias("table_name"))
             .agg(F.count_distinct("TableId").alias("changed_ids"), F.count(F.lit(1)).alias("audit_rows")))

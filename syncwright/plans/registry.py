@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from syncwright import config
 from syncwright.functions.clock import wall_clock
 from syncwright.operators.aggregates import copy_log_totals, last_copy
-from syncwright.operators.relational import q, sized_broadcast, union_all
+from syncwright.operators.relational import q, union_all
 from syncwright.operators.sync import classify_refresh, out_of_sync, refresh_mode, update_registry
 from syncwright.plans.common import load
 from syncwright.session import fresh_folder
@@ -69,7 +69,7 @@ FROM table_registry
 def sync_status_report(registry: DataFrame, copy_log: DataFrame, as_of: datetime = config.RUN_AS_OF) -> DataFrame:
     """Per registered table: refresh mode due in round one, copy watermark of its target name,
     and whether the recorded counts disagree."""
-    marks = sized_broadcast(last_copy(copy_log).select(q("table_name").alias("__t"), "watermark"))
+    marks = last_copy(copy_log).select(q("table_name").alias("__t"), "watermark")
     j = registry.join(marks, q("to_table") == q("__t"), "left")
     disagree = q("from_rows").isNotNull() & q("to_rows").isNotNull() & (q("from_rows") != q("to_rows"))
     return j.select("from_schema", "from_table", refresh_mode(as_of, 1).alias("mode"), "watermark",
@@ -162,7 +162,7 @@ def copy_log_vs_registry(registry: DataFrame, copy_log: DataFrame) -> DataFrame:
     the log does not explain the warehouse count (rows moved outside the job, or a lost entry)."""
     net = copy_log.groupBy(q("table_name").alias("__t")).agg(F.sum("copy_rows").alias("logged_net_rows"),
                                                           F.count(F.lit(1)).alias("log_entries"))
-    j = registry.join(sized_broadcast(net), q("to_table") == q("__t"), "left")
+    j = registry.join(net, q("to_table") == q("__t"), "left")
     logged = F.coalesce(q("logged_net_rows"), F.lit(0)).cast("bigint")
     return j.select("from_schema", "from_table", "to_table", "to_rows", logged.alias("logged_net_rows"),
                     F.coalesce(q("log_entries"), F.lit(0)).cast("bigint").alias("log_entries"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from syncwright import config
 from syncwright.operators.aggregates import new_case_summary
-from syncwright.operators.relational import expand_bridge, filter_keywords, flag_new, lookup_join, q, sized_broadcast
+from syncwright.operators.relational import expand_bridge, filter_keywords, flag_new, lookup_join, q
 from syncwright.plans.common import load
 from syncwright.sources.sinks import SnapshotStore
 
@@ -38,9 +38,9 @@ def keyword_case_report(tables: Mapping[str, DataFrame], terms: Sequence[str] =
          .join(dec, q("DecedentId") == q("__d"), "left")
          .join(names, q("IdentificationAttemptId") == q("__n"), "left"))
     j = expand_bridge(j, "__d", tables["decedents_items"], "Id", "Id2", tables["code_items"], "Race")
-    codes = sized_broadcast(tables["code_items"])
-    j = lookup_join(j, codes, "EthnicityId", "Ethnicity", broadcast=False)
-    j = lookup_join(j, codes, "GenderId", "Gender", broadcast=False)
+    codes = tables["code_items"]
+    j = lookup_join(j, codes, "EthnicityId", "Ethnicity")
+    j = lookup_join(j, codes, "GenderId", "Gender")
     j = j.join(nar, q("NarrativeId") == q("__nar"), "left")
     return j.select(*REPORT_COLUMNS).orderBy(F.asc_nulls_first("CaseNum"))
 
