@@ -3,9 +3,10 @@
 A document's set of word shingles has a signature of ``SIZE`` minimal hashes. Each of ``TREES`` orders
 sorts all signatures by other values of theirs. Documents with a common prefix of ``DEPTH`` values are one
 region, and within it each is held against all others. A crowded region is searched deeper instead: its
-documents stand in order of longer prefixes, and each is held against its neighbours there and against the
+documents stand in order of all their values, and each is held against its neighbours there and against the
 region's centres, the signatures nearest to the most frequent values, which is where the original of many
-edited copies lies. The closest few candidates of each document are then compared on their full sets.
+edited copies lies. Neighbours and centres are those of the whole region, however many tasks share it.
+The closest few candidates of each document are then compared on their full sets.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncwright.llm.common import durable, free_name, read, shuffle_width
@@ -22,8 +23,6 @@ from syncwright.llm.components import connected_components
 from syncwright.llm.shingles import alike, shingle_set
 
 SIZE, TREES, DEPTH = 64, 12, 3
-#: Values of a signature that an order sorts by; the first DEPTH make a region.
-ORDERED = 8
 CROWDED, CENTRES, CLOSEST = 1024, 16, 3
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -55,10 +54,10 @@ def _digest(shingles: np.ndarray) -> bytes | None:
 def _in_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         s = np.frombuffer(b"".join(batch["signature"]), ">u4").reshape(-1, SIZE)
-        short = s.astype(np.uint8)
         for t in range(TREES):
-            turned = s[:, (DEPTH * t + np.arange(ORDERED)) % SIZE]
-            yield pd.DataFrame({"place": [bytes([t]) + x.tobytes() for x in turned], "node": batch["node"], "short": [x.tobytes() for x in short]})
+            turned = np.roll(s, -DEPTH * t, axis=1)
+            yield pd.DataFrame({"region": [bytes([t]) + x.tobytes() for x in turned[:, :DEPTH]], "node": batch["node"],
+                                "short": [x.tobytes() for x in turned.astype(np.uint8)]})
 
 
 def _matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -79,36 +78,75 @@ def _closest(found: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     return row[good], best[good]
 
 
+def _values(short: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(short), np.uint8).reshape(-1, SIZE)
+
+
+def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each value stands at each place of the signatures of a region."""
+    for batch in batches:
+        for region, own in batch.groupby("region"):
+            n = np.bincount((_values(own["short"]) + 256 * np.arange(SIZE)).ravel())
+            at = np.flatnonzero(n)
+            yield pd.DataFrame({"region": region, "at": at // 256, "value": at % 256, "n": n[at]})
+
+
+def _nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The signatures of each region that have most of its usual values."""
+    for batch in batches:
+        batch["near"] = (_values(batch["short"]) == np.array(batch["usual"].tolist()).reshape(-1, SIZE)).sum(axis=1)
+        yield batch.sort_values(["near", "node"], ascending=[False, True]).groupby("region").head(CENTRES)[["region", "node", "short", "near"]]
+
+
+def _blocks(places: DataFrame) -> DataFrame:
+    """(block, node, short, centre): the documents to hold against one another, and the centres among them.
+
+    A region is one block. A crowded one is many, each with half of the documents of the next and with all centres."""
+    crowded = durable(places.groupBy("region").count().filter(F.col("count") > CROWDED).select("region"))
+    block = lambda *key: F.xxhash64("region", *key).alias("block")
+    if crowded.isEmpty():
+        return places.select(block(), "node", "short", F.lit(False).alias("centre"))
+    few = places.join(F.broadcast(crowded), "region", "left_anti").select(block(), "node", "short", F.lit(False).alias("centre"))
+    many = places.join(F.broadcast(crowded), "region", "left_semi")
+    order = ["region", "short", "node"]
+    many = durable(many.repartitionByRange(shuffle_width(places.sparkSession), *order).sortWithinPartitions(*order))
+    many = many.withColumn("row", F.monotonically_increasing_id())  # the partition, and 33 bits for the row in it
+    part = F.shiftright("row", 33).cast("int")
+    sizes = dict(many.groupBy(part).count().collect())
+    before = np.cumsum([0, *(sizes.get(n, 0) for n in range(max(sizes)))]).tolist()
+    half = F.floor((F.element_at(F.array(*map(F.lit, before)), part + 1) + F.col("row").bitwiseAND(2**33 - 1)) / (CROWDED // 2))
+    windows = many.select("region", "node", "short", F.explode(F.array(half - 1, half)).alias("window"))
+
+    usual = many.select("region", "short").mapInPandas(_tally, "region binary, at int, value int, n long").groupBy("region", "at", "value").agg(F.sum("n").alias("n"))
+    usual = usual.groupBy("region", "at").agg(F.max_by("value", F.struct("n", "value")).alias("value"))
+    usual = usual.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("at", "value")))["value"].alias("usual"))
+    near = many.join(F.broadcast(usual), "region").select("region", "node", "short", "usual").mapInPandas(_nearest, "region binary, node long, short binary, near int")
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("near"), "node"))
+    centres = near.withColumn("rank", rank).filter(F.col("rank") <= CENTRES)
+    centres = windows.select("region", "window").distinct().join(centres, "region")
+    return few.union(windows.select(block("window"), "node", "short", F.lit(False))).union(centres.select(block("window"), "node", "short", F.lit(True)))
+
+
 def _candidates(least: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = pd.concat([pd.DataFrame({"place": [], "node": [], "short": []}), *batches])  # in order
+        part = pd.concat([pd.DataFrame({"block": [], "node": [], "short": [], "centre": []}), *batches])  # in order
         if len(part) < 2:
             return
-        node = part["node"].to_numpy(np.int64)
-        short = np.frombuffer(b"".join(part["short"]), np.uint8).reshape(-1, SIZE)
-        region = np.frombuffer(b"".join(x[:1 + 4 * DEPTH] for x in part["place"]), f"S{1 + 4 * DEPTH}")
-        region = np.frombuffer(region.tobytes(), np.uint8).reshape(len(part), -1)
-        starts = np.flatnonzero(np.append([True], (region[1:] != region[:-1]).any(axis=1)))
+        block, node, centre = part["block"].to_numpy(np.int64), part["node"].to_numpy(np.int64), part["centre"].to_numpy(bool)
+        short = _values(part["short"])
+        starts = np.flatnonzero(np.append([True], block[1:] != block[:-1]))
         sizes = np.diff(np.append(starts, len(part)))
         two = starts[sizes == 2]
-        two = two[(short[two] == short[two + 1]).sum(axis=1) >= least]
+        two = two[((short[two] == short[two + 1]).sum(axis=1) >= least) & (node[two] != node[two + 1])]
         pairs = [(node[two], node[two + 1])]
         for a, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
             columns, own = np.ascontiguousarray(short[a:a + n].T), node[a:a + n]
-            if n > CROWDED:
-                usual = np.array([np.bincount(c, minlength=256).argmax() for c in columns], np.uint8)
-                centre = np.argsort(-(columns == usual[:, None]).sum(axis=0), kind="stable")[:CENTRES]
-                for b in range(0, n, CROWDED):
-                    found = _matches(columns[:, b:b + CROWDED], columns[:, centre])
-                    found[(np.arange(b, b + len(found))[:, None] == centre)] = 0
-                    x, y = _closest(found, least)
-                    pairs.append((own[b + x], own[centre[y]]))
-            for b in range(0, n, CROWDED // 2 if n > CROWDED else n):
-                block = columns[:, b:b + CROWDED]
-                found = _matches(block, block)
-                np.fill_diagonal(found, 0)
+            middle = np.flatnonzero(centre[a:a + n])
+            for others in [np.arange(n), middle] if len(middle) else [np.arange(n)]:
+                found = _matches(columns, columns[:, others])
+                found[own[:, None] == own[others]] = 0
                 x, y = _closest(found, least)
-                pairs.append((own[b + x], own[b + y]))
+                pairs.append((own[x], own[others[y]]))
         a, b = (np.concatenate(x) for x in zip(*pairs))
         yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
     return search
@@ -127,9 +165,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pick = F.min(F.struct("doc", "version", "signature")).alias("pick")
     nodes = durable(signed.filter("same is not null and doc is not null").groupBy("same").agg(pick).select("same", "pick.*"))
     nodes = nodes.withColumn("node", F.monotonically_increasing_id())
-    places = nodes.select("node", "signature").mapInPandas(_in_orders, "place binary, node long, short binary")
-    dealt = durable(places).repartitionByRange(shuffle_width(spark), "place", "node").sortWithinPartitions("place", "node")
-    least = int(SIZE * (percent / 100 - 0.17))  # over three standard deviations below
+    places = nodes.select("node", "signature").mapInPandas(_in_orders, "region binary, node long, short binary")
+    dealt = _blocks(durable(places)).repartition(shuffle_width(spark), "block").sortWithinPartitions("block")
+    least = max(1, int(SIZE * (percent / 100 - 0.17)))  # over three standard deviations below
     pairs = dealt.mapInPandas(_candidates(least), "a long, b long").distinct()
 
     @F.pandas_udf("boolean")

@@ -75,6 +75,23 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copy_groups(df.limit(0)).count() == 0
 
 
+def test_edits_of_one_original_meet_across_tasks(spark, monkeypatch):
+    """Each edit is near to the original only, and the region is far larger than what one task compares."""
+    from syncwright.llm import near_copies
+
+    monkeypatch.setattr(near_copies, "CROWDED", 32)
+    rng = random.Random(21)
+    base = [f"w{rng.random()}" for _ in range(400)]
+    rows = [(1000, " ".join(base))]
+    for i in range(600):
+        own = list(base)
+        for at in rng.sample(range(0, 400, 8), 8):
+            own[at] = f"w{rng.random()}"
+        rows.append((i, " ".join(own)))
+    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert {r["component_id"] for r in got} == {0}
+
+
 def vectors():
     rng = np.random.default_rng(9)
     base = rng.standard_normal((60, 16))
