@@ -6,7 +6,8 @@ region, and within it each is held against all others. A crowded region is searc
 documents stand in order of all their values, and each is held against its neighbours there and against the
 region's centres, the signatures nearest to the most frequent values, which is where the original of many
 edited copies lies. Neighbours and centres are those of the whole region, however many tasks share it.
-The closest few candidates of each document are then compared on their full sets.
+The closest few candidates of each document are then compared on their full sets. Where a document had more
+of them, its block is searched again for more partners that no link has reached yet, until none is left out.
 """
 
 from __future__ import annotations
@@ -68,9 +69,9 @@ def _matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def _closest(found: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the CLOSEST columns with the most matches, and at least ``least``."""
-    k = min(CLOSEST, found.shape[1])
+def _closest(found: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the ``most`` columns with the most matches, and at least ``least``."""
+    k = min(most, found.shape[1])
     best = np.argpartition(-found.astype(np.int16), k - 1, axis=1)[:, :k]
     row = np.repeat(np.arange(len(found)), k)
     best = best.ravel()
@@ -127,28 +128,35 @@ def _blocks(places: DataFrame) -> DataFrame:
     return few.union(windows.select(block("window"), "node", "short", F.lit(False))).union(centres.select(block("window"), "node", "short", F.lit(True)))
 
 
-def _candidates(least: int):
+def _candidates(least: int, most: int):
+    """Pairs (a, b) of different components, up to ``most`` for each document, and the blocks that have more (unfinished)."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = pd.concat([pd.DataFrame({"block": [], "node": [], "short": [], "centre": []}), *batches])  # in order
+        part = pd.concat([pd.DataFrame({"block": [], "node": [], "short": [], "centre": [], "component": []}), *batches])  # in order
         if len(part) < 2:
             return
         block, node, centre = part["block"].to_numpy(np.int64), part["node"].to_numpy(np.int64), part["centre"].to_numpy(bool)
+        component = part["component"].to_numpy(np.int64)
         short = _values(part["short"])
         starts = np.flatnonzero(np.append([True], block[1:] != block[:-1]))
         sizes = np.diff(np.append(starts, len(part)))
         two = starts[sizes == 2]
-        two = two[((short[two] == short[two + 1]).sum(axis=1) >= least) & (node[two] != node[two + 1])]
-        pairs = [(node[two], node[two + 1])]
+        two = two[((short[two] == short[two + 1]).sum(axis=1) >= least) & (component[two] != component[two + 1])]
+        pairs, unfinished = [(node[two], node[two + 1])], []
         for a, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
             columns, own = np.ascontiguousarray(short[a:a + n].T), node[a:a + n]
+            group, more = component[a:a + n], False
             middle = np.flatnonzero(centre[a:a + n])
             for others in [np.arange(n), middle] if len(middle) else [np.arange(n)]:
                 found = _matches(columns, columns[:, others])
-                found[own[:, None] == own[others]] = 0
-                x, y = _closest(found, least)
+                found[group[:, None] == group[others]] = 0
+                x, y = _closest(found, least, most)
                 pairs.append((own[x], own[others[y]]))
+                more |= bool(((found >= least).sum(axis=1) > most).any())
+            if more:
+                unfinished.append(block[a])
         a, b = (np.concatenate(x) for x in zip(*pairs))
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}, dtype="Int64").drop_duplicates().assign(unfinished=pd.NA)
+        yield pd.DataFrame({"a": pd.NA, "b": pd.NA, "unfinished": unfinished}, dtype="Int64")
     return search
 
 
@@ -166,9 +174,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     nodes = durable(signed.filter("same is not null and doc is not null").groupBy("same").agg(pick).select("same", "pick.*"))
     nodes = nodes.withColumn("node", F.monotonically_increasing_id())
     places = nodes.select("node", "signature").mapInPandas(_in_orders, "region binary, node long, short binary")
-    dealt = _blocks(durable(places)).repartition(shuffle_width(spark), "block").sortWithinPartitions("block")
+    blocks = _blocks(durable(places)).withColumn("component", F.col("node"))
     least = max(1, int(SIZE * (percent / 100 - 0.17)))  # over three standard deviations below
-    pairs = dealt.mapInPandas(_candidates(least), "a long, b long").distinct()
 
     @F.pandas_udf("boolean")
     def linked(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -180,11 +187,25 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             out.append(alike(shingle_set(x, words), sets, percent))
         return pd.Series(out)
 
-    owned = texts.join(nodes.select("doc", "version", "node"), ["doc", "version"]).dropDuplicates(["node"]).select("node", "text")
-    first = owned.select(F.col("node").alias("a"), F.col("text").alias("one"))
-    second = owned.select(F.col("node").alias("b"), F.col("text").alias("other"))
-    links = durable(pairs.join(first, "a").join(second, "b").filter(linked("one", "other")).select("a", "b"))
-    reached = connected_components(links)
+    links = tried = spark.createDataFrame([], "a long, b long")
+    most = CLOSEST
+    while True:
+        dealt = blocks.repartition(shuffle_width(spark), "block").sortWithinPartitions("block")
+        found = durable(dealt.mapInPandas(_candidates(least, most), "a long, b long, unfinished long"))
+        pairs = found.filter("a is not null").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        owned = texts.join(nodes.select("doc", "version", "node").join(ends, "node"), ["doc", "version"]).dropDuplicates(["node"]).select("node", "text")
+        first = owned.select(F.col("node").alias("a"), F.col("text").alias("one"))
+        second = owned.select(F.col("node").alias("b"), F.col("text").alias("other"))
+        links = links.union(durable(pairs.join(first, "a").join(second, "b").filter(linked("one", "other")).select("a", "b")))
+        reached = connected_components(links)
+        unfinished = found.filter("unfinished is not null").select(F.col("unfinished").alias("block")).distinct()
+        if unfinished.isEmpty():
+            break
+        tried = tried.union(found.filter("a is not null").select("a", "b"))
+        blocks = blocks.drop("component").join(unfinished, "block", "left_semi").join(reached, "node", "left")
+        blocks = durable(blocks.withColumn("component", F.coalesce("component", "node")))
+        most *= 8
     heads = nodes.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least_id = heads.groupBy("component").agg(F.min("doc").alias("component_id"))
     heads = heads.join(least_id, "component").select("same", "component_id")

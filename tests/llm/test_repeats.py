@@ -75,6 +75,20 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copy_groups(df.limit(0)).count() == 0
 
 
+def test_two_versions_with_many_copies_each_are_one_group(spark):
+    """The closest partners of each document are all of its own version."""
+    rng = random.Random(22)
+    base = [f"w{rng.random()}" for _ in range(400)]
+    rows = []
+    for version in (base, base[:200] + [f"w{rng.random()}" for _ in range(26)] + base[226:]):
+        for _ in range(14):
+            own = list(version)
+            own[rng.randrange(200)] = f"w{rng.random()}"
+            rows.append((len(rows), " ".join(own)))
+    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in got} == {0}
+
+
 def test_edits_of_one_original_meet_across_tasks(spark, monkeypatch):
     """Each edit is near to the original only, and the region is far larger than what one task compares."""
     from syncwright.llm import near_copies
