@@ -105,14 +105,17 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _tables(triples: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, dict[str, float]]:
-    """What the model is made of. Words and pairs with a single count stay in the totals alone."""
+    """What the model is made of. Pairs with a single count stay in the totals alone, and so do words with one that are in no other pair."""
     by_class = lambda make: [make(c).alias(c) for c in CLASSES]
     triples = triples.groupBy("earlier", "before", "word").agg(*by_class(F.bool_or))
     pairs = durable(triples.groupBy("before", "word").agg(*by_class(F.count_if)))
     vocabulary = durable(pairs.groupBy("word").agg(*by_class(lambda c: F.count_if(F.col(c) > 0))))
     totals = vocabulary.agg(*by_class(F.sum), *[F.count_if(F.col(c) == n).alias(f"{name}_{c}") for n, name in ((1, "ones"), (2, "twos")) for c in CLASSES])
     often = "toxic + ordinary > 1"
-    return vocabulary.filter(often).toPandas(), pairs.filter(often).toPandas(), {k: v or 0 for k, v in totals.first().asDict().items()}
+    pairs = pairs.filter(often)
+    paired = pairs.select(F.explode(F.array("before", "word")).alias("word")).distinct()
+    kept = vocabulary.filter(often).union(vocabulary.filter(f"not ({often})").join(paired, "word", "left_semi"))
+    return kept.toPandas(), pairs.toPandas(), {k: v or 0 for k, v in totals.first().asDict().items()}
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> ToxicityModel:

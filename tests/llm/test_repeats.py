@@ -78,9 +78,9 @@ def test_near_copies_equal_all_pairs(spark):
 def test_two_versions_with_many_copies_each_are_one_group(spark):
     """The closest partners of each document are all of its own version."""
     rng = random.Random(22)
-    base = [f"w{rng.random()}" for _ in range(400)]
+    base = [f"w{rng.random()}" for _ in range(2000)]
     rows = []
-    for version in (base, base[:200] + [f"w{rng.random()}" for _ in range(26)] + base[226:]):
+    for version in (base, base[:200] + [f"w{rng.random()}" for _ in range(190)] + base[390:]):
         for _ in range(14):
             own = list(version)
             own[rng.randrange(200)] = f"w{rng.random()}"
@@ -180,6 +180,23 @@ def test_toxicity_on_unseen_documents(spark, labelled):
     assert {r["score"] for r in toxicity.score_texts(docs, nothing).collect()} == {0.5}
 
 
+def test_toxic_word_that_always_follows_the_same_word(spark, labelled):
+    """The expression is made up. Its first word is an ordinary one elsewhere."""
+    rng = random.Random(23)
+    rows = []
+    for i, text, _ in labelled:
+        text = [w for w in text.split() if not w.startswith("z")] + ["plain"]
+        rng.shuffle(text)
+        if i % 5 == 0:
+            text[text.index("plain")] = "plain quonk"
+        rows.append((i, " ".join(text), int(i % 5 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(i, x) for i, _, x in rows if i % 3], "doc_id long, toxic int"))
+    assert "quonk" in model.ids
+    unseen = [(model.score(t) >= 0.7) == x for i, t, x in rows if not i % 3]
+    assert sum(unseen) >= 0.97 * len(unseen)
+
+
 def test_pipeline_runs_every_stage(spark, tmp_path):
     import corpus_pipeline
 
