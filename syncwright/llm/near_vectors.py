@@ -1,9 +1,10 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Each tree splits all vectors again and again at the median of a random direction. Vectors close to a split
-go to both sides, so that close pairs seldom part, and several trees find what one has parted. The vectors
-of one leaf are compared with one another. A pair that meets in several leaves counts in the first alone,
-so links are added up without a list of pairs.
+Each tree splits all vectors again and again along random directions, where that leaves the fewest pairs.
+Vectors close to a split go to both sides, so that close pairs seldom part, and several trees find what one
+has parted. A dense group that a split would only double stays whole. The vectors of one leaf are compared
+with one another, those of a large leaf in parts, each two parts in a task of their own. A pair that meets in
+several leaves counts in the first alone, so links are added up without a list of pairs.
 """
 
 from __future__ import annotations
@@ -20,29 +21,40 @@ TREES, LEAF = 6, 2_000
 #: Vectors that the splits are fitted on, at most; taken by a hash. All vectors are then put into leaves.
 SAMPLE = 50_000
 BLOCK = 1_024
+#: Vectors of a leaf that one task holds against as many others.
+PART = 16_384
 
 
 class Tree:
-    """Splits as (direction, median), numbered as in a heap: below split n are 2n + 1 and 2n + 2."""
+    """Splits as (direction, place), numbered as in a heap: below split n are 2n + 1 and 2n + 2.
+
+    At an infinite place all vectors go to the first side."""
 
     def __init__(self, sample: np.ndarray, depth: int, overlap: float, seed: int):
         rng = np.random.default_rng(seed)
         self.depth, self.overlap = depth, overlap
         self.directions = rng.standard_normal((2**depth - 1, sample.shape[1]))
         self.directions /= np.linalg.norm(self.directions, axis=1, keepdims=True)
-        self.medians = np.zeros(2**depth - 1)
+        self.places = np.zeros(2**depth - 1)
         members = [np.arange(len(sample))]
         for n in range(2**depth - 1):
             own = members[n]
             x = sample[own] @ self.directions[n]
-            self.medians[n] = np.median(x) if len(own) else 0.0
-            members += [own[x < self.medians[n]], own[x >= self.medians[n]]]
+            self.places[n] = self._best(np.sort(x)) if len(own) else 0.0
+            members += [own[x < self.places[n]], own[x >= self.places[n]]]
+
+    def _best(self, x: np.ndarray) -> float:
+        """Where to split the sorted ``x``; infinite if no split saves a fifth of the pairs."""
+        at = np.quantile(x, np.linspace(0.1, 0.9, 17))
+        left, right = np.searchsorted(x, at + self.overlap), len(x) - np.searchsorted(x, at - self.overlap)
+        pairs = left.astype(float) ** 2 + right.astype(float) ** 2
+        return float(at[pairs.argmin()]) if pairs.min() <= 0.8 * len(x) ** 2 else np.inf
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) for each leaf that each vector is in."""
         row, at = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         for _ in range(self.depth):
-            x = np.einsum("ij,ij->i", vectors[row], self.directions[at]) - self.medians[at]
+            x = np.einsum("ij,ij->i", vectors[row], self.directions[at]) - self.places[at]
             left, right = x < self.overlap, x >= -self.overlap
             row, at = np.concatenate([row[left], row[right]]), np.concatenate([2 * at[left] + 1, 2 * at[right] + 2])
         return row, at
@@ -62,28 +74,56 @@ def _padded(leaves: pd.Series) -> np.ndarray:
     return out
 
 
+def _apart(one: np.ndarray, other: np.ndarray, here: int) -> np.ndarray:
+    """Whether each two vectors, given by their leaves, are together in no leaf before ``here``."""
+    both = np.intersect1d(one, other)
+    both = both[(both >= 0) & (both < here)]
+    if not len(both):
+        return np.ones((len(one), len(other)), bool)
+    inside = []
+    for leaves in (one, other):
+        at = np.minimum(np.searchsorted(both, leaves), len(both) - 1)
+        row, column = np.nonzero(both[at] == leaves)
+        inside.append(np.zeros((len(leaves), len(both)), np.float32))
+        inside[-1][row, at[row, column]] = 1
+    return inside[0] @ inside[1].T == 0
+
+
+def _joined(root: np.ndarray, x: np.ndarray, y: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """``root`` after the links ``near`` between ``x`` and ``y``, with a link for each row at a time."""
+    while True:
+        new = near & (root[x][:, None] != root[y])
+        row = np.flatnonzero(new.any(axis=1))
+        if not len(row):
+            return root
+        roots = find_roots([*enumerate(root.tolist()), *zip(x[row].tolist(), y[new[row].argmax(axis=1)].tolist())])
+        root = np.array([roots[n] for n in range(len(root))])
+
+
 def _compare(least: float):
     def compare(leaf: pd.DataFrame) -> pd.DataFrame:
-        """Links of one leaf, without those that an earlier leaf has found: their number by node, and a forest of them."""
-        here = int(leaf["leaf"].iloc[0])
-        node, copies = leaf["node"].to_numpy(), leaf["copies"].to_numpy()
+        """Links between two parts of a leaf, or within one: their number by node, without those of earlier leaves, and a forest."""
+        here, first, second = (int(leaf[c].iloc[0]) for c in ("leaf", "first", "second"))
+        node, copies, part = (leaf[c].to_numpy() for c in ("node", "copies", "part"))
         unit, leaves = _unit(leaf["vector"]), _padded(leaf["leaves"])
-        links, forest = np.zeros(len(node), np.int64), {}
-        for a in range(0, len(node), BLOCK):
-            i, j = np.nonzero(unit[a:a + BLOCK] @ unit[a:].T >= least)
-            i, j = i[i < j] + a, j[i < j] + a
-            for b in range(0, len(i), 1 << 16):
-                x, y = i[b:b + (1 << 16)], j[b:b + (1 << 16)]
-                new = np.ones(len(x), bool)
-                for column in leaves.T:
-                    met = (column[x] >= 0) & (column[x] < here)
-                    new &= ~(met & (leaves[y] == column[x][:, None]).any(axis=1))
-                x, y = x[new], y[new]
-                np.add.at(links, x, copies[y])
-                np.add.at(links, y, copies[x])
-                forest = find_roots([*forest.items(), *zip(x.tolist(), y.tolist())])
-        own = np.flatnonzero(links)
-        return pd.DataFrame({"node": node[own], "links": links[own], "root": node[[forest[n] for n in own.tolist()]] if len(own) else own})
+        one, other = np.flatnonzero(part == first), np.flatnonzero(part == second)
+        links, root = np.zeros(len(node), np.int64), np.arange(len(node))
+        for a in range(0, len(one), BLOCK):
+            for b in range(a if first == second else 0, len(other), BLOCK):
+                x, y = one[a:a + BLOCK], other[b:b + BLOCK]
+                near = unit[x] @ unit[y].T >= least
+                if first == second and a == b:
+                    near = np.triu(near, 1)
+                i, j = near.any(axis=1), near.any(axis=0)
+                if not i.any():
+                    continue
+                x, y, near = x[i], y[j], near[np.ix_(i, j)]
+                root = _joined(root, x, y, near)
+                near &= _apart(leaves[x], leaves[y], here)
+                links[x] += near @ copies[y]
+                links[y] += copies[x] @ near
+        own = np.flatnonzero((links > 0) | (root != np.arange(len(node))))
+        return pd.DataFrame({"node": node[own], "links": links[own], "root": node[root[own]]})
     return compare
 
 
@@ -119,9 +159,15 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
                     out[r].append((t << 24) + n)
             return pd.Series(out)
 
-        placed = nodes.select("node", "label", "copies", "vector", leaves("vector").alias("leaves"))
+        placed = durable(nodes.select("node", "label", "copies", "vector", leaves("vector").alias("leaves")))
         placed = placed.withColumn("leaf", F.explode("leaves"))
-        found = durable(placed.groupBy("label", "leaf").applyInPandas(_compare(least), "node long, links long, root long"))
+        large = placed.groupBy("label", "leaf").count().filter(F.col("count") > PART)
+        large = large.select("label", "leaf", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
+        placed = placed.join(F.broadcast(large), ["label", "leaf"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+        placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        placed = placed.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other")).drop("parts", "other")
+        found = durable(placed.groupBy("label", "leaf", "first", "second").applyInPandas(_compare(least), "node long, links long, root long"))
     else:
         found = rows.sparkSession.createDataFrame([], "node long, links long, root long")
     reached = connected_components(found.filter("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))

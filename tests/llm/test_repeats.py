@@ -137,6 +137,23 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert near_vector_groups(df.limit(0)).count() == 0
 
 
+def test_dense_group_of_vectors_is_dealt_in_parts(spark, monkeypatch):
+    from syncwright.llm import near_vectors
+
+    rng = np.random.default_rng(24)
+    dense = rng.standard_normal(16) + 0.03 * rng.standard_normal((600, 16))
+    x = np.concatenate([dense, rng.standard_normal((1200, 16))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    tree = near_vectors.Tree(unit, 6, 0.5 * np.sqrt(2 * 0.02 / 16), 0)
+    assert len(tree.leaves(unit[:600])[0]) < 4 * 600
+    monkeypatch.setattr(near_vectors, "LEAF", 200)
+    monkeypatch.setattr(near_vectors, "PART", 150)
+    near = unit @ unit.T >= 0.98
+    got = near_vector_groups(spark.createDataFrame([(n, v.tolist(), 1) for n, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    assert sum(r["n_links"] == near[r["vec_id"]].sum() - 1 for r in got) >= 0.99 * len(x)
+    assert {r["component_id"] for r in got if r["vec_id"] < 600} == {0}
+
+
 def test_products_equal_all_pairs(spark):
     rows = vectors()
     good = [(i, np.floor(np.array(v) * 256).astype(object)) for i, v, _ in rows if usable(v) and i != 1101]
