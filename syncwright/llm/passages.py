@@ -3,8 +3,8 @@
 A byte goes when some string of ``min_bytes`` bytes covers it that also starts in a document with a
 smaller id. All strings are judged on the texts as given, not on what is left of them.
 
-A full suffix array holds one entry per byte of text, many times the input. Here only sampled
-suffixes are sorted, and the rest follows from them:
+A suffix array holds one entry per byte of text, many times the input. Here no suffixes are sorted:
+anchors chosen by content and hashes of strings take their place.
 
 1. Every string of ``min_bytes`` bytes is represented by the smallest hash among the ``GRAM``-byte
    strings inside it. Neighbouring strings mostly share it, so a text has one such *anchor* per 18
