@@ -91,10 +91,10 @@ def toxicology_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_toxicology_extract(cases: DataFrame, tox_results: DataFrame, code_items: DataFrame,
                                    audits: DataFrame, watermark=config.AUDIT_WATERMARK,
-                                   hours: int = config.LOOKBACK_HOURS, cap: int | None = config.AUDIT_CAP,
+                                   hours: int = config.LOOKBACK_HOURS, cap: int | None = None,
                                    prefixes: Sequence[str] = config.CASE_YEAR_PREFIXES) -> DataFrame:
     """Rows of the toxicology extract whose case number the audit feed shows changed since the
-    last copy. The changed case numbers (at most ``cap``) restrict ``cases`` before the joins."""
+    last copy. With ``cap``, only that many of the newest audit rows count. The changed case numbers restrict ``cases`` before the joins."""
     changed = changed_cases_from_audit(audits, watermark, hours, cap)
     restricted = cases.join(changed, q("CaseNum") == q("CaseNumber"), "left_semi")
     return toxicology_extract(restricted, tox_results, code_items, prefixes)
@@ -111,7 +111,7 @@ changed AS (SELECT DISTINCT CaseNumber FROM newest
 
 def incremental_toxicology_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load(spark, source_dir, ["cases", "tox_results", "code_items", "audits"])
-    return incremental_toxicology_extract(t["cases"], t["tox_results"], t["code_items"], t["audits"])
+    return incremental_toxicology_extract(t["cases"], t["tox_results"], t["code_items"], t["audits"], cap=config.AUDIT_CAP)
 
 
 # ---------------------------------------------------------------- causes

@@ -82,3 +82,21 @@ def test_every_column_of_the_joined_extracts(spark):
         ("20-2", *[None] * 15)], key=str)
     at_home = make([(1, "home", None, True, None, None, None, None, None)], extracts.OPTIONAL_TABLES["case_details"])
     assert rows_of(extracts.incident_extract(tables | {"case_details": at_home}))[0][3] == "addr 60"
+
+
+def test_toxicology_delta_has_every_changed_case(spark, sf01):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from syncwright import config
+
+    t = extracts.load(spark, sf01, ["cases", "tox_results", "code_items", "audits"])
+    case = extracts.toxicology_extract(t["cases"], t["tox_results"], t["code_items"]).filter("CaseNum is not null").first()["CaseNum"]
+    last = F.col("id") == 0
+    late = config.AUDIT_WATERMARK + timedelta(hours=1)
+    values = {"TableName": F.lit("cases"), "TableId": F.col("id"), "CaseNumber": F.when(last, case).otherwise("none"),
+              "dte": F.when(last, F.lit(str(config.AUDIT_WATERMARK))).otherwise(str(late))}
+    audits = spark.range(60_000).select(*[values[f.name].cast(f.dataType).alias(f.name) for f in t["audits"].schema if f.name in values])
+    out = extracts.incremental_toxicology_extract(t["cases"], t["tox_results"], t["code_items"], audits)
+    assert {r["CaseNum"] for r in out.collect()} == {case}
