@@ -131,7 +131,8 @@ def _blocks(places: DataFrame) -> DataFrame:
 def _candidates(least: int, most: int):
     """Pairs (a, b) of different components, up to ``most`` for each document, and the blocks that have more (unfinished)."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = pd.concat([pd.DataFrame({"block": [], "node": [], "short": [], "centre": [], "component": []}), *batches])  # in order
+        batches = list(batches)
+        part = pd.concat(batches) if batches else []  # in order
         if len(part) < 2:
             return
         block, node, centre = part["block"].to_numpy(np.int64), part["node"].to_numpy(np.int64), part["centre"].to_numpy(bool)
