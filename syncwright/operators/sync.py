@@ -7,7 +7,7 @@ except one-row counts. Writing the result as a new version is left to the wareho
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -60,6 +60,9 @@ class SyncPlan:
     target: DataFrame
     counts_df: DataFrame
     shared: DataFrame | None = None  # the key comparison both depend on
+    leaving: DataFrame | None = None  # target rows that go
+    loaded: DataFrame | None = None  # source rows that come
+    stay: Callable[[DataFrame], DataFrame] | None = None  # those of some target rows that stay
 
     @contextmanager
     def persisted(self):
@@ -101,15 +104,15 @@ def sync_by_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> S
     pairs = key_count_pairs(source, target, keys)
     differ = q("source_count") != q("target_count")
     changed = pairs.filter(differ).select(*[q(k) for k in keys])
-    kept = anti_join(target, changed, keys)
     loaded = semi_join(source, changed, keys)
+    stay = lambda rows: anti_join(rows, changed, keys)
 
     def total(col, cond=None):
         v = q(col) if cond is None else F.when(cond, q(col))
         return F.coalesce(F.sum(v), F.lit(0)).cast("bigint")
     counts = pairs.agg(total("target_count", differ).alias("deleted"), total("source_count", differ).alias("loaded"),
                        total("source_count").alias("source_rows"), total("target_count").alias("target_rows"))
-    return SyncPlan(kept.unionByName(loaded), counts, pairs)
+    return SyncPlan(stay(target).unionByName(loaded), counts, pairs, semi_join(target, changed, keys), loaded, stay)
 
 
 def sync_by_changes(source: DataFrame, target: DataFrame, id_col: str, ids: DataFrame) -> SyncPlan:
@@ -117,14 +120,14 @@ def sync_by_changes(source: DataFrame, target: DataFrame, id_col: str, ids: Data
     source's rows with those ids loaded. Rows with a null id are never touched."""
     id_frame = ids.select(q(ids.columns[0]).alias("__changed")).distinct()
     match = q(id_col) == q("__changed")
-    kept = target.join(id_frame, match, "left_anti")
+    stay = lambda rows: rows.join(id_frame, match, "left_anti")
     leaving = target.join(id_frame, match, "left_semi")
     loaded = source.join(id_frame, match, "left_semi")
     tagged = (leaving.select(F.lit(1).alias("__d"), F.lit(0).alias("__l"))
               .unionByName(loaded.select(F.lit(0).alias("__d"), F.lit(1).alias("__l"))))
     counts = tagged.agg(F.coalesce(F.sum("__d"), F.lit(0)).cast("bigint").alias("deleted"),
                         F.coalesce(F.sum("__l"), F.lit(0)).cast("bigint").alias("loaded"))
-    return SyncPlan(kept.unionByName(loaded), counts)
+    return SyncPlan(stay(target).unionByName(loaded), counts, None, leaving, loaded, stay)
 
 
 def audit_window(audit: DataFrame, watermark: datetime, hours: int, cap: int | None,
@@ -224,13 +227,6 @@ def classify_refresh(registry: DataFrame, as_of: datetime, round_no: int = 1,
                            age_hours(as_of).alias("age_hours"))
 
 
-def copy_log_rows(spark, table: str, deleted: int, loaded: int, at: datetime) -> DataFrame:
-    """Signed log entries of one write: deletions negative (only when any), loads positive, zero
-    included."""
-    rows = ([(table, -int(deleted), at)] if deleted > 0 else []) + [(table, int(loaded), at)]
-    return spark.createDataFrame(rows, "table_name string, copy_rows bigint, copy_datetime timestamp_ntz")
-
-
 def update_registry(registry: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
     """New registry version: for tables in ``updates`` (``from_schema``, ``from_table`` and any of
     ``from_rows``, ``to_rows``, ``copy_start_datetime``) set those values; every row gets

@@ -2,7 +2,7 @@
 refresh, logging every write and recording each round in the registry.
 
 Every table write follows the same order: compute the new contents from the source and the
-current version, write them as a new version, then commit the version together with its signed
+current version, write the parts that change (see ``sources.warehouse``), then commit the version together with its signed
 copy-log entries (deletions negative, loads positive, zero included). A stop before the commit
 leaves the old version readable and the watermark unadvanced, so a rerun redoes the table
 without loading anything twice.
@@ -10,12 +10,14 @@ without loading anything twice.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright import config
@@ -29,7 +31,7 @@ from syncwright.operators.sync import (SyncPlan, changed_cases_from_audit, chang
 from syncwright.plans.common import cause_lines, load, load_present
 from syncwright.session import fresh_folder
 from syncwright.sources.tables import SOURCE_TABLE_NAMES, declared_schema, read_table
-from syncwright.sources.warehouse import StagedVersion, Warehouse
+from syncwright.sources.warehouse import StagedVersion, Warehouse, bucket_of
 
 REGISTRY = "table_registry"
 
@@ -43,19 +45,21 @@ class TableOutcome:
     target_rows: int
     source_rows: int | None = None
     note: str | None = None
+    minutes: float | None = None
 
 
 def _log_entries(table: str, deleted: int, loaded: int, at: datetime) -> list[tuple]:
+    table = table.rsplit(".", 1)[-1]  # the log names tables without their schema
     return ([(table, -deleted, at)] if deleted > 0 else []) + [(table, loaded, at)]
 
 
-def stage_full_refresh(wh: Warehouse, table: str, source: DataFrame) -> tuple[StagedVersion, int]:
-    """Write a full refresh's new version (uncommitted); returns it and the current version's
-    row count, the rows the commit will log as deleted."""
+def stage_full_refresh(wh: Warehouse, table: str, source: DataFrame, keys: Sequence[str] | None = None) -> tuple[StagedVersion, int]:
+    """Write a full refresh's new version (uncommitted), in buckets of ``keys`` (see ``sync_keys``) if it is large;
+    returns it and the current version's row count, the rows the commit will log as deleted."""
     current = wh.read(table)
     previous_rows = current.count() if current is not None else 0
     # Cleaning keeps every row, so the new version has the source's row count.
-    return wh.stage(table, full_refresh(source), rows=source.count()), previous_rows
+    return wh.stage(table, full_refresh(source), rows=source.count(), keys=keys or sync_keys(source.columns, "Id")), previous_rows
 
 
 def commit_full_refresh(wh: Warehouse, staged: StagedVersion, previous_rows: int, as_of: datetime) -> TableOutcome:
@@ -63,12 +67,22 @@ def commit_full_refresh(wh: Warehouse, staged: StagedVersion, previous_rows: int
     return TableOutcome(staged.table, "full", previous_rows, staged.rows, staged.rows, staged.rows)
 
 
-def full_refresh_table(wh: Warehouse, table: str, source: DataFrame, as_of: datetime) -> TableOutcome:
+def full_refresh_table(wh: Warehouse, table: str, source: DataFrame, as_of: datetime, keys: Sequence[str] | None = None) -> TableOutcome:
     """Replace ``table`` with the whole cleaned source."""
-    staged, previous_rows = stage_full_refresh(wh, table, source)
+    staged, previous_rows = stage_full_refresh(wh, table, source, keys)
     return commit_full_refresh(wh, staged, previous_rows, as_of)
 
 
+def _stage(wh: Warehouse, table: str, plan: SyncPlan, rows: int | None) -> StagedVersion:
+    """Write what ``plan`` changes: the buckets that lose or gain rows, or a table of one part as a whole."""
+    state = wh.state(table)
+    if state is None or state.buckets == 1:
+        return wh.stage(table, plan.target, rows=rows, keys=state.keys if state else ())
+    moved = plan.leaving.select(*state.keys).union(plan.loaded.select(*state.keys))
+    buckets = [r[0] for r in moved.select(bucket_of(state.keys, state.buckets)).distinct().collect()]
+    return wh.stage_buckets(table, plan.stay(wh.read_buckets(table, buckets)).unionByName(plan.loaded), buckets)
+
+
 def _apply(wh: Warehouse, table: str, plan: SyncPlan, mode: str, as_of: datetime,
            markers: tuple[str, ...] = ()) -> TableOutcome:
     # The counts and the new contents share the key comparison; keep it on the executors
@@ -78,9 +92,12 @@ def _apply(wh: Warehouse, table: str, plan: SyncPlan, mode: str, as_of: datetime
         deleted, loaded = int(totals["deleted"]), int(totals["loaded"])
         known = totals.get("target_rows")
         rows = known - deleted + loaded if known is not None else None
-        staged = wh.stage(table, plan.target, rows=rows)
+        staged = None
+        if deleted or loaded or not wh.exists(table):
+            staged = _stage(wh, table, plan, rows)
+            rows = staged.rows
     wh.commit(staged, _log_entries(table, deleted, loaded, as_of), markers=markers)
-    return TableOutcome(table, mode, deleted, loaded, staged.rows, totals.get("source_rows"))
+    return TableOutcome(table, mode, deleted, loaded, wh.read(table).count() if rows is None else rows, totals.get("source_rows"))
 
 
 def key_sync_table(wh: Warehouse, table: str, source: DataFrame, keys: Sequence[str], as_of: datetime) -> TableOutcome:
@@ -94,10 +111,18 @@ def key_sync_table(wh: Warehouse, table: str, source: DataFrame, keys: Sequence[
 
 def change_sync_table(wh: Warehouse, table: str, source: DataFrame, id_col: str, ids: DataFrame,
                       as_of: datetime, markers: tuple[str, ...] = ()) -> TableOutcome:
-    """Replace the target rows whose ``id_col`` is among ``ids`` with the source's rows."""
+    """Replace the target rows whose ``id_col`` is among ``ids`` with the source's rows. Where the table is
+    stored by ``id_col``, only the buckets of these ids are read."""
     clean = sanitize_text(source)
-    target = wh.read(table, clean.schema)
-    return _apply(wh, table, sync_by_changes(clean, target, id_col, ids), "changes", as_of, markers)
+    ids = ids.distinct().persist(StorageLevel.MEMORY_AND_DISK)  # needed for buckets, counts and contents
+    try:
+        target = wh.read(table, clean.schema)
+        buckets = wh.touched_buckets(table, ids, [id_col])
+        if buckets is not None:
+            target = wh.read_buckets(table, buckets)
+        return _apply(wh, table, sync_by_changes(clean, target, id_col, ids), "changes", as_of, markers)
+    finally:
+        ids.unpersist()
 
 
 def record_round(wh: Warehouse, outcomes: Sequence[TableOutcome], as_of: datetime,
@@ -189,13 +214,18 @@ def sync_keys(columns: Sequence[str], id_column: str | None) -> list[str]:
     return [c for c in ("DeathRecord_ID", "CaseNum") if c in columns] or list(columns)
 
 
+def _source_name() -> Column:
+    """A registered source table with its schema."""
+    return F.concat_ws(".", "from_schema", "from_table")
+
+
 def _with_live_counts(spark: SparkSession, registry: DataFrame, sources: Mapping[str, DataFrame],
                       targets: Mapping[str, DataFrame | None], parallelism: int) -> DataFrame:
     """``registry`` with the row counts that both sides have now, for every table present."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = pool.map(lambda n: (n, sources[n].count(), targets[n].count() if targets[n] is not None else 0), sources)
         live = spark.createDataFrame(list(counts), "__n string, __from bigint, __to bigint")
-    joined = registry.join(live, q("from_table") == q("__n"), "left")
+    joined = registry.join(live, _source_name() == q("__n"), "left")
     return joined.withColumns({"from_rows": F.coalesce("__from", "from_rows"), "to_rows": F.coalesce("__to", "to_rows")}).select(registry.columns)
 
 
@@ -203,73 +233,80 @@ def sync_tables(spark: SparkSession, wh: Warehouse, sources: Mapping[str, DataFr
                 as_of: datetime, max_rounds: int = config.MAX_SYNC_ROUNDS, hours: int = config.LOOKBACK_HOURS,
                 cap: int | None = None, parallelism: int = 4) -> DataFrame:
     """Bring every registered table in step with its source (``sources`` maps registry table
-    names to DataFrames), in up to ``max_rounds`` rounds; round one visits every table, later
-    rounds only those whose counts still differ. Per round, each table's mode comes from the row
-    counts that source and target have at that moment and the registry's flags and ages (see
-    ``refresh_mode``); tables sync concurrently, each as its own Spark jobs, and the registry is
-    recorded once per round. ``cap`` limits the audit rows that change-based sync looks at; without
-    one, no change in the lookback is missed. Returns one status row per table and round."""
+    names, with or without their schema, to DataFrames), in up to ``max_rounds`` rounds; round one visits
+    every table, later rounds only those whose counts still differ. Per round, each table's mode comes from the
+    row counts that source and target have at that moment and the registry's flags and ages (see
+    ``refresh_mode``); tables sync concurrently, each as its own Spark jobs, into the registered target schema
+    and table, and the registry is recorded once per round. ``cap`` limits the audit rows that change-based sync
+    looks at; without one, no change in the lookback is missed. Returns one status row per table and round, with
+    the minutes it took."""
     statuses = []
     pending = None
     for round_no in range(1, max_rounds + 1):
         registry = wh.read(REGISTRY)
-        names = {r["from_table"] for r in registry.select("from_schema", "from_table").collect()
-                 if pending is None or (r["from_schema"], r["from_table"]) in pending}
-        present = {n: s for n, s in sources.items() if n in names}
-        targets = {n: wh.read(n) for n in present}
+        listed = registry.select(_source_name().alias("name"), "from_schema", "from_table", "to_schema", "to_table", "id_column", "copy_start_datetime")
+        tables = {r["name"]: r.asDict() for r in listed.collect() if pending is None or r["name"] in pending}  # one row per registered table
+        present = {n: sources.get(n, sources.get(r["from_table"])) for n, r in tables.items()}
+        present = {n: s for n, s in present.items() if s is not None}
+        targets = {n: wh.read(_target(tables[n])) for n in present}
         equal = compare_schemas(column_catalog(spark, {n: sanitize_text(s) for n, s in present.items()}),
                                 column_catalog(spark, {n: t for n, t in targets.items() if t is not None}),
                                 list(present)).withColumnRenamed("table_name", "__t")
-        reg = _with_live_counts(spark, registry, present, targets, parallelism).join(equal, q("from_table") == q("__t"), "left")
+        reg = _with_live_counts(spark, registry, present, targets, parallelism).join(equal, _source_name() == q("__t"), "left")
         plan = classify_refresh(reg, as_of, round_no, F.coalesce(q("schemas_equal"), F.lit(True)))
-        plan = plan.join(registry.select("from_schema", "from_table", "id_column", "copy_start_datetime"), ["from_schema", "from_table"])
-        rows = [r.asDict() for r in plan.collect()]  # one row per registered table
-        if pending is not None:
-            rows = [r for r in rows if (r["from_schema"], r["from_table"]) in pending]
+        modes = {r["name"]: r["mode"] for r in plan.select(_source_name().alias("name"), "mode").collect()}
         copy_marks = {r["table_name"]: r["watermark"] for r in last_copy(wh.copy_log()).collect()}
 
-        def run(r):
-            name, mode = r["from_table"], r["mode"]
-            source = present.get(name)
+        def run(name):
+            started = time.monotonic()
+            out = sync_one(name, tables[name], modes[name])
+            out.table, out.minutes = name, (time.monotonic() - started) / 60
+            return out
+
+        def sync_one(name, r, mode):
+            source, target = present.get(name), _target(r)
             if source is None:
                 return TableOutcome(name, "absent", 0, 0, 0, None, "no source data")
             if mode == "changes":
-                mark = copy_marks.get(name)
+                mark = copy_marks.get(r["to_table"])
                 feed = None if mark is None else changes_ids_for(
-                    audits, source, r["from_schema"], name, r["id_column"], mark, hours, cap, sources.get("DeathRecord"))
+                    audits, source, r["from_schema"], r["from_table"], r["id_column"], mark, hours, cap, sources.get("DeathRecord"))
                 if mark is None:
                     mode = "full"
                 elif feed is None:
                     return TableOutcome(name, "error", 0, 0, 0, None, "no change feed applies")
+            keys = sync_keys(source.columns, r["id_column"])
             if mode == "full":
-                out = full_refresh_table(wh, name, source, as_of)
+                out = full_refresh_table(wh, target, source, as_of, keys)
             elif mode == "keys":
-                out = key_sync_table(wh, name, source, sync_keys(source.columns, r["id_column"]), as_of)
+                out = key_sync_table(wh, target, source, keys, as_of)
             elif mode == "changes":
                 id_col, ids = feed
-                out = change_sync_table(wh, name, source, id_col, ids, as_of)
+                out = change_sync_table(wh, target, source, id_col, ids, as_of)
             else:
-                t = wh.read(name)
+                t = wh.read(target)
                 out = TableOutcome(name, "skip", 0, 0, t.count() if t is not None else 0)
             if out.source_rows is None:
                 out.source_rows = source.count()
             return out
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            outcomes = list(pool.map(run, rows))
-        keys = {r["from_table"]: (r["from_schema"], r["from_table"]) for r in rows}
-        record_round(wh, outcomes, as_of, keys, {r["from_table"]: r["copy_start_datetime"] for r in rows})
-        for o in outcomes:
-            statuses.append({"round": round_no, **asdict(o)})
-        pending = {keys[o.table] for o in outcomes
-                   if o.source_rows is not None and o.source_rows != o.target_rows}
+            outcomes = list(pool.map(run, tables))
+        keys = {n: (r["from_schema"], r["from_table"]) for n, r in tables.items()}
+        record_round(wh, outcomes, as_of, keys, {n: r["copy_start_datetime"] for n, r in tables.items()})
+        statuses += [{"round": round_no, **asdict(o), "table": tables[o.table]["from_table"]} for o in outcomes]
+        pending = {o.table for o in outcomes if o.source_rows is not None and o.source_rows != o.target_rows}
         if not pending:
             break
     return spark.createDataFrame(
-        [(s["round"], s["table"], s["mode"], s["deleted"], s["loaded"], s["source_rows"], s["target_rows"], s["note"])
+        [(s["round"], s["table"], s["mode"], s["deleted"], s["loaded"], s["source_rows"], s["target_rows"], s["note"], s["minutes"])
          for s in statuses],
         "round int, table_name string, mode string, rows_deleted bigint, rows_loaded bigint, "
-        "source_rows bigint, target_rows bigint, note string")
+        "source_rows bigint, target_rows bigint, note string, minutes double")
+
+
+def _target(registered: Mapping[str, str]) -> str:
+    return f"{registered['to_schema']}.{registered['to_table']}"
 
 
 def sync_all_tables_job(spark: SparkSession, source_dir: str, as_of: datetime = config.RUN_AS_OF,
