@@ -7,20 +7,24 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from syncwright.functions.labels import spark_type_label, type_label
-from syncwright.operators.relational import q
+from syncwright.operators.relational import q, union_all
 
-CATALOG_DDL = "table_name STRING, column_name STRING, column_type STRING, is_key BOOLEAN, ordinal INT"
+CATALOG_DDL = "table_name STRING, column_name STRING, column_type STRING, is_key BOOLEAN, ordinal INT, column_length INT"
+# Column metadata: the declared length of a text column, -1 for any length.
+TEXT_LENGTH = "text_length"
+TEXT_SIZES = (255, 900, 4000)
 
 
 def column_catalog(spark: SparkSession, tables: Mapping[str, DataFrame],
                    keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """One row per column of each table: ``table_name``, ``column_name`` (as stored),
-    ``column_type`` (upper-case Spark type name), ``is_key`` and 1-based ``ordinal``. Built from
-    the tables' schemas alone; no data is read."""
+    ``column_type`` (upper-case Spark type name), ``is_key``, 1-based ``ordinal`` and ``column_length``, the declared
+    length of a text column that has one (-1: any). Built from the tables' schemas alone; no data is read."""
     keys = keys or {}
-    rows = [(name, f.name, spark_type_label(f.dataType), f.name in set(keys.get(name, ())), i + 1)
+    rows = [(name, f.name, spark_type_label(f.dataType), f.name in set(keys.get(name, ())), i + 1, f.metadata.get(TEXT_LENGTH))
             for name, df in tables.items() for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, CATALOG_DDL)
 
@@ -75,7 +79,18 @@ def new_columns(live_catalog: DataFrame, declared: DataFrame) -> DataFrame:
     live = live_catalog.withColumn("__lt", F.lower("table_name")).withColumn("__lc", F.lower("column_name"))
     live = live.join(declared_tables, q("__lt") == q("__dt"), "left_semi")
     missing = live.join(decl, (q("__lt") == q("__t")) & (q("__lc") == q("__c")), "left_anti")
-    return missing.select("table_name", "column_name", "column_type",
-                          F.lit(None).cast("int").alias("column_length"))
+    return missing.select("table_name", "column_name", "column_type", "column_length")
 
 
+def longest_texts(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, int | None]]:
+    """For each table, the length of the longest text in each text column, in 16-bit units as NVARCHAR counts them; None where all
+    are null. All tables are measured in one Spark job."""
+    texts = {n: [f.name for f in df.schema if isinstance(f.dataType, StringType)] for n, df in tables.items()}
+    units = lambda c: F.max(F.octet_length(F.encode(q(c), "UTF-16BE")) / 2).cast("long")
+    parts = [df.agg(F.array(*[units(c) for c in texts[n]]).cast("array<bigint>").alias("longest")).select(F.lit(n).alias("n"), "longest") for n, df in tables.items()]
+    return {r["n"]: dict(zip(texts[r["n"]], r["longest"])) for r in union_all(parts).collect()}
+
+
+def declared_length(longest: int | None) -> int:
+    """The first declared text length that holds ``longest``; -1 where only any length does."""
+    return next((size for size in TEXT_SIZES if (longest or 0) <= size), -1)

@@ -227,6 +227,18 @@ def classify_refresh(registry: DataFrame, as_of: datetime, round_no: int = 1,
                            age_hours(as_of).alias("age_hours"))
 
 
+def signed_entries(table: str, deleted: int, loaded: int, at: datetime) -> list[tuple]:
+    """Log entries of one write: deletions negative (only when any), loads positive, zero included. The log
+    names tables without their schema."""
+    table = table.rsplit(".", 1)[-1]
+    return ([(table, -int(deleted), at)] if deleted > 0 else []) + [(table, int(loaded), at)]
+
+
+def copy_log_rows(spark, table: str, deleted: int, loaded: int, at: datetime) -> DataFrame:
+    """``signed_entries`` as rows."""
+    return spark.createDataFrame(signed_entries(table, deleted, loaded, at), "table_name string, copy_rows bigint, copy_datetime timestamp_ntz")
+
+
 def update_registry(registry: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
     """New registry version: for tables in ``updates`` (``from_schema``, ``from_table`` and any of
     ``from_rows``, ``to_rows``, ``copy_start_datetime``) set those values; every row gets

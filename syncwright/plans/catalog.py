@@ -4,14 +4,15 @@ of the raw case-database files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from syncwright.functions.labels import spark_type_label
 from syncwright.operators.aggregates import row_counts
-from syncwright.operators.schema import column_catalog, compare_schemas, new_columns
+from syncwright.operators.schema import (TEXT_LENGTH, column_catalog, compare_schemas, declared_length, longest_texts,
+                                         new_columns)
 from syncwright.plans.common import load
 from syncwright.session import fresh_folder
-from syncwright.sources.tables import CASE_TABLES, KEYED_TABLES, declared_schema
+from syncwright.sources.tables import CASE_TABLES, FURTHER_TABLES, KEYED_TABLES, declared_schema
 from syncwright.sources.warehouse import Warehouse
 
 TABLE_KEYS = {t: ["Id"] for t in KEYED_TABLES}
@@ -20,7 +21,7 @@ TABLE_KEYS = {t: ["Id"] for t in KEYED_TABLES}
 def column_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every column of the twelve case-database tables as read, with type label, key flag and
     position."""
-    return column_catalog(spark, load(spark, source_dir, CASE_TABLES), TABLE_KEYS)
+    return column_catalog(spark, load(spark, source_dir, CASE_TABLES), TABLE_KEYS).drop("column_length")
 
 
 COLUMN_CATALOG_SQL = """
@@ -83,3 +84,30 @@ def load_case_tables_job(spark: SparkSession, source_dir: str, warehouse_root: s
 LOAD_CASE_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written, true AS schema_ok FROM {t}"
     for t in CASE_TABLES)
+
+
+def declare_schemas(wh: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
+    """Declare a schema for each live table and create its empty warehouse table, in place of one of that name.
+
+    Text columns get the smallest of a few lengths that holds their longest text. The lengths stay with the created
+    tables as column metadata, where the catalog and the drift report find them. Returns one row per column:
+    ``table_name``, ``column_name``, ``ordinal``, ``column_type`` and ``longest``, the longest text found."""
+    measured = longest_texts(tables)
+    rows = []
+    for name, df in tables.items():
+        fields = []
+        for i, f in enumerate(df.schema, 1):
+            longest = measured[name].get(f.name)
+            label, metadata = spark_type_label(f.dataType), {}
+            if isinstance(f.dataType, StringType):
+                length = declared_length(longest)
+                label, metadata = f"NVARCHAR({'MAX' if length == -1 else length})", {TEXT_LENGTH: length}
+            fields.append(StructField(f.name, f.dataType, True, metadata))
+            rows.append((name.lower(), f.name, i, label, longest))
+        wh.create(name, StructType(fields))
+    return wh.spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, column_type string, longest bigint")
+
+
+def declare_schemas_job(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
+    return declare_schemas(wh, load(spark, source_dir, CASE_TABLES + FURTHER_TABLES))

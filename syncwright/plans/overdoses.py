@@ -1,4 +1,4 @@
-"""Overdose surveillance: drug-related deaths by month and county."""
+"""Overdose surveillance: drug-related deaths by month and county, and the substances found together in them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncwright.functions.numbers import split_result
 from syncwright.operators.aggregates import count_where
 from syncwright.operators.relational import decode_lookups, enrich, exclude_deleted, q
 from syncwright.plans.common import load
@@ -54,3 +55,39 @@ FROM d GROUP BY death_month, county
 def overdose_monthly_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return overdose_monthly_report(load(spark, source_dir, ["cases", "case_details", "decedents", "death_certificates",
                                                             "addresses", "code_items", "tox_results"]))
+
+
+def drug_combinations(cases: DataFrame, certificates: DataFrame, tox_results: DataFrame) -> DataFrame:
+    """(substance_a, substance_b, deaths): in how many drug-related deaths both substances were found, in whichever results.
+
+    A result is a finding if its text says positive, present or more than some value, or if it is a number above 0. A
+    case number is one death, however many records it has. Deaths are first reduced to their different substances."""
+    drug = certificates.filter(q("DrugRelated")).select(q("Id").alias("__dc"))
+    number = F.trim(F.coalesce("CaseNum", "CCaseNum"))
+    deaths = cases.join(drug, q("DeathCertificateId") == q("__dc")).select(
+        q("Id").alias("__case"), number.alias("number"), F.when(number.isNull(), q("Id")).alias("unnumbered"))
+    results = split_result(exclude_deleted(tox_results).filter(q("Analyte").isNotNull()))
+    found = F.coalesce(F.lower("QualitativeResult").rlike("positive|present|>"), q("QuantResultsResult") > 0)
+    substance = F.lower(F.regexp_replace("Analyte", r"^\s+|\s+$", ""))
+    seen = results.filter(found).select("CaseId", substance.alias("substance")).distinct().join(deaths, q("CaseId") == q("__case"))
+    sets = seen.groupBy("number", "unnumbered").agg(F.array_sort(F.collect_set("substance")).alias("s"))  # no more than there are substances
+    pairs = F.flatten(F.transform("s", lambda a, i: F.transform(F.slice("s", i + 2, F.size("s")), lambda b: F.struct(a.alias("substance_a"), b.alias("substance_b")))))
+    return sets.select(F.explode(pairs).alias("pair")).groupBy("pair.substance_a", "pair.substance_b").agg(F.count(F.lit(1)).alias("deaths"))
+
+
+DRUG_COMBINATIONS_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT coalesce('n' || trim(coalesce(c.CaseNum, c.CCaseNum)), 'i' || c.Id) AS death,
+         lower(regexp_replace(t.Analyte, '^\s+|\s+$', '', 'g')) AS s
+  FROM cases c JOIN death_certificates dc ON dc.Id = c.DeathCertificateId AND dc.DrugRelated
+  JOIN (SELECT *, regexp_matches(Result, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS numeric FROM tox_results) t
+    ON t.CaseId = c.Id AND NOT t.Deleted AND t.Analyte IS NOT NULL
+  WHERE coalesce(regexp_matches(lower(coalesce(t.QualitativeResult, CASE WHEN NOT t.numeric THEN t.Result END)), 'positive|present|>'),
+                 CASE WHEN t.numeric THEN CAST(trim(t.Result) AS DOUBLE) END > 0))
+SELECT a.s AS substance_a, b.s AS substance_b, count(*) AS deaths FROM f a JOIN f b ON a.death = b.death AND a.s < b.s GROUP BY ALL
+"""
+
+
+def drug_combinations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load(spark, source_dir, ["cases", "death_certificates", "tox_results"])
+    return drug_combinations(t["cases"], t["death_certificates"], t["tox_results"])

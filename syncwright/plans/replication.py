@@ -26,8 +26,8 @@ from syncwright.operators.aggregates import last_copy
 from syncwright.operators.relational import q
 from syncwright.operators.schema import column_catalog, compare_schemas
 from syncwright.operators.sync import (SyncPlan, changed_cases_from_audit, changed_ids_from_audit,
-                                       changed_ids_from_parent, classify_refresh, full_refresh, sync_by_changes,
-                                       sync_by_keys, update_registry)
+                                       changed_ids_from_parent, classify_refresh, full_refresh, signed_entries,
+                                       sync_by_changes, sync_by_keys, update_registry)
 from syncwright.plans.common import cause_lines, load, load_present
 from syncwright.session import fresh_folder
 from syncwright.sources.tables import SOURCE_TABLE_NAMES, declared_schema, read_table
@@ -48,11 +48,6 @@ class TableOutcome:
     minutes: float | None = None
 
 
-def _log_entries(table: str, deleted: int, loaded: int, at: datetime) -> list[tuple]:
-    table = table.rsplit(".", 1)[-1]  # the log names tables without their schema
-    return ([(table, -deleted, at)] if deleted > 0 else []) + [(table, loaded, at)]
-
-
 def stage_full_refresh(wh: Warehouse, table: str, source: DataFrame, keys: Sequence[str] | None = None) -> tuple[StagedVersion, int]:
     """Write a full refresh's new version (uncommitted), in buckets of ``keys`` (see ``sync_keys``) if it is large;
     returns it and the current version's row count, the rows the commit will log as deleted."""
@@ -63,7 +58,7 @@ def stage_full_refresh(wh: Warehouse, table: str, source: DataFrame, keys: Seque
 
 
 def commit_full_refresh(wh: Warehouse, staged: StagedVersion, previous_rows: int, as_of: datetime) -> TableOutcome:
-    wh.commit(staged, _log_entries(staged.table, previous_rows, staged.rows, as_of))
+    wh.commit(staged, signed_entries(staged.table, previous_rows, staged.rows, as_of))
     return TableOutcome(staged.table, "full", previous_rows, staged.rows, staged.rows, staged.rows)
 
 
@@ -76,7 +71,7 @@ def full_refresh_table(wh: Warehouse, table: str, source: DataFrame, as_of: date
 def _stage(wh: Warehouse, table: str, plan: SyncPlan, rows: int | None) -> StagedVersion:
     """Write what ``plan`` changes: the buckets that lose or gain rows, or a table of one part as a whole."""
     state = wh.state(table)
-    if state is None or state.buckets == 1:
+    if state is None or state.buckets <= 1:
         return wh.stage(table, plan.target, rows=rows, keys=state.keys if state else ())
     moved = plan.leaving.select(*state.keys).union(plan.loaded.select(*state.keys))
     buckets = [r[0] for r in moved.select(bucket_of(state.keys, state.buckets)).distinct().collect()]
@@ -96,7 +91,7 @@ def _apply(wh: Warehouse, table: str, plan: SyncPlan, mode: str, as_of: datetime
         if deleted or loaded or not wh.exists(table):
             staged = _stage(wh, table, plan, rows)
             rows = staged.rows
-    wh.commit(staged, _log_entries(table, deleted, loaded, as_of), markers=markers)
+    wh.commit(staged, signed_entries(table, deleted, loaded, as_of), markers=markers)
     return TableOutcome(table, mode, deleted, loaded, wh.read(table).count() if rows is None else rows, totals.get("source_rows"))
 
 

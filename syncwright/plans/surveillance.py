@@ -8,12 +8,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from syncwright import config
 from syncwright.operators.aggregates import new_case_summary
 from syncwright.operators.relational import expand_bridge, filter_keywords, flag_new, lookup_join, q
 from syncwright.plans.common import load
-from syncwright.sources.sinks import SnapshotStore
+from syncwright.sources.sinks import SnapshotStore, newest_dated_file
 
 REPORT_TABLES = ("cases", "death_certificates", "death_certificate_causes", "decedents", "names_data",
                  "decedents_items", "code_items", "narratives")
@@ -83,6 +84,20 @@ def daily_surveillance(tables: Mapping[str, DataFrame], history_root: str, as_of
     return saved, new_case_summary(saved, as_of)
 
 
+def take_over_report_file(spark: SparkSession, folder: str, history_root: str, as_of: date, schema: StructType, fmt: str = "json",
+                          options: Mapping[str, str] | None = None) -> DataFrame:
+    """Store the newest report file dated before ``as_of`` as that date's snapshot, which the next run compares with,
+    and return its rows with ``snapshot_date`` first. No other file is opened. Without such a file there are no rows."""
+    found = newest_dated_file(spark, folder, as_of)
+    columns = [F.col("snapshot_date"), *[q(c) for c in schema.names]]
+    if found is None:
+        return spark.createDataFrame([], schema).withColumn("snapshot_date", F.lit(None).cast("date")).select(columns)
+    day, path = found
+    store = SnapshotStore(spark, history_root)
+    store.write(spark.read.format(fmt).options(**(options or {})).schema(schema).load(path), day)
+    return store.read(day).select(columns)
+
+
 def surveillance_backfill(spark: SparkSession, history_root: str) -> DataFrame:
     """Recompute ``New`` for every stored snapshot against the snapshot dated just before it (the
     earliest date has none, so all its rows are new), rewrite each date as a whole and return

@@ -9,12 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
-from syncwright.sources.warehouse import next_seq
-
-INDEX_SCHEMA = "key STRING, run STRING, rows BIGINT, seq BIGINT"
+from syncwright.functions.clock import date_from_name, format_time
+from syncwright.sources.warehouse import Warehouse
 
 
 def append_rows(df: DataFrame, target: str, fmt: str = "parquet", batch_size: int = 10_000,
@@ -46,8 +46,8 @@ class KeyedRuns:
     """Complete sets of rows kept per key value (a snapshot date, a stream batch id, an extract
     name).
 
-    Each write goes whole to a new folder ``data/<key>=<value>/run=<id>``; an index entry
-    appended afterwards makes it that key's current rows. So a key's rows are replaced as a
+    Each write goes whole to a new folder ``data/<key>=<value>/run=<id>``; a commit in the same log as the
+    warehouse's then makes it that key's current rows. So a key's rows are replaced as a
     whole, a stopped write leaves the previous rows in force, an empty result is still recorded,
     and nothing earlier is ever deleted."""
 
@@ -59,14 +59,7 @@ class KeyedRuns:
         self.key_type = key_type
         self.fmt = fmt
         self.options = options or {}
-
-    def _index(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.root}/index/*")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        self.log = Warehouse(spark, root)
 
     def _value(self, text: str):
         if self.key_type == "date":
@@ -79,11 +72,8 @@ class KeyedRuns:
         text = value.isoformat() if isinstance(value, date) else str(value)
         return f"{self.root}/data/{self.key}={text}/run={run}"
 
-    def _append_index(self, entries: list[tuple]) -> None:
-        seq = next_seq()
-        rows = [(v.isoformat() if isinstance(v, date) else str(v), run, n, seq) for v, run, n in entries]
-        (self.spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.root}/index/{seq:020d}"))
+    def _switch(self, entries: list[tuple]) -> None:
+        self.log.switch_parts(self.key, {v.isoformat() if isinstance(v, date) else str(v): (self.folder(v, run), n) for v, run, n in entries})
 
     def _writer(self, df: DataFrame):
         w = df.write.mode("errorifexists").format(self.fmt)
@@ -91,22 +81,13 @@ class KeyedRuns:
             w = w.option(k, v)
         return w
 
-    def count(self, path: str) -> int:
-        reader = self.spark.read.format(self.fmt)
-        for k, v in self.options.items():
-            reader = reader.option(k, v)
-        if self.fmt == "csv":
-            reader = reader.option("multiLine", True)
-        return reader.load(path).count()
-
-    def write(self, df: DataFrame, value, count: bool = True) -> int | None:
-        """Make ``df`` the rows of ``value``; returns the rows written, read back from the files
-        (None without ``count``)."""
+    def write(self, df: DataFrame, value) -> int:
+        """Make ``df`` the rows of ``value``; returns how many were written, counted on the way."""
         run = _run_id()
-        path = self.folder(value, run)
-        self._writer(df.drop(self.key)).save(path)
-        rows = self.count(path) if count else None
-        self._append_index([(value, run, rows)])
+        counted = Observation()
+        self._writer(df.drop(self.key).observe(counted, F.count(F.lit(1)).alias("rows"))).save(self.folder(value, run))
+        rows = counted.get["rows"]
+        self._switch([(value, run, rows)])
         return rows
 
     def write_many(self, df: DataFrame, values: list) -> None:
@@ -126,31 +107,27 @@ class KeyedRuns:
         for v in values:
             if v not in counts:
                 self._writer(empty).save(self.folder(v, run))
-        self._append_index([(v, run, int(counts.get(v, 0))) for v in values])
+        self._switch([(v, run, int(counts.get(v, 0))) for v in values])
 
     def current(self) -> dict:
-        """The current run of every key."""
-        index = self._index()
-        if index is None:
-            return {}
-        latest = index.groupBy("key").agg(F.max(F.struct("seq", "run")).alias("m"))
-        return {self._value(r["key"]): r["run"] for r in latest.select("key", F.col("m.run").alias("run")).collect()}
+        """The folder of every key's current rows."""
+        state = self.log.state(self.key)
+        return {} if state is None else {self._value(name): part.folder for name, part in state.parts.items()}
 
     def values(self) -> list:
         return sorted(self.current())
 
     def path(self, value) -> str:
-        return self.folder(value, self.current()[value])
+        return self.current()[value]
 
     def read(self, value) -> DataFrame:
         return (self.spark.read.format(self.fmt).load(self.path(value))
                 .withColumn(self.key, F.lit(value.isoformat() if isinstance(value, date) else value).cast(self.key_type)))
 
     def read_all(self) -> DataFrame | None:
-        runs = self.current()
-        if not runs:
+        paths = list(self.current().values())
+        if not paths:
             return None
-        paths = [self.folder(v, r) for v, r in runs.items()]
         df = self.spark.read.format(self.fmt).option("basePath", f"{self.root}/data").load(paths)
         return df.withColumn(self.key, F.col(self.key).cast(self.key_type)).drop("run")
 
@@ -160,21 +137,36 @@ def _run_id() -> str:
 
 
 # White space around a value is part of it; Spark trims it unless told not to.
-CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "nullValue": "", "escape": '"',
+CSV_OPTIONS = {"encoding": "UTF-8", "nullValue": "", "escape": '"',
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _as_text(name: str, kind: DataType) -> Column:
+    column = F.col(f"`{name}`")
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return format_time(column, "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    return column if isinstance(kind, StringType) else column.cast("string")
+
+
+def with_header(df: DataFrame) -> DataFrame:
+    """``df`` as text, in its order, after a row with its column names that is a partition by itself."""
+    names = df.sparkSession.createDataFrame([tuple(df.columns)], [f"c{i}" for i in range(len(df.columns))]).coalesce(1).toDF(*df.columns)
+    return names.union(df.select([_as_text(f.name, f.dataType).alias(f.name) for f in df.schema]))
+
+
 def publish_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], dest: str,
                      parallelism: int = 1) -> DataFrame:
-    """Publish each extract as UTF-8 comma-separated text with one header row under
-    ``dest/extract=<name>/run=<id>``; an index entry then makes it that extract's current
+    """Publish each extract as UTF-8 comma-separated text under
+    ``dest/extract=<name>/run=<id>``; a commit then makes it that extract's current
     edition, replacing the previous one as a whole (earlier files are left in place, never
-    deleted). Nulls are empty fields; fields holding a comma, quote or line break are quoted.
-    Returns ``(extract, rows_written)``, counted from the files written; ``current_edition``
+    deleted). An edition has one file for each task that wrote it. The first holds the header and the others
+    the rows, so joined by name they are one valid file in the extract's order. Nulls are empty fields;
+    fields holding a comma, quote or line break are quoted.
+    Returns ``(extract, rows_written)``, the header not counted; ``current_edition``
     gives each extract's folder."""
     store = KeyedRuns(spark, dest, "extract", "string", "csv", CSV_OPTIONS)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        counts = list(pool.map(lambda item: store.write(item[1], item[0]), extracts.items()))
+        counts = list(pool.map(lambda item: store.write(with_header(item[1]), item[0]) - 1, extracts.items()))
     return spark.createDataFrame(list(zip(extracts, counts)), "extract string, rows_written bigint")
 
 
@@ -183,6 +175,17 @@ def current_edition(spark: SparkSession, dest: str, name: str) -> str:
     return KeyedRuns(spark, dest, "extract", "string", "csv", CSV_OPTIONS).path(name)
 
 
+def newest_dated_file(spark: SparkSession, folder: str, before: date, start: int = 21) -> tuple[date, str] | None:
+    """Date and path of the file in ``folder`` with the latest date before ``before``. The date is ``ddmmyyyy`` from character
+    ``start`` of the name; files without a valid one are skipped. Only names are read. A folder of parts counts as one file."""
+    folder = folder.rstrip("/")
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("_metadata.file_path")
+    name = F.split(F.substring_index("file_path", folder + "/", -1), "/")[0]
+    dated = paths.select(date_from_name(name, start).alias("day"), name.alias("name")).filter(F.col("day") < F.lit(before))
+    newest = dated.agg(F.max(F.struct("day", "name")).alias("newest")).first()["newest"]
+    return newest and (newest["day"], f"{folder}/{newest['name']}")
+
+
 class SnapshotStore:
     """Dated snapshots of a report, one complete set of rows per date (see ``KeyedRuns``)."""
 

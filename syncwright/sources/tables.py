@@ -63,6 +63,9 @@ DECLARED_SCHEMAS = {name: ", ".join(f"`{c}` {t.upper()}" for c, t in cols) for n
 
 CASE_TABLES = tuple(DECLARED_SCHEMAS)
 
+# Tables of the case database without a declared schema.
+FURTHER_TABLES = ("addresses", "case_details", "people", "death_record")
+
 # Tables that carry a unique integer key column `Id`.
 KEYED_TABLES = ("cases", "decedents", "names_data", "narratives", "death_certificates",
                 "death_certificate_causes", "tox_results", "code_items")

@@ -69,7 +69,7 @@ class TableState:
     seq: int
     schema: StructType | None = None
     keys: tuple[str, ...] = ()
-    buckets: int = 1
+    buckets: int = 1  # 0: named parts, which grow in number
 
     @property
     def rows(self) -> int | None:
@@ -179,7 +179,7 @@ class Warehouse:
         """The buckets that hold the keys in ``rows``, whose ``columns`` stand for the table's key; None if it has one
         part or another key."""
         state = self.state(table)
-        if state is None or state.buckets == 1 or state.keys != tuple(columns):
+        if state is None or state.buckets <= 1 or state.keys != tuple(columns):
             return None
         return [r[0] for r in rows.select(bucket_of(rows.columns, state.buckets)).distinct().collect()]
 
@@ -229,6 +229,22 @@ class Warehouse:
         rows = sum(p.rows for p in (state.parts | parts).values())
         return StagedVersion(table, folder, rows, self._base(table, state), parts)
 
+    def create(self, table: str, schema: StructType) -> None:
+        """Make an empty table of ``schema``, column metadata included, in place of any of that name. It can be written
+        as a whole or grow by named parts."""
+        layout = json.dumps({"keys": [], "buckets": 0, "schema": schema.jsonValue()})
+        self._append([("version", table, None, self._new_folder(table), 0, layout, None, None)])
+        self._read.pop(table, None)
+
+    def stage_part(self, table: str, df: DataFrame, name: str) -> StagedVersion:
+        """Write ``df`` as a named part of a table that ``create`` made, uncommitted. Its other parts stay as they are."""
+        table, state = self._state(table)
+        folder = self._new_folder(table)
+        df.write.mode("errorifexists").parquet(folder)
+        part = Part(folder, self.spark.read.parquet(folder).count(), 0)
+        rows = None if state.rows is None else state.rows + part.rows
+        return StagedVersion(table, folder, rows, self._base(table, state), {name: part})
+
     def commit(self, staged: StagedVersion | None, copy_entries: list[tuple] = (), markers: tuple[str, ...] = ()) -> None:
         """Atomically switch ``staged`` in and append its copy-log entries
         (``(table_name, copy_rows, copy_datetime)``) and any progress ``markers``, as one file of

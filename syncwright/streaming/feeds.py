@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from syncwright import config
 from syncwright.functions.text import contains_all
-from syncwright.operators.relational import q
+from syncwright.operators.relational import anti_join, q
 from syncwright.plans.replication import change_sync_table
 from syncwright.session import fresh_folder
 from syncwright.sources.sinks import KeyedRuns
@@ -60,7 +60,7 @@ def upsert_by_key(wh: Warehouse, table: str, batch: DataFrame, keys: list[str],
     current = wh.read(table, batch.schema)
     batch.persist()  # used twice; the aggregation behind it must not run again
     try:
-        kept = current.join(batch.select(*keys), keys, "left_anti")
+        kept = anti_join(current, batch, keys)  # a null key is a key
         wh.commit(wh.stage(table, kept.unionByName(batch)), markers=(marker,))
     finally:
         batch.unpersist()
@@ -78,7 +78,7 @@ def change_capture(spark: SparkSession, source_dir: str, state_root: str) -> Dat
         # A replayed batch writes a new run for the same batch id, which replaces the old one.
         partials.write(batch.groupBy("TableName", "TableId")
                        .agg(F.count(F.lit(1)).alias("changes"), F.min("dte").alias("first_change"),
-                            F.max("dte").alias("last_change")), batch_id, count=False)
+                            F.max("dte").alias("last_change")), batch_id)
 
     query = (audits.writeStream.foreachBatch(write_partial)
              .option("checkpointLocation", f"{state_root}/checkpoint").trigger(availableNow=True).start())
