@@ -100,6 +100,16 @@ def restrict_to_ids(df: DataFrame, col: str, ids: DataFrame, id_col: str | None
     return df.join(ids.select(q(id_col).alias("__id")).distinct(), q(col) == q("__id"), "left_semi")
 
 
+def only_referenced(tables: Mapping[str, tuple[DataFrame, str]], base: DataFrame, few: int = 1_000_000) -> dict[str, DataFrame]:
+    """Large tables cut down to the rows that a small ``base`` points at, for left joins onto them: ``{column of base: (table,
+    its key)}``. Up to ``few`` rows of ``base``, its ids go to every task and filter each table where it is read, so its
+    other rows are never shuffled. Beyond, the tables stay as they are."""
+    if base.count() > few:
+        return {fk: table for fk, (table, _) in tables.items()}
+    return {fk: table.join(F.broadcast(base.select(q(fk).alias("__wanted")).distinct()), q(key) == q("__wanted"), "left_semi")
+            for fk, (table, key) in tables.items()}
+
+
 def restrict_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows matching a composite, nullable key set (null matches null)."""
     return semi_join(df, keys, on, null_safe=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,18 +11,36 @@ def difference(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.subtract(b)
 
 
+DIGESTS = 4096
+
+
+def differing_groups(source: DataFrame, target: DataFrame, group: Column) -> DataFrame:
+    """The values of ``group``, an expression over both sides, whose rows differ as a whole, in content or in number. Each side sums
+    two hashes of its rows per group, in any order, so no more than a row per group is shuffled by each task."""
+    def digest(df: DataFrame, sign: int) -> DataFrame:
+        wide = lambda *c: (F.xxhash64(*c).cast("decimal(38,0)") * sign).cast("decimal(38,0)")
+        rows = F.struct(*[F.col(f"`{c}`") for c in source.columns])
+        nulls = F.concat_ws("", *[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in source.columns])  # hashes pass over nulls
+        return df.select(group.alias("group"), wide(rows, nulls).alias("one"), wide(nulls, rows, F.lit(1)).alias("two"), F.lit(sign).alias("n"))
+    sums = digest(source, 1).unionByName(digest(target, -1)).groupBy("group").agg(*[F.sum(c).alias(c) for c in ("one", "two", "n")])
+    return sums.filter("one != 0 or two != 0 or n != 0").select("group")
+
+
 def symmetric_difference(source: DataFrame, target: DataFrame, side_col: str = "side") -> DataFrame:
     """Rows present on only one side, compared on every column with null equal to null, tagged
     ``source`` or ``target``. Every copy of an unmatched repeated row appears; a row matched by
     any copy on the other side does not.
 
-    One grouping over both sides counts each row's copies on either (combined map-side; grouping
-    treats nulls as equal); rows that one side lacks come back as often as the other has them."""
+    Both sides are first dealt into groups by a hash of the row, and only rows of groups that differ as
+    a whole are compared, so equal tables shuffle nothing but digests. One grouping then counts each row's copies on
+    either side (combined map-side; grouping treats nulls as equal); rows that one side lacks come back as often as
+    the other has them."""
     cols = source.columns
-    tagged = (source.select(*cols, F.lit(1).alias("__s"), F.lit(0).alias("__t"))
-              .unionByName(target.select(*cols, F.lit(0).alias("__s"), F.lit(1).alias("__t"))))
-    seen = tagged.groupBy(*cols).agg(F.sum("__s").alias("__s"), F.sum("__t").alias("__t"))
+    group = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(DIGESTS))
+    differ = F.broadcast(differing_groups(source, target, group))  # at most DIGESTS rows
+    side = lambda df, s, t: df.join(differ, group == F.col("group"), "left_semi").select(*[F.col(f"`{c}`") for c in cols], F.lit(s).alias("__s"), F.lit(t).alias("__t"))
+    seen = side(source, 1, 0).unionByName(side(target, 0, 1)).groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.sum("__s").alias("__s"), F.sum("__t").alias("__t"))
     alone = seen.filter((F.col("__s") == 0) | (F.col("__t") == 0))
-    side = F.when(F.col("__t") == 0, "source").otherwise("target")
-    copies = F.explode(F.array_repeat(side, (F.col("__s") + F.col("__t")).cast("int")))
-    return alone.select(*cols, copies.alias(side_col))
+    side_name = F.when(F.col("__t") == 0, "source").otherwise("target")
+    copies = F.explode(F.array_repeat(side_name, (F.col("__s") + F.col("__t")).cast("int")))
+    return alone.select(*[F.col(f"`{c}`") for c in cols], copies.alias(side_col))

@@ -37,7 +37,9 @@ def newest_cutoff(df: DataFrame, ts: str, n: int):
 def most_recent(df: DataFrame, ts: str, n: int | None, tie_break: Sequence[str] = (),
                 rank_col: str | None = None) -> DataFrame:
     """The ``n`` rows with the newest ``ts``; ties ordered by ``tie_break`` ascending with nulls
-    first. ``n=None`` keeps every row. With ``rank_col``, adds 1, 2, ... in that order."""
+    first. ``n=None`` keeps every row. With ``rank_col``, adds 1, 2, ... in that order, which needs an ``n``."""
+    if n is None and rank_col:
+        raise ValueError("ranks are only for a limited number of rows")
     order = [F.desc(q(ts))] + [F.asc_nulls_first(q(t)) for t in tie_break]
     if n is None:
         out = df

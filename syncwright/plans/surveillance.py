@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from syncwright import config
 from syncwright.operators.aggregates import new_case_summary
-from syncwright.operators.relational import expand_bridge, filter_keywords, flag_new, lookup_join, q
+from syncwright.operators.relational import expand_bridge, filter_keywords, flag_new, lookup_join, only_referenced, q
 from syncwright.plans.common import load
+from syncwright.session import shared_root
 from syncwright.sources.sinks import SnapshotStore, newest_dated_file
 
 REPORT_TABLES = ("cases", "death_certificates", "death_certificate_causes", "decedents", "names_data",
@@ -31,14 +32,19 @@ def keyword_case_report(tables: Mapping[str, DataFrame], terms: Sequence[str] =
     cases = tables["cases"].join(certs.select(q("Id").alias("__dc")), q("DeathCertificateId") == q("__dc"), "inner")
     cases = cases.select(F.coalesce(q("CaseNum"), q("CCaseNum")).alias("CaseNum"), "DeathCertificateId",
                          "DecedentId", "IdentificationAttemptId", "NarrativeId")
-    causes = tables["death_certificate_causes"].select(q("DeathCertificateId").alias("__cdc"), "DeathCause")
-    dec = tables["decedents"].select(q("Id").alias("__d"), "AgeYears", "BirthDate", "DeathDate", "GenderId", "EthnicityId")
-    names = tables["names_data"].select(q("Id").alias("__n"), "LastName", "FirstName", "MiddleName")
-    nar = tables["narratives"].select(q("Id").alias("__nar"), "Synopsis", "NarrativeDet")
+    shared_root(cases.sparkSession)
+    cases = cases.checkpoint()  # few rows, needed for the filters below and for the joins
+    large = only_referenced({"DeathCertificateId": (tables["death_certificate_causes"], "DeathCertificateId"), "DecedentId": (tables["decedents"], "Id"),
+                             "IdentificationAttemptId": (tables["names_data"], "Id"), "NarrativeId": (tables["narratives"], "Id")}, cases)
+    races = only_referenced({"DecedentId": (tables["decedents_items"], "Id")}, cases)["DecedentId"]
+    causes = large["DeathCertificateId"].select(q("DeathCertificateId").alias("__cdc"), "DeathCause")
+    dec = large["DecedentId"].select(q("Id").alias("__d"), "AgeYears", "BirthDate", "DeathDate", "GenderId", "EthnicityId")
+    names = large["IdentificationAttemptId"].select(q("Id").alias("__n"), "LastName", "FirstName", "MiddleName")
+    nar = large["NarrativeId"].select(q("Id").alias("__nar"), "Synopsis", "NarrativeDet")
     j = (cases.join(causes, q("DeathCertificateId") == q("__cdc"), "left")
          .join(dec, q("DecedentId") == q("__d"), "left")
          .join(names, q("IdentificationAttemptId") == q("__n"), "left"))
-    j = expand_bridge(j, "__d", tables["decedents_items"], "Id", "Id2", tables["code_items"], "Race")
+    j = expand_bridge(j, "__d", races, "Id", "Id2", tables["code_items"], "Race")
     codes = tables["code_items"]
     j = lookup_join(j, codes, "EthnicityId", "Ethnicity")
     j = lookup_join(j, codes, "GenderId", "Gender")

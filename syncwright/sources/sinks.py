@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -90,6 +90,14 @@ class KeyedRuns:
         self._switch([(value, run, rows)])
         return rows
 
+    def merge(self, values: list, into, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Make what ``combine`` returns for the rows of ``values`` the rows of ``into``, and drop ``values``, all at once."""
+        run = _run_id()
+        current = self.current()
+        rows = self.spark.read.format(self.fmt).load([current[v] for v in values])
+        self._writer(combine(rows)).save(self.folder(into, run))
+        self.log.switch_parts(self.key, {str(v): (None, 0) for v in values if v != into} | {str(into): (self.folder(into, run), None)})
+
     def write_many(self, df: DataFrame, values: list) -> None:
         """Replace several keys at once from ``df`` (which has the key column): one job writes
         every key's new folder, then one index entry switches all of them together. A listed key

@@ -28,7 +28,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -118,7 +118,9 @@ class Warehouse:
         plain = table.rsplit(".", 1)[-1]
         mine = commits.filter(F.col("kind").isin("version", "part") & (F.element_at(F.split("table_name", r"\."), -1) == plain))
         newest = F.max(F.struct("seq", "folder", "part_rows", "layout")).alias("entry")
-        rows = mine.groupBy("table_name", "part").agg(newest).select("table_name", "part", "entry.*").collect()  # one row a part
+        rows = mine.groupBy("table_name", "part").agg(newest).select("table_name", "part", "entry.*")
+        rows = rows.withColumn("changed", F.max("seq").over(Window.partitionBy("table_name")))
+        rows = rows.filter("part is null or folder is not null").collect()  # one row for each part that has rows
         names = {r["table_name"] for r in rows}
         if table not in names and names:
             names = {n for n in names if table == plain or n == plain}
@@ -140,13 +142,13 @@ class Warehouse:
         since = whole["seq"] if whole else 0
         parts = {r["part"]: Part(r["folder"], r["part_rows"], r["seq"]) for r in rows if r["part"] is not None and r["seq"] >= since}
         if whole is None:
-            return table, TableState(parts, max(p.seq for p in parts.values())) if parts else None
+            return table, TableState(parts, rows[0]["changed"]) if parts else None
         if whole["folder"] is None:
             return table, None
         layout = json.loads(whole["layout"])
         if layout["buckets"] == 1:
             parts = {None: Part(whole["folder"], whole["part_rows"], since)}
-        return table, TableState(parts, max(p.seq for p in parts.values()) if parts else since, StructType.fromJson(layout["schema"]), tuple(layout["keys"]), layout["buckets"])
+        return table, TableState(parts, whole["changed"], StructType.fromJson(layout["schema"]), tuple(layout["keys"]), layout["buckets"])
 
     def has_marker(self, marker: str) -> bool:
         """Whether a commit carried ``marker`` (e.g. a stream batch already applied)."""
@@ -270,8 +272,8 @@ class Warehouse:
         frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{seq:020d}")
         return seq
 
-    def switch_parts(self, table: str, parts: dict[str, tuple[str, int | None]]) -> None:
-        """Make written folders, with their row counts, the current ones of named parts of ``table``, all at once."""
+    def switch_parts(self, table: str, parts: dict[str, tuple[str | None, int | None]]) -> None:
+        """Make written folders, with their row counts, the current ones of named parts of ``table``, all at once. None drops a part."""
         self._append([("part", table, name, folder, rows, None, None, None) for name, (folder, rows) in parts.items()])
 
     def drop(self, table: str) -> None:

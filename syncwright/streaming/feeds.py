@@ -7,7 +7,8 @@ scheduled run uses them; the same queries run continuously with a processing-tim
 
 * Per-record change counts keep one state row per audited record, so they are not held in a
   state store: each micro-batch writes its own partial counts under its batch id (a replayed
-  batch writes a new run that replaces the old one) and the result combines the partials.
+  batch writes a new run that replaces the old one) and the result combines the partials. Now and then
+  those of all earlier batches are merged into one.
 * Hourly counts and copy watermarks have a bounded key space (tables x hours, tables) and use
   Spark's stateful aggregation in update mode; each batch's updated keys replace their rows in a
   versioned result table. Nothing is dropped for lateness: there is no watermark, because rows
@@ -68,6 +69,15 @@ def upsert_by_key(wh: Warehouse, table: str, batch: DataFrame, keys: list[str],
 
 # ------------------------------------------------------------------ per-record change counts
 
+MERGED = -1  # the partial counts of batches long past
+MOST_PARTIALS = 16
+
+
+def _combined(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("TableName", "TableId").agg(
+        F.sum("changes").cast("bigint").alias("changes"), F.min("first_change").alias("first_change"), F.max("last_change").alias("last_change"))
+
+
 def change_capture(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
     """Per audited record (TableName, TableId): changes, first and last change, from the audit
     feed as a stream. Returns the result after catching up."""
@@ -79,6 +89,9 @@ def change_capture(spark: SparkSession, source_dir: str, state_root: str) -> Dat
         partials.write(batch.groupBy("TableName", "TableId")
                        .agg(F.count(F.lit(1)).alias("changes"), F.min("dte").alias("first_change"),
                             F.max("dte").alias("last_change")), batch_id)
+        past = [b for b in partials.values() if b < batch_id]  # only the newest batch can be replayed
+        if len(past) >= MOST_PARTIALS:
+            partials.merge(past, MERGED, _combined)
 
     query = (audits.writeStream.foreachBatch(write_partial)
              .option("checkpointLocation", f"{state_root}/checkpoint").trigger(availableNow=True).start())
@@ -91,9 +104,7 @@ def change_capture_result(spark: SparkSession, partials: KeyedRuns) -> DataFrame
     if rows is None:
         return spark.createDataFrame([], "TableName STRING, TableId BIGINT, changes BIGINT, "
                                          "first_change TIMESTAMP_NTZ, last_change TIMESTAMP_NTZ")
-    return (rows.groupBy("TableName", "TableId")
-            .agg(F.sum("changes").cast("bigint").alias("changes"), F.min("first_change").alias("first_change"),
-                 F.max("last_change").alias("last_change")))
+    return _combined(rows)
 
 
 def change_capture_job(spark: SparkSession, source_dir: str) -> DataFrame:

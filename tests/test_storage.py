@@ -1,7 +1,10 @@
 import csv
 import glob
+import io
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from syncwright.plans.replication import full_refresh_table, stage_full_refresh
 from syncwright.sources.sinks import SnapshotStore, publish_extracts
 from syncwright.sources.warehouse import Warehouse
@@ -45,11 +48,20 @@ def test_publish_extracts_round_trip(spark, scratch):
     publish_extracts(spark, {"e": df}, scratch)
     assert [tuple(r) for r in out.collect()] == [("e", 2)]
     from syncwright.sources.sinks import current_edition
-    files = glob.glob(current_edition(spark, scratch, "e").replace("file:", "") + "/*.csv")
-    rows = [r for f in files for r in csv.reader(open(f, encoding="utf-8", newline=""))]
-    assert rows.count(["x", "y", "n"]) == len([f for f in files if open(f).read()])
-    body = [r for r in rows if r != ["x", "y", "n"]]
-    assert sorted(body) == sorted([["a,b", 'say "hi"', "1"], ["line\nbreak", "", "2"]])
+    files = sorted(glob.glob(current_edition(spark, scratch, "e").replace("file:", "") + "/*.csv"))
+    joined = "".join(open(f, encoding="utf-8", newline="").read() for f in files)
+    assert list(csv.reader(io.StringIO(joined, newline=""))) == [["x", "y", "n"], ["a,b", 'say "hi"', "1"], ["line\nbreak", "", "2"]]
+
+
+def test_an_extract_of_many_parts_keeps_its_order_and_has_one_header(spark, scratch):
+    df = spark.range(0, 5_000, 1, 7).select(F.col("id"), F.col("id").alias("n"), F.lit(None).cast("string").alias("none"))
+    assert publish_extracts(spark, {"e": df, "none": df.limit(0)}, scratch).collect() == [("e", 5_000), ("none", 0)]
+    from syncwright.sources.sinks import current_edition
+    files = sorted(glob.glob(current_edition(spark, scratch, "e").replace("file:", "") + "/*.csv"))
+    lines = [x for f in files for x in open(f).read().splitlines()]
+    assert len(files) > 2 and lines[0] == "id,n,none" and [x.split(",")[1] for x in lines[1:]] == [str(n) for n in range(5_000)]
+    empty = glob.glob(current_edition(spark, scratch, "none").replace("file:", "") + "/*.csv")
+    assert "".join(open(f).read() for f in empty) == "id,n,none\n"
 
 
 def test_drop_retires_without_deleting(spark, scratch):

@@ -1,6 +1,7 @@
 """Nothing is lost or altered on the way: full change feeds, live row counts, published text, competing writers."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,7 +55,10 @@ def test_published_text_is_unaltered(spark, scratch):
     rows = [(1, " 3.5 "), (2, "19-001 "), (3, "2\n"), (4, 'a "b", c'), (5, None), (6, "\ttab"), (7, " ")]
     df = spark.createDataFrame(rows, "Id int, Result string")
     publish_extracts(spark, {"made_up": df}, scratch)
-    back = spark.read.csv(current_edition(spark, scratch, "made_up"), header=True, multiLine=True, escape='"', schema=df.schema,
+    parts = sorted(glob.glob(current_edition(spark, scratch, "made_up").replace("file:", "") + "/*.csv"))
+    with open(f"{scratch}/joined.csv", "wb") as joined:
+        joined.write(b"".join(open(p, "rb").read() for p in parts))
+    back = spark.read.csv(f"{scratch}/joined.csv", header=True, multiLine=True, escape='"', schema=df.schema,
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     assert sorted(map(tuple, back.collect())) == rows
 
