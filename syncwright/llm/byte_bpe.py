@@ -41,16 +41,21 @@ def gather(blob: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray
 
 
 class Pairs(dict):
-    """Whether two tokens may be neighbours, worked out once for each pair that comes up."""
+    """Whether two tokens may be neighbours, by ``first << 20 | second``. Beyond ``PAIRS`` of them the older half is
+    forgotten, and worked out anew if it comes up."""
 
     def __init__(self, compatible):
         super().__init__()
-        self.compatible = compatible
-
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= PAIRS:
+        self.compatible, self.older = compatible, {}
+
+    def __missing__(self, pair: int) -> bool:
+        known = self.older.get(pair)
+        if known is None:
+            known = self.compatible(pair >> 20, pair & 0xFFFFF)
+        if len(self) >= PAIRS // 2:
+            self.older = dict(self)
             self.clear()
-        known = self[pair] = self.compatible(*pair)
+        self[pair] = known
         return known
 
 
@@ -121,7 +126,7 @@ class ByteBpe:
         closed: set[int] = set()
         at, last, t = 0, -1, longest[0]
         while True:
-            while t >= 0 and (at + size[t] in closed or last >= 0 and not pairs[last, t]):
+            while t >= 0 and (at + size[t] in closed or last >= 0 and not pairs[last << 20 | t]):
                 t = shorter[t]
             if t < 0:  # no token fits here, so no border is here
                 closed.add(at)
@@ -136,6 +141,8 @@ class ByteBpe:
             last, t = t, longest[at]
 
     def apart(self, text: str) -> bytes:
+        if text[:1] == " " and text.isascii() and text[1:].isalpha():  # one word of the split
+            return self.part[text]
         return b"".join(map(self.part.__getitem__, self.words(text)))
 
     def encode(self, text: str | None) -> np.ndarray:

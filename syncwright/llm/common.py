@@ -46,12 +46,9 @@ class Remembered(dict):
         value = self.older.get(key)
         if value is None:
             value = self.work(key)
-        self.keep(key, value)
-        return value
-
-    def keep(self, key: str, value) -> None:
         if len(key) <= self.longest:
             if len(self) >= self.limit:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
+        return value
