@@ -224,3 +224,22 @@ def test_pipeline_runs_every_stage(spark, tmp_path):
     spark.createDataFrame([(i, i % 2, 0) for i in range(10)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in out.collect()} == {*range(40), 51}
+
+
+def test_products_with_repeated_ids_and_two_lengths(spark, monkeypatch):
+    from syncwright.llm import top_products as module
+
+    monkeypatch.setattr(module, "ROWS", 64)
+    monkeypatch.setattr(module, "QUERIES", 2)
+    monkeypatch.setattr(module, "TOGETHER", 1)
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.standard_normal(4 if i % 3 else 6).round(1).tolist()) for i in range(300)]
+    rows += [rows[50]] * 3 + [rows[7]] * 4 + [(600, [2.0e6, -2.0e6, 0.0, 1.0]), (601, [-2.0e6, 2.0e6, 1.0, 1.0]), (602, [1.0e300] * 4)]
+    kept = [(i, np.floor(np.array(v) * 256).astype(object)) for i, v in rows if i != 602]
+    want = []
+    for q, v in dict(kept).items():
+        if q % 50 == 0:
+            best = sorted((-int(v @ x), i) for i, x in kept if i != q and len(x) == len(v))[:5]
+            want += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    got = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 50, 5)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
