@@ -3,7 +3,7 @@ tables and on the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from syncwright.plans import (audit, catalog, death_records, extracts, overdoses, registry, replication, surveillance,
+from syncwright.plans import (audit, catalog, death_records, extracts, history, overdoses, registry, replication, surveillance,
                               validation)
 from syncwright.streaming import feeds
 
@@ -53,6 +53,9 @@ JOBS = [
     (registry.copy_log_vs_registry_job, registry.COPY_LOG_VS_REGISTRY_SQL),
     (death_records.link_death_records_job, death_records.LINK_DEATH_RECORDS_SQL),
     (overdoses.overdose_monthly_report_job, overdoses.OVERDOSE_MONTHLY_REPORT_SQL),
+    (overdoses.drug_combinations_job, overdoses.DRUG_COMBINATIONS_SQL),
+    (history.copy_lag_report_job, history.COPY_LAG_REPORT_SQL),
+    (history.sync_run_history_job, history.SYNC_RUN_HISTORY_SQL),
     (validation.case_number_anomalies_job, validation.CASE_NUMBER_ANOMALIES_SQL),
 ]
 
