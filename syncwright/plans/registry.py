@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from syncwright import config
 from syncwright.functions.clock import wall_clock
 from syncwright.operators.aggregates import copy_log_totals, last_copy
-from syncwright.operators.relational import q, union_all
+from syncwright.operators.relational import natural_join, q, union_all
+from syncwright.operators.sets import difference
 from syncwright.operators.sync import classify_refresh, out_of_sync, refresh_mode, update_registry
 from syncwright.plans.common import load
 from syncwright.session import fresh_folder
@@ -180,3 +181,17 @@ SELECT r.from_schema, r.from_table, r.to_table, r.to_rows, coalesce(net.n, 0) AS
        coalesce(net.e, 0) AS log_entries, r.to_rows - coalesce(net.n, 0) AS gap
 FROM table_registry r LEFT JOIN net ON net.table_name = r.to_table
 """
+
+
+def unregistered_copies(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """Names in the copy log that no registered target table has, spelling and case included, with what was logged for them."""
+    names = difference(log.select("table_name"), registry.select(q("to_table").alias("table_name")))
+    return natural_join(names, copy_log_totals(log))
+
+
+UNREGISTERED_COPIES_SQL = f"SELECT * FROM ({COPY_LOG_NET_ROWS_SQL}) WHERE table_name NOT IN (SELECT to_table FROM table_registry)"
+
+
+def unregistered_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load(spark, source_dir, ["copy_log", "table_registry"])
+    return unregistered_copies(t["copy_log"], t["table_registry"])

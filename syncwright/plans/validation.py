@@ -11,7 +11,7 @@ from syncwright.operators.aggregates import count_where
 from syncwright.operators.relational import exclude_deleted, filter_keywords, q, union_all
 from syncwright.plans.common import load
 from syncwright import config
-from syncwright.sources.tables import CASE_TABLES, read_table
+from syncwright.sources.tables import CASE_TABLES, read_query, read_table
 
 # Links of the case snowflake: (child table, child column, parent table); the parent key is Id.
 SNOWFLAKE_LINKS = (
@@ -309,3 +309,22 @@ def tox_result_forms(tox_results: DataFrame) -> DataFrame:
 
 def tox_result_forms_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return tox_result_forms(read_table(spark, source_dir, "tox_results"))
+
+
+RETIRED_CODES_IN_USE = """
+SELECT i.ListOfItems, i.Id, i.Description, count(*) AS cases
+FROM (SELECT explode(array(CaseTypeId, MannerOfDeathId, SubMannerOfDeathId)) AS code FROM {cases}) c JOIN {codes} i ON i.Id = c.code
+WHERE i.Deleted = :deleted GROUP BY ALL
+"""
+
+RETIRED_CODES_IN_USE_SQL = """
+SELECT i.ListOfItems, i.Id, i.Description, count(*) AS cases
+FROM (SELECT unnest([CaseTypeId, MannerOfDeathId, SubMannerOfDeathId]) AS code FROM cases) c JOIN code_items i ON i.Id = c.code
+WHERE i.Deleted GROUP BY ALL
+"""
+
+
+def retired_codes_in_use_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deleted lookup codes that cases still carry as their type, manner or sub-manner of death, and how many do."""
+    t = load(spark, source_dir, ["cases", "code_items"])
+    return read_query(spark, RETIRED_CODES_IN_USE, {"deleted": True}, cases=t["cases"], codes=t["code_items"])

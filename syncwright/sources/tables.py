@@ -108,9 +108,9 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], StructType.fromDDL(ddl))
 
 
-def read_query(spark: SparkSession, sql: str, params: dict | None = None) -> DataFrame:
-    """Rows of a parameterised Spark SQL query (named ``:param`` markers)."""
-    return spark.sql(sql, args=params or None)
+def read_query(spark: SparkSession, sql: str, params: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Rows of a parameterised Spark SQL query (named ``:param`` markers). ``tables`` are named in it as ``{name}``."""
+    return spark.sql(sql, args=params or None, **tables)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,

@@ -105,3 +105,11 @@ def test_keyword_report_filters_large_tables_where_they_are_read(spark, sf01):
         above = [x for x in lines[:scan] if "Exchange" in x or "LeftSemi" in x]
         nearest = next(x for x in reversed(lines[:scan]) if "LeftSemi" in x or "Exchange hashpartitioning" in x)
         assert above and "LeftSemi" in nearest  # filtered before it is shuffled
+
+
+def test_copies_under_unregistered_names(spark):
+    from syncwright.plans.registry import unregistered_copies
+    row = dict.fromkeys(declared_schema("table_registry").names)
+    registry = spark.createDataFrame([row | {"to_table": "Cases"}], declared_schema("table_registry"))
+    log = spark.createDataFrame([("Cases", 1, NOW), ("cases", 5, NOW), ("cases", -2, None), ("cases", -2, None)], LOG)
+    assert [tuple(r) for r in unregistered_copies(log, registry).collect()] == [("cases", 1, 5, -4, 3, NOW)]

@@ -53,6 +53,8 @@ JOBS = [
     (registry.copy_log_vs_registry_job, registry.COPY_LOG_VS_REGISTRY_SQL),
     (death_records.link_death_records_job, death_records.LINK_DEATH_RECORDS_SQL),
     (overdoses.overdose_monthly_report_job, overdoses.OVERDOSE_MONTHLY_REPORT_SQL),
+    (registry.unregistered_copies_job, registry.UNREGISTERED_COPIES_SQL),
+    (validation.retired_codes_in_use_job, validation.RETIRED_CODES_IN_USE_SQL),
     (overdoses.drug_combinations_job, overdoses.DRUG_COMBINATIONS_SQL),
     (history.copy_lag_report_job, history.COPY_LAG_REPORT_SQL),
     (history.sync_run_history_job, history.SYNC_RUN_HISTORY_SQL),
