@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,27 @@ def difference(a: DataFrame, b: DataFrame) -> DataFrame:
 DIGESTS = 4096
 
 
-def differing_groups(source: DataFrame, target: DataFrame, group: Column) -> DataFrame:
-    """The values of ``group``, an expression over both sides, whose rows differ as a whole, in content or in number. Each side sums
-    two hashes of its rows per group, in any order, so no more than a row per group is shuffled by each task."""
+def _row_hashes(columns: list[str]) -> tuple[Column, Column]:
+    """Two hashes of a row. Which columns are null counts too, as hashes pass over nulls."""
+    cells = [F.col(f"`{c}`") for c in columns]
+    nulls = reduce(lambda a, b: a + b, [F.when(c.isNull(), 1 << i % 50).otherwise(0) for i, c in enumerate(cells)]).cast("long")
+    return F.xxhash64(*cells, nulls), F.xxhash64(nulls, *cells[::-1])
+
+
+def differing_groups(source: DataFrame, target: DataFrame, groups: int = DIGESTS) -> DataFrame:
+    """Of the ``groups`` that the first row hash deals both sides into, those (``group``) whose rows differ in content or in
+    number. Each side sums the hashes of its rows per group, in any order, so no more than a row per group is
+    shuffled by each task."""
+    sums = ("a", "b", "c", "d", "n")
+
     def digest(df: DataFrame, sign: int) -> DataFrame:
-        wide = lambda *c: (F.xxhash64(*c).cast("decimal(38,0)") * sign).cast("decimal(38,0)")
-        rows = F.struct(*[F.col(f"`{c}`") for c in source.columns])
-        nulls = F.concat_ws("", *[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in source.columns])  # hashes pass over nulls
-        return df.select(group.alias("group"), wide(rows, nulls).alias("one"), wide(nulls, rows, F.lit(1)).alias("two"), F.lit(sign).alias("n"))
-    sums = digest(source, 1).unionByName(digest(target, -1)).groupBy("group").agg(*[F.sum(c).alias(c) for c in ("one", "two", "n")])
-    return sums.filter("one != 0 or two != 0 or n != 0").select("group")
+        one, two = _row_hashes(source.columns)
+        hashed = df.select(one.alias("one"), two.alias("two"))
+        halves = [half for h in ("one", "two") for half in (F.col(h).bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]  # their sums fit 64 bits
+        return hashed.select(F.pmod("one", F.lit(groups)).alias("group"), *[(x * sign).alias(name) for name, x in zip(sums, [*halves, F.lit(1)])])
+
+    totals = digest(source, 1).unionByName(digest(target, -1)).groupBy("group").agg(*[F.sum(c).alias(c) for c in sums])
+    return totals.filter(" or ".join(f"{c} != 0" for c in sums)).select("group")
 
 
 def symmetric_difference(source: DataFrame, target: DataFrame, side_col: str = "side") -> DataFrame:
@@ -36,8 +49,8 @@ def symmetric_difference(source: DataFrame, target: DataFrame, side_col: str = "
     either side (combined map-side; grouping treats nulls as equal); rows that one side lacks come back as often as
     the other has them."""
     cols = source.columns
-    group = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(DIGESTS))
-    differ = F.broadcast(differing_groups(source, target, group))  # at most DIGESTS rows
+    group = F.pmod(_row_hashes(cols)[0], F.lit(DIGESTS))
+    differ = F.broadcast(differing_groups(source, target))  # at most DIGESTS rows
     side = lambda df, s, t: df.join(differ, group == F.col("group"), "left_semi").select(*[F.col(f"`{c}`") for c in cols], F.lit(s).alias("__s"), F.lit(t).alias("__t"))
     seen = side(source, 1, 0).unionByName(side(target, 0, 1)).groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.sum("__s").alias("__s"), F.sum("__t").alias("__t"))
     alone = seen.filter((F.col("__s") == 0) | (F.col("__t") == 0))

@@ -86,9 +86,10 @@ def test_declared_lengths_stay_with_the_table(spark, scratch):
 def test_only_differing_groups_are_compared(spark):
     a = spark.range(10_000).select("id", F.when(F.col("id") % 3 == 0, F.col("id")).alias("v"))
     b = a.withColumn("v", F.when(F.col("id") == 5, 1).otherwise(F.col("v")))
-    group = F.pmod(F.xxhash64("id", "v"), F.lit(500))
-    assert differing_groups(a, a.orderBy(F.desc("id")), group).count() == 0
-    assert differing_groups(a, b, group).count() <= 2
+    assert differing_groups(a, a.orderBy(F.desc("id"))).count() == 0
+    assert 1 <= differing_groups(a, b).count() <= 2
+    twice = a.union(a.filter("id = 5"))
+    assert differing_groups(a, twice).count() == 1  # the number of copies counts
     assert sorted(map(tuple, symmetric_difference(a, b).collect()), key=str) == [(5, 1, "target"), (5, None, "source")]
 
 
