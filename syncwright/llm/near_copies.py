@@ -2,12 +2,15 @@
 
 A document's set of word shingles has a signature of ``SIZE`` minimal hashes. Each of ``TREES`` orders
 sorts all signatures by other values of theirs. Documents with a common prefix of ``DEPTH`` values are one
-region, and within it each is held against all others. A crowded region is searched deeper instead: its
-documents stand in order of all their values, and each is held against its neighbours there and against the
-region's centres, the signatures nearest to the most frequent values, which is where the original of many
-edited copies lies. Neighbours and centres are those of the whole region, however many tasks share it.
-The closest few candidates of each document are then compared on their full sets. Where a document had more
-of them, its block is searched again for more partners that no link has reached yet, until none is left out.
+region. Most documents are alone in every region and need no more work. The texts of the others go to their
+regions, where the full shingle sets of all are compared at once, and only a forest of links comes out, never
+more links than documents. The first orders unite most copies; later ones visit only regions that still hold
+documents of different groups.
+
+A crowded region is searched deeper: its documents stand in order of all their values, and each is compared
+with its neighbours there and with the region's centres, the signatures nearest to the most frequent values,
+which is where the original of many edited copies lies. Neighbours and centres are those of the whole region,
+however many tasks share it.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ from pyspark.sql import functions as F
 
 from syncwright.llm.common import durable, free_name, read, shuffle_width
 from syncwright.llm.components import connected_components
-from syncwright.llm.shingles import alike, shingle_set
+from syncwright.llm.shingles import alike, mix, shingle_set
 
 SIZE, TREES, DEPTH = 64, 12, 3
-CROWDED, CENTRES, CLOSEST = 1024, 16, 3
+TURNS = (range(3), range(3, TREES))
+CROWDED, CENTRES, COLUMNS = 1024, 16, 4096
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,31 +56,22 @@ def _digest(shingles: np.ndarray) -> bytes | None:
     return np.array([shingles.sum(), np.bitwise_xor.reduce(turned ^ (turned >> np.uint64(29)))], np.uint64).tobytes()
 
 
-def _in_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The region of each signature in each order, as a hash."""
     for batch in batches:
-        s = np.frombuffer(b"".join(batch["signature"]), ">u4").reshape(-1, SIZE)
+        s = np.frombuffer(b"".join(batch["signature"]), ">u4").reshape(-1, SIZE).astype(np.uint64)
         for t in range(TREES):
-            turned = np.roll(s, -DEPTH * t, axis=1)
-            yield pd.DataFrame({"region": [bytes([t]) + x.tobytes() for x in turned[:, :DEPTH]], "node": batch["node"],
-                                "short": [x.tobytes() for x in turned.astype(np.uint8)]})
+            region = np.full(len(s), t, np.uint64)
+            for value in s[:, DEPTH * t:DEPTH * (t + 1)].T:
+                region = mix(region ^ value) + _FACTORS[t]
+            yield pd.DataFrame({"region": region.view(np.int64), "tree": t, "node": batch["node"]})
 
 
-def _matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Equal values of each two signatures, given as columns."""
-    out = np.zeros((a.shape[1], b.shape[1]), np.uint8)
-    for x, y in zip(a, b):
-        out += x[:, None] == y
-    return out
-
-
-def _closest(found: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the ``most`` columns with the most matches, and at least ``least``."""
-    k = min(most, found.shape[1])
-    best = np.argpartition(-found.astype(np.int16), k - 1, axis=1)[:, :k]
-    row = np.repeat(np.arange(len(found)), k)
-    best = best.ravel()
-    good = found[row, best] >= least
-    return row[good], best[good]
+def _from_prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Signatures cut to a byte a value, from the first value of their order on."""
+    for batch in batches:
+        s = np.frombuffer(b"".join(batch["signature"]), ">u4").reshape(-1, SIZE).astype(np.uint8)
+        yield batch[["region", "tree", "node"]].assign(short=[np.roll(x, -DEPTH * t).tobytes() for x, t in zip(s, batch["tree"])])
 
 
 def _values(short: pd.Series) -> np.ndarray:
@@ -96,19 +91,19 @@ def _nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The signatures of each region that have most of its usual values."""
     for batch in batches:
         batch["near"] = (_values(batch["short"]) == np.array(batch["usual"].tolist()).reshape(-1, SIZE)).sum(axis=1)
-        yield batch.sort_values(["near", "node"], ascending=[False, True]).groupby("region").head(CENTRES)[["region", "node", "short", "near"]]
+        yield batch.sort_values(["near", "node"], ascending=[False, True]).groupby("region").head(CENTRES)[["region", "node", "near"]]
 
 
-def _blocks(places: DataFrame) -> DataFrame:
-    """(block, node, short, centre): the documents to hold against one another, and the centres among them.
+def _blocks(places: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(block, tree, node): the documents to compare with one another.
 
     A region is one block. A crowded one is many, each with half of the documents of the next and with all centres."""
-    crowded = durable(places.groupBy("region").count().filter(F.col("count") > CROWDED).select("region"))
     block = lambda *key: F.xxhash64("region", *key).alias("block")
-    if crowded.isEmpty():
-        return places.select(block(), "node", "short", F.lit(False).alias("centre"))
-    few = places.join(F.broadcast(crowded), "region", "left_anti").select(block(), "node", "short", F.lit(False).alias("centre"))
-    many = places.join(F.broadcast(crowded), "region", "left_semi")
+    few = places.filter(F.col("n") <= CROWDED).select(block(), "tree", "node")
+    many = places.filter(F.col("n") > CROWDED)
+    if many.isEmpty():
+        return few
+    many = many.join(nodes.select("node", "signature"), "node").mapInPandas(_from_prefix, "region long, tree int, node long, short binary")
     order = ["region", "short", "node"]
     many = durable(many.repartitionByRange(shuffle_width(places.sparkSession), *order).sortWithinPartitions(*order))
     many = many.withColumn("row", F.monotonically_increasing_id())  # the partition, and 33 bits for the row in it
@@ -116,48 +111,75 @@ def _blocks(places: DataFrame) -> DataFrame:
     sizes = dict(many.groupBy(part).count().collect())
     before = np.cumsum([0, *(sizes.get(n, 0) for n in range(max(sizes)))]).tolist()
     half = F.floor((F.element_at(F.array(*map(F.lit, before)), part + 1) + F.col("row").bitwiseAND(2**33 - 1)) / (CROWDED // 2))
-    windows = many.select("region", "node", "short", F.explode(F.array(half - 1, half)).alias("window"))
+    windows = many.select("region", "tree", "node", F.explode(F.array(half - 1, half)).alias("window"))
 
-    usual = many.select("region", "short").mapInPandas(_tally, "region binary, at int, value int, n long").groupBy("region", "at", "value").agg(F.sum("n").alias("n"))
+    usual = many.select("region", "short").mapInPandas(_tally, "region long, at int, value int, n long").groupBy("region", "at", "value").agg(F.sum("n").alias("n"))
     usual = usual.groupBy("region", "at").agg(F.max_by("value", F.struct("n", "value")).alias("value"))
     usual = usual.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("at", "value")))["value"].alias("usual"))
-    near = many.join(F.broadcast(usual), "region").select("region", "node", "short", "usual").mapInPandas(_nearest, "region binary, node long, short binary, near int")
+    near = many.join(usual, "region").select("region", "node", "short", "usual").mapInPandas(_nearest, "region long, node long, near int")
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("near"), "node"))
-    centres = near.withColumn("rank", rank).filter(F.col("rank") <= CENTRES)
-    centres = windows.select("region", "window").distinct().join(centres, "region")
-    return few.union(windows.select(block("window"), "node", "short", F.lit(False))).union(centres.select(block("window"), "node", "short", F.lit(True)))
+    centres = near.withColumn("rank", rank).filter(F.col("rank") <= CENTRES).select("region", "node")
+    centres = windows.select("region", "tree", "window").distinct().join(centres, "region")
+    return few.union(windows.select(block("window"), "tree", "node")).union(centres.select(block("window"), "tree", "node")).distinct()
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of these sets share ``percent`` of their union with which. Products of 0/1 matrices count what they share."""
+    size = np.array([len(s) for s in sets])
+    shingle, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
+    order = np.argsort(shingle)
+    shingle, owner = shingle[order], owner[order]
+    first = np.append([True], shingle[1:] != shingle[:-1])
+    several = ~(first & np.append(first[1:], [True]))  # others have one owner
+    owner, column = owner[several], np.cumsum(first[several]) - 1
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), int(column[b - 1]) + 1 - start), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        common += has @ has.T
+    np.fill_diagonal(common, size)
+    return 100 * common >= percent * (size[:, None] + size - common)
+
+
+def _least_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the smallest row within reach."""
+    root = np.arange(len(linked))
+    while True:
+        least = np.where(linked, root, len(root)).min(axis=1)
+        least = least[least]
+        if (least == root).all():
+            return root
+        root = least
 
 
-def _candidates(least: int, most: int):
-    """Pairs (a, b) of different components, up to ``most`` for each document, and the blocks that have more (unfinished)."""
+def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each block, from batches in order of their blocks."""
+    held = []
+    for batch in batches:
+        for block, own in batch.groupby("block"):
+            if held and held[0]["block"].iat[0] != block:
+                yield pd.concat(held)
+                held = []
+            held.append(own)
+    if held:
+        yield pd.concat(held)
+
+
+def _forest(words: int, percent: int):
+    """Links (a, b) that join all documents of a block that are within reach of one another, one less than documents."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batches = list(batches)
-        part = pd.concat(batches) if batches else []  # in order
-        if len(part) < 2:
-            return
-        block, node, centre = part["block"].to_numpy(np.int64), part["node"].to_numpy(np.int64), part["centre"].to_numpy(bool)
-        component = part["component"].to_numpy(np.int64)
-        short = _values(part["short"])
-        starts = np.flatnonzero(np.append([True], block[1:] != block[:-1]))
-        sizes = np.diff(np.append(starts, len(part)))
-        two = starts[sizes == 2]
-        two = two[((short[two] == short[two + 1]).sum(axis=1) >= least) & (component[two] != component[two + 1])]
-        pairs, unfinished = [(node[two], node[two + 1])], []
-        for a, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            columns, own = np.ascontiguousarray(short[a:a + n].T), node[a:a + n]
-            group, more = component[a:a + n], False
-            middle = np.flatnonzero(centre[a:a + n])
-            for others in [np.arange(n), middle] if len(middle) else [np.arange(n)]:
-                found = _matches(columns, columns[:, others])
-                found[group[:, None] == group[others]] = 0
-                x, y = _closest(found, least, most)
-                pairs.append((own[x], own[others[y]]))
-                more |= bool(((found >= least).sum(axis=1) > most).any())
-            if more:
-                unfinished.append(block[a])
-        a, b = (np.concatenate(x) for x in zip(*pairs))
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}, dtype="Int64").drop_duplicates().assign(unfinished=pd.NA)
-        yield pd.DataFrame({"a": pd.NA, "b": pd.NA, "unfinished": unfinished}, dtype="Int64")
+        found = []
+        for own in _whole_blocks(batches):
+            node, sets = own["node"].to_numpy(np.int64), [shingle_set(t, words) for t in own["text"]]
+            if len(sets) == 2:
+                if alike(*sets, percent):
+                    found.append(node[None])
+            elif len(sets) > 2:
+                root = _least_reached(_linked(sets, percent))
+                found.append(np.stack([node, node[root]], axis=1)[root != np.arange(len(root))])
+        if found:
+            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
     return search
 
 
@@ -174,39 +196,24 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pick = F.min(F.struct("doc", "version", "signature")).alias("pick")
     nodes = durable(signed.filter("same is not null and doc is not null").groupBy("same").agg(pick).select("same", "pick.*"))
     nodes = nodes.withColumn("node", F.monotonically_increasing_id())
-    places = nodes.select("node", "signature").mapInPandas(_in_orders, "region binary, node long, short binary")
-    blocks = _blocks(durable(places)).withColumn("component", F.col("node"))
-    least = max(1, int(SIZE * (percent / 100 - 0.17)))  # over three standard deviations below
-
-    @F.pandas_udf("boolean")
-    def linked(one: pd.Series, other: pd.Series) -> pd.Series:
-        last, sets = None, None
-        out = []
-        for x, y in zip(one, other):
-            if y != last:
-                last, sets = y, shingle_set(y, words)
-            out.append(alike(shingle_set(x, words), sets, percent))
-        return pd.Series(out)
-
-    links = tried = spark.createDataFrame([], "a long, b long")
-    most = CLOSEST
-    while True:
-        dealt = blocks.repartition(shuffle_width(spark), "block").sortWithinPartitions("block")
-        found = durable(dealt.mapInPandas(_candidates(least, most), "a long, b long, unfinished long"))
-        pairs = found.filter("a is not null").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        owned = texts.join(nodes.select("doc", "version", "node").join(ends, "node"), ["doc", "version"]).dropDuplicates(["node"]).select("node", "text")
-        first = owned.select(F.col("node").alias("a"), F.col("text").alias("one"))
-        second = owned.select(F.col("node").alias("b"), F.col("text").alias("other"))
-        links = links.union(durable(pairs.join(first, "a").join(second, "b").filter(linked("one", "other")).select("a", "b")))
+    places = durable(nodes.select("node", "signature").mapInPandas(_regions, "region long, tree int, node long"))
+    shared = places.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = durable(_blocks(durable(places.join(shared, "region")), nodes))
+    owners = nodes.select("doc", "version", "node").join(blocks.select("node").distinct(), "node")
+    held = durable(texts.join(owners, ["doc", "version"]).dropDuplicates(["node"]).select("node", "text"))
+
+    reached = None
+    for trees in TURNS:
+        apart = blocks.filter(F.col("tree").isin(*trees)).select("block", "node")
+        if reached is not None:
+            group = F.coalesce("component", "node")
+            mixed = apart.join(reached, "node", "left").groupBy("block").agg(F.min(group).alias("least"), F.max(group).alias("most"))
+            apart = apart.join(mixed.filter("least < most"), "block", "left_semi")
+        dealt = apart.join(held, "node").repartition(shuffle_width(spark), "block").sortWithinPartitions("block")
+        links = dealt.mapInPandas(_forest(words, percent), "a long, b long")
+        if reached is not None:
+            links = links.union(reached.select("node", "component"))
         reached = connected_components(links)
-        unfinished = found.filter("unfinished is not null").select(F.col("unfinished").alias("block")).distinct()
-        if unfinished.isEmpty():
-            break
-        tried = tried.union(found.filter("a is not null").select("a", "b"))
-        blocks = blocks.drop("component").join(unfinished, "block", "left_semi").join(reached, "node", "left")
-        blocks = durable(blocks.withColumn("component", F.coalesce("component", "node")))
-        most *= 8
     heads = nodes.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least_id = heads.groupBy("component").agg(F.min("doc").alias("component_id"))
     heads = heads.join(least_id, "component").select("same", "component_id")
