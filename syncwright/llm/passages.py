@@ -309,8 +309,12 @@ def _in_order(docs: DataFrame, id_col: str, block_col: str, edges: list[float])
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut from their texts; a character of which only a part is left goes too."""
     out = repeated_passages(docs, id_col, text_col, min_bytes)
-    whole = F.try_validate_utf8(F.col("kept_bytes").cast("string"))
-    mended = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "\ufffd", "")
+    kept = F.col("kept_bytes").cast("string")
+    whole = F.try_validate_utf8(kept)
+    # Parts of characters become U+FFFD and go. Those that the text itself has are written as \x01b meanwhile.
+    swap = lambda text, old, new: F.replace(text, F.lit(old), F.lit(new))
+    mended = F.make_valid_utf8(swap(swap(kept, "\x01", "\x01a"), "\ufffd", "\x01b"))
+    mended = swap(swap(swap(mended, "\ufffd", ""), "\x01b", "\ufffd"), "\x01a", "\x01")
     text = F.when(F.size("removed_spans") == 0, F.col(text_col)).otherwise(F.coalesce(whole, mended))
     return out.withColumn(text_col, text).select(docs.columns)
 

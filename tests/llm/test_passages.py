@@ -64,3 +64,10 @@ def test_half_characters_go_with_the_passage(spark):
     rows = [(1, "é" * 40), (2, "a" + "é" * 25 + "\x00z")]
     out = {r["doc_id"]: r["text"] for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {1: "é" * 40, 2: "a\x00z"}
+
+
+def test_part_of_a_character_goes_and_replacement_characters_of_the_text_stay(spark):
+    """The second text repeats the first from the middle of its third character on."""
+    rows = [(1, "é" * 40), (2, "\ufffd\x01ĩ" + "é" * 30 + "\x01b\ufffd"), (3, "c\ufffd")]
+    out = {r["doc_id"]: r["text"] for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: "é" * 40, 2: "\ufffd\x01\x01b\ufffd", 3: "c\ufffd"}
