@@ -18,8 +18,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` without the later occurrences of any three consecutive lines, and ``removed_lines``, the runs
     (first, count) of lines that went.
 
-    Lines end with a line break and are compared exactly; three blank ones are no repeat. Texts of fewer than
-    three lines, null texts and rows without an id stay as they are. Rows with equal ids and texts are one
+    Lines end with a line break and are compared exactly; three of white space only are no repeat. Texts of
+    fewer than three lines, null texts and rows without an id stay as they are. Rows with equal ids and texts are one
     document. A column named ``removed_lines`` is replaced."""
     docs = docs.drop("removed_lines")
     version, runs = free_name(docs, "version"), free_name(docs, "runs")
@@ -28,7 +28,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     windows = (docs.filter(F.col(id_col).isNotNull() & F.contains(F.col(text_col), F.lit("\n")))
                .select(F.col(id_col).alias("doc"), F.col(version).alias("version"), lines.alias("lines")).filter(F.size("lines") >= WINDOW)
                .select("doc", "version", F.posexplode(F.expr(f"""transform(sequence(0, size(lines) - {WINDOW}), i -> if(
-                    trim(concat(lines[i], lines[i + 1], lines[i + 2])) = '', null,
+                    trim(BOTH ' \\t\\r' FROM concat(lines[i], lines[i + 1], lines[i + 2])) = '', null,
                     struct(xxhash64(lines[i], lines[i + 1], lines[i + 2]) as one, xxhash64(lines[i + 2], lines[i + 1], lines[i]) as two)))""")).alias("at", "hash"))
                .filter("hash is not null").select("doc", "version", "at", "hash.*"))
     place = F.struct("doc", "version", "at")

@@ -17,14 +17,14 @@ from syncwright.llm.top_products import top_products
 def test_lines_equal_a_plain_search(spark):
     rng = random.Random(4)
     rows = [(i, "\n".join(rng.choice("abcdef") if rng.random() < 0.5 else f"line {rng.random()}" for _ in range(rng.randint(1, 30)))) for i in range(150)]
-    rows += [(200, None), (201, ""), (202, "\n\n\n\n"), (203, "a\na\na\na\na"), (204, rows[3][1]), (None, rows[3][1]), (205, "\n".join(["x"] * 5000))]
+    rows += [(200, None), (201, ""), (202, "\n\n\n\n"), (206, "a\r\n\r\n\r\n \t\r\n\r\nb\r\n\r\n\r\n \t\r\n\r\nc"), (203, "a\na\na\na\na"), (204, rows[3][1]), (None, rows[3][1]), (205, "\n".join(["x"] * 5000))]
     first, want = {}, {}
     for i, t in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         lines = (t or "").split("\n")
         gone = set()
         for p in range(len(lines) - 2):
             w = tuple(lines[p:p + 3])
-            if "".join(w).strip(" ") and first.setdefault(w, (i, p)) != (i, p):
+            if "".join(w).strip(" \t\r") and first.setdefault(w, (i, p)) != (i, p):
                 gone |= {p, p + 1, p + 2}
         want[i] = t if t is None else "\n".join(x for p, x in enumerate(lines) if p not in gone)
     want[None] = rows[3][1]
