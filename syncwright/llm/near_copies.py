@@ -10,7 +10,7 @@ documents of different groups.
 A crowded region is searched deeper: its documents stand in order of all their values, and each is compared
 with its neighbours there and with the region's centres, the signatures nearest to the most frequent values,
 which is where the original of many edited copies lies. Neighbours and centres are those of the whole region,
-however many tasks share it.
+however many tasks share it. A link there is missed only if no order brings its ends that close, nor others that join them.
 """
 
 from __future__ import annotations

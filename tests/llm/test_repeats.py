@@ -75,6 +75,20 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copy_groups(df.limit(0)).count() == 0
 
 
+def test_shared_parts_are_counted_exactly_in_slices(monkeypatch):
+    from syncwright.llm import near_copies
+
+    monkeypatch.setattr(near_copies, "COLUMNS", 7)
+    rng = np.random.default_rng(5)
+    for spread in (12, 40, 10**6):
+        sets = [np.unique(rng.integers(0, spread, rng.integers(1, 30)).astype(np.uint64)) for _ in range(40)]
+        plain = [[100 * len(set(a) & set(b)) >= 50 * len(set(a) | set(b)) for b in sets] for a in sets]
+        linked = near_copies._linked(sets, 50)
+        assert linked.tolist() == plain
+        roots = find_roots(zip(*(x.tolist() for x in np.nonzero(linked))))
+        assert near_copies._least_reached(linked).tolist() == [roots[n] for n in range(40)]
+
+
 def test_two_versions_with_many_copies_each_are_one_group(spark):
     """The closest partners of each document are all of its own version."""
     rng = random.Random(22)
