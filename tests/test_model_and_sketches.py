@@ -1,5 +1,7 @@
 import math
 
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from syncwright.plans import model, sketches
@@ -72,3 +74,12 @@ def test_reviewed_judgements_are_learnt_from_lab_results(spark, sf01):
     tables = load(spark, sf01, ["death_certificates", "narratives", "tox_results", "cases", "case_details"])
     fitted = model.fit_drug_related(model.certificate_features(tables).persist())
     assert fitted.holdout_auc > 0.8
+
+
+def test_model_scores_in_a_session_that_observed_metrics(spark):
+    spark.range(3).observe(Observation(), F.count("id").alias("n")).count()
+    rows = [(i, float(i % 2), Vectors.dense([i % 2, 1.0]), *[float(i % 3)] * 4) for i in range(60)]
+    feats = spark.createDataFrame(rows, ["Id", "label", "tf", *model.LAB_FEATURES])
+    fitted = model.fit_drug_related(feats)
+    assert fitted.holdout_auc == 1.0
+    assert {(r["Id"] % 2 == 1, r["predicted_drug_related"]) for r in model.score(fitted.model, feats).collect()} == {(True, True), (False, False)}
