@@ -20,6 +20,8 @@ Everything is one Spark plan: texts are shuffled once and that shuffle is read a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -31,6 +33,7 @@ from syncwright.llm.common import free_name, read, shuffle_width, text_bytes
 
 GRAM = 16
 BLOCK_BYTES = 8 << 20
+RANGES = 16
 _CHUNK = 1 << 16
 _MIX = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -97,7 +100,7 @@ def anchor_runs(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.nda
 def _hashed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of the bytes from each of ``starts`` on; every length is at least 8."""
     out = np.empty(len(starts), np.uint64)
-    every = _words(data, 0, max(0, len(data) - 7))
+    every = np.ndarray((max(0, len(data) - 7),), np.dtype("<u8"), data.data, 0, (1,))  # no copy, which would take 8 times the text
     lengths = np.broadcast_to(np.asarray(lengths), starts.shape)
     for at in range(0, len(starts), _CHUNK):
         s, n = starts[at:at + _CHUNK], lengths[at:at + _CHUNK]
@@ -121,9 +124,8 @@ class Block:
     def __init__(self, table: pa.Table, id_col: str, text_col: str, size: int):
         self.table = table.sort_by([(id_col, "ascending")])
         ids = self.table[id_col].combine_chunks()
-        text = self.table[text_col].combine_chunks().cast(pa.large_binary()).fill_null(b"")
-        if isinstance(text, pa.ChunkedArray):
-            text = text.combine_chunks()
+        text = self.table[text_col].cast(pa.large_binary()).fill_null(b"")
+        text = text.chunk(0) if text.num_chunks == 1 else text.combine_chunks()
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
         body = text.buffers()[2]
         self.starts = offsets - offsets[0]
@@ -157,36 +159,54 @@ class Block:
             several[order] = mixed[group]
         return a[new], c[new], at, later, several
 
-    def strings(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Starts already known as repeats (as runs); starts of the strings still open; the distinct
-        hashes of these in order; each one's place there; whether an earlier document here has it."""
+    def undecided(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which runs are already known as repeats, and the starts of the strings still open, in order."""
         _, _, at, later, several = self.anchors()
         code = codes[at]
         known = later | (code & 1 > 0)
         open_ = ~known & (several | (code & 2 > 0))
         first, count = self.first[open_], self.count[open_]
-        start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        rank = np.repeat(self.rank[self.doc[open_]], count)
+        kind = np.int32 if len(self.data) < 2**31 else np.int64
+        start = np.repeat((first - np.cumsum(count) + count).astype(kind), count)
+        start += np.arange(len(start), dtype=kind)
+        return known, start
+
+    def strings(self, start: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The distinct hashes of the strings from ``start`` on, in order; the starts that have them; each
+        one's place there; whether an earlier document here has it. They come in ``RANGES`` ranges of hashes,
+        so that what sorting takes besides stays small when most strings are open."""
         h = _hashed(self.data, start, self.size)
-        order = np.lexsort((rank, h))
-        hs, r = h[order], rank[order]
-        new = np.append([True], hs[1:] != hs[:-1])[:len(hs)]
-        place = np.cumsum(new) - 1
-        where, again = np.empty(len(h), np.int64), np.empty(len(h), bool)
-        where[order] = place
-        again[order] = r > r[np.flatnonzero(new)][place] if len(h) else False
-        return known, start, hs[new], where, again
+        part = np.floor_divide(h, np.uint64(2**64 // RANGES), out=np.empty(len(h), np.uint8), casting="unsafe")
+        for n in range(RANGES):
+            mine = np.flatnonzero(part == n)
+            own, hs = start[mine], h[mine]
+            order = np.argsort(hs, kind="stable")  # documents stand in order of rank, so the earliest stays first
+            hs, r = hs[order], self.rank[np.searchsorted(self.starts, own, side="right") - 1][order]
+            new = np.append([True], hs[1:] != hs[:-1])[:len(hs)]
+            place = np.cumsum(new) - 1
+            where, again = np.empty(len(hs), np.int64), np.empty(len(hs), bool)
+            where[order] = place
+            again[order] = r > r[np.flatnonzero(new)][place] if len(hs) else False
+            yield hs[new], own, where, again
 
     def removed(self, codes: np.ndarray, flags: np.ndarray) -> np.ndarray:
         """For each byte: whether it goes."""
-        known, start, _, where, again = self.strings(codes)
-        start = start[again | (flags[where] > 0)]
-        change = np.zeros(len(self.data) + 1, np.int32)
-        np.add.at(change, start, 1)
-        np.add.at(change, start + self.size, -1)
-        np.add.at(change, self.first[known], 1)
-        np.add.at(change, self.first[known] + self.count[known] + self.size - 1, -1)
-        return np.cumsum(change[:-1], dtype=np.int32) > 0
+        known, start = self.undecided(codes)
+        # Starts differ from one another, and so do ends: a byte is enough for each place.
+        change = np.zeros(len(self.data) + 1, np.int8)
+        seen = 0
+        for hashes, own, where, again in self.strings(start):
+            own = own[again | (flags[seen + where] > 0)]
+            change[own] += 1
+            change[own + self.size] -= 1
+            seen += len(hashes)
+        change[self.first[known]] += 1
+        change[self.first[known] + self.count[known] + self.size - 1] -= 1
+        gone, covers = np.empty(len(self.data), bool), 0
+        for at in range(0, len(gone), _CHUNK):
+            sums = np.cumsum(change[at:min(at + _CHUNK, len(gone))], dtype=np.int64) + covers
+            gone[at:at + _CHUNK], covers = sums > 0, sums[-1]
+        return gone
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
@@ -269,8 +289,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def strings(table: pa.Table, learnt: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _DEALT.empty_table()
-        _, _, h, *_ = Block(table, id_col, text_col, min_bytes).strings(_codes(learnt, 0))
-        return _deal(number(table), blocks, h)
+        block = Block(table, id_col, text_col, min_bytes)
+        _, start = block.undecided(_codes(learnt, 0))
+        return _deal(number(table), blocks, np.concatenate([hashes for hashes, *_ in block.strings(start)]))
 
     def cut(table: pa.Table, learnt: pa.Table) -> pa.Table:
         block = Block(table, id_col, text_col, min_bytes)

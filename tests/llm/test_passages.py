@@ -1,10 +1,13 @@
 """Removal of passages that earlier documents hold, against a direct search. All texts are made up."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from syncwright.llm.passages import repeated_passages, without_repeats
+from syncwright.llm.passages import Block, repeated_passages, without_repeats
 
 
 def direct(rows, size):
@@ -71,3 +74,18 @@ def test_part_of_a_character_goes_and_replacement_characters_of_the_text_stay(sp
     rows = [(1, "é" * 40), (2, "\ufffd\x01ĩ" + "é" * 30 + "\x01b\ufffd"), (3, "c\ufffd")]
     out = {r["doc_id"]: r["text"] for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {1: "é" * 40, 2: "\ufffd\x01\x01b\ufffd", 3: "c\ufffd"}
+
+
+def test_memory_stays_in_proportion_when_every_string_is_open():
+    """Strings are open where their anchor has other contexts in other blocks."""
+    texts = [random.Random(i).randbytes(10_000).hex() for i in range(200)]
+    table = pa.table({"doc_id": list(range(200)), "text": texts})
+    tracemalloc.start()
+    try:
+        block = Block(table, "doc_id", "text", 50)
+        gone = block.removed(np.full(len(block.anchors()[0]), 2, np.uint8), np.zeros(4_000_000, np.uint8))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(gone) == 4_000_000 and not gone.any()
+    assert peak < 35 * len(gone)
