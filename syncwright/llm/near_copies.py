@@ -210,7 +210,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             mixed = apart.join(reached, "node", "left").groupBy("block").agg(F.min(group).alias("least"), F.max(group).alias("most"))
             apart = apart.join(mixed.filter("least < most"), "block", "left_semi")
         dealt = apart.join(held, "node").repartition(shuffle_width(spark), "block").sortWithinPartitions("block")
-        links = dealt.mapInPandas(_forest(words, percent), "a long, b long")
+        links = durable(dealt.mapInPandas(_forest(words, percent), "a long, b long"))  # else each task has a second Python worker, which joins them
         if reached is not None:
             links = links.union(reached.select("node", "component"))
         reached = connected_components(links)

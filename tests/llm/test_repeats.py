@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from syncwright.llm import toxicity
+from syncwright.llm import near_copies, toxicity
 from syncwright.llm.components import connected_components, find_roots
 from syncwright.llm.near_copies import near_copy_groups, one_of_each
 from syncwright.llm.near_vectors import near_vector_groups
@@ -44,6 +44,19 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_no_task_compares_and_joins_near_copies_at_once(spark, monkeypatch, capsys):
+    """Each of the two steps takes a Python worker, and the workers of all tasks share an executor's memory."""
+    def joined(links):
+        links.explain()
+        return connected_components(links)
+
+    monkeypatch.setattr(near_copies, "connected_components", joined)
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e  f"), (3, "a b c d e f g"), (4, "g h i j k l")], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_copy_groups(docs, percent=60).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == len(near_copies.TURNS) and "MapInPandas" not in plans
+
+
 def test_near_copies_equal_all_pairs(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
